@@ -33,7 +33,7 @@ BODY = "review/text"
 REQUIRED_FIELDS = (TITLE, HELPFULNESS, HEADLINE, BODY)
 
 
-def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK, with_closed: bool = False) -> DataFrame:
     """Fold ``(file_name, line_no, line)`` rows into one row per record.
 
     Lines are stripped of ASCII white space. The key is the text before the
@@ -45,6 +45,10 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
     file; lines sharing that number form one record. Both that count and the
     record number are running counts over whole files, computed block-wise so
     no file has to fit in one task.
+
+    With ``with_closed``, a boolean ``closed`` tells whether a separator line
+    follows the record in the lines given (an open record may still grow
+    when more lines of its file arrive).
     """
     blk = F.floor(F.col("line_no") / F.lit(block_size))
     first_copy = Window.partitionBy("file_name", "_blk", "line_no").orderBy("line_no")
@@ -84,8 +88,12 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
             F.transform(last_per_key, lambda x: F.struct(x.getField("key").alias("key"), x.getField("value").alias("value")))
         ).alias("fields"),
     )
-    return running_count(records, ["file_name"], "_seps", F.lit(True), "record_no", block_size).select(
-        "file_name", "record_no", "fields"
+    numbered_records = running_count(records, ["file_name"], "_seps", F.lit(True), "record_no", block_size)
+    if not with_closed:
+        return numbered_records.select("file_name", "record_no", "fields")
+    seps = tagged.groupBy("file_name").agg(F.count_if(is_sep).alias("_total_seps"))
+    return numbered_records.join(seps, "file_name").select(
+        "file_name", "record_no", "fields", (F.col("_total_seps") > F.col("_seps")).alias("closed")
     )
 
 

@@ -31,9 +31,16 @@ DEFAULT_POS = "NN"
 CHUNK_PATTERNS = (("jn", "J+N"), ("nn", "NN+"))
 
 
-def by_review(reviews: DataFrame) -> DataFrame:
-    """Reviews hash-partitioned by ``review_id`` (partition count left to the session and AQE)."""
-    return reviews.repartition("review_id")
+def by_review(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Reviews hash-partitioned by ``review_id``.
+
+    Text work costs CPU per character, not per stored byte, so the partition
+    count is fixed explicitly (default: the session's shuffle partitions)
+    instead of letting adaptive execution merge a few megabytes of review text
+    into one task.
+    """
+    n = partitions or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reviews.repartition(n, "review_id")
 
 
 def _class_escape(chars: str) -> str:

@@ -38,21 +38,28 @@ def pending_lines(manifest: DataFrame, dump_lines: DataFrame, reviews: DataFrame
 
 
 def ingest(store: ReviewStore, manifest: DataFrame, dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> IngestResult:
-    """Load the pending dump files into the store; returns the appended rows.
+    """Load the pending dump files into the store; returns the appended rows."""
+    lines = pending_lines(manifest, dump_lines, store.stored("reviews"))
+    records = store.stage(fold_records(lines, block_size), "records")
+    return load_records(store, records, block_size)
+
+
+def load_records(store: ReviewStore, records: DataFrame, block_size: int = DEFAULT_BLOCK) -> IngestResult:
+    """Append parsed records to the store: new products, rejects, then reviews.
 
     Write order: products, then rejects, then reviews. A file counts as
     loaded once its reviews are committed, so a stop before that point makes
     the next run redo the file, and the anti-joins on product id and on
     (file_name, record_no) keep the earlier appends from repeating.
     """
-    lines = pending_lines(manifest, dump_lines, store.stored("reviews"))
-    records = store.stage(fold_records(lines, block_size), "records")
     valid, rejects = split_rejects(records)
     products = store.append("products", loading.new_products(valid, store.stored("products")))
     known = store.rejects().select("file_name", "record_no")
     rejects = store.append("rejects", rejects.join(known, ["file_name", "record_no"], "left_anti"))
-    start = loading.max_review_id(store.stored("reviews"))
-    reviews = store.append("reviews", loading.number_reviews(valid, start, block_size))
+    stored = store.stored("reviews")
+    fresh = valid.join(stored.select("file_name", "record_no"), ["file_name", "record_no"], "left_anti")
+    start = loading.max_review_id(stored)
+    reviews = store.append("reviews", loading.number_reviews(fresh, start, block_size))
     return IngestResult(products, reviews, rejects)
 
 

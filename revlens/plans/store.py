@@ -53,6 +53,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where an expensive intermediate (such as a table of text chunks)
+    feeds several branches of a plan. The checkpoint lives in the shared
+    checkpoint folder, so it survives the loss of an executor.
+    """
+    scratch_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, prefix: str = "run") -> str:
     """A folder of its own for one job run, under the shared scratch folder."""
     return f"{scratch_folder(spark)}/revlens/{prefix}-{uuid.uuid4().hex}"

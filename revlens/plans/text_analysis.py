@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import terms, text
+from revlens.plans.store import materialize
 from revlens.sources.tables import Tables
 
 
@@ -69,7 +70,7 @@ def chunk_terms(reviews: DataFrame, lemmas: DataFrame, lexicon: DataFrame) -> Da
 
 def product_chunk_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    tf = terms.term_frequencies(chunk_terms(t.reviews, t.lemmas, t.lexicon))
+    tf = materialize(terms.term_frequencies(chunk_terms(t.reviews, t.lemmas, t.lexicon)))
     return terms.tf_idf_with_index(tf, t.reviews).select(
         "product_id", "review_id", "term", "tf", "idf", "weight", "term_index"
     )
