@@ -169,3 +169,27 @@ def loaded_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return loading.loaded_file_summary(t.reviews, t.dump_manifest)
 
+
+
+# -- reference SQL (DuckDB, over views named like the tables) -----------------
+
+LIST_PENDING_DUMPS_SQL = r"""
+WITH names AS (
+  SELECT DISTINCT trim(regexp_extract(trim(url, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '[^/]*$'),
+                       ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS file_name
+  FROM dump_manifest
+)
+SELECT file_name, split_part(file_name, '.', 1) AS category FROM names
+WHERE file_name <> '' AND file_name NOT IN (SELECT file_name FROM reviews WHERE file_name IS NOT NULL)
+"""
+
+LOADED_FILE_SUMMARY_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT regexp_extract(trim(url, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '/([^/]*)$', 1) AS file_name
+  FROM dump_manifest
+)
+SELECT r.file_name, count(*) AS num_reviews, min(review_id) AS first_review_id, max(review_id) AS last_review_id,
+       max(record_no) AS max_record_no, bool_or(l.file_name IS NOT NULL) AS listed
+FROM reviews r LEFT JOIN listed l ON l.file_name = r.file_name AND l.file_name <> ''
+GROUP BY r.file_name
+"""

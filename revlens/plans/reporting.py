@@ -219,3 +219,180 @@ def consolidate_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     tf = terms.term_frequencies(terms.key_phrase_terms(t.review_metrics, t.reviews))
     weighted = terms.tf_idf_with_index(tf, t.reviews)
     return terms.consolidate(terms.top_terms_per_topic(terms.stand_in_topics(weighted)))
+
+
+# -- reference SQL (DuckDB, over views named like the tables) -----------------
+# Each constant states what the report of the same name returns; the tests run
+# it over the same tables and compare.
+
+TOTAL_REVIEWS_SQL = "SELECT count(*) AS total_reviews FROM reviews"
+
+TOTAL_PRODUCTS_SQL = "SELECT count(*) AS total_products FROM products"
+
+CATEGORY_PRODUCT_COUNTS_SQL = """
+SELECT lower(category) AS category, count(*) AS category_counts
+FROM products GROUP BY lower(category)
+"""
+
+KEY_PHRASE_PROGRESS_SQL = "SELECT count(*) FILTER (WHERE processed) AS processed_reviews FROM reviews"
+
+TOPIC_PROGRESS_SQL = "SELECT count(*) AS topic_rows FROM product_metrics"
+
+STORE_SUMMARY_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM reviews) AS total_reviews,
+       (SELECT count(*) FROM products) AS total_products,
+       (SELECT count(*) FILTER (WHERE processed) FROM reviews) AS processed_reviews,
+       (SELECT count(*) FROM product_metrics) AS topic_rows,
+       (SELECT count(*) FILTER (WHERE NOT processed) FROM products) AS pending_products,
+       (SELECT count(*) FROM products p WHERE p.processed
+          AND NOT EXISTS (SELECT 1 FROM product_metrics m WHERE m.product_id = p.product_id)) AS attempted_without_topics
+"""
+
+TOP_REVIEWED_PRODUCTS_SQL = """
+SELECT p.product_id, p.title, count(r.review_id) AS num_reviews
+FROM products p LEFT JOIN reviews r ON r.product_id = p.product_id
+GROUP BY p.product_id, p.title
+ORDER BY num_reviews DESC, p.product_id ASC
+LIMIT 5
+"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = """
+WITH counted AS (
+  SELECT lower(p.category) AS category, p.product_id, p.title,
+         (SELECT count(*) FROM reviews r WHERE r.product_id = p.product_id) AS num_reviews
+  FROM products p
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY num_reviews DESC, product_id) AS rank
+  FROM counted
+)
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, title, num_reviews FROM ranked WHERE rank <= 5
+"""
+
+UNREVIEWED_PRODUCTS_SQL = """
+SELECT lower(category) AS category, count(*) AS products,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.product_id = p.product_id)) AS unreviewed
+FROM products p GROUP BY lower(category)
+"""
+
+CATEGORY_REVIEW_COUNTS_SQL = """
+SELECT lower(p.category) AS category, count(*) AS num_reviews
+FROM reviews r LEFT JOIN products p ON p.product_id = r.product_id
+GROUP BY lower(p.category)
+"""
+
+CATEGORY_REVIEW_STATS_SQL = """
+WITH per AS (
+  SELECT p.product_id, lower(p.category) AS category, count(r.review_id) AS n,
+         sum(r.rating) AS rs, count(r.rating) AS rn, sum(r.helpfulness) AS hs, count(r.helpfulness) AS hn,
+         count(*) FILTER (WHERE r.helpfulness > 0.5) AS hh
+  FROM products p LEFT JOIN reviews r ON r.product_id = p.product_id
+  GROUP BY p.product_id, lower(p.category)
+)
+SELECT category, count(*) AS products, count(*) FILTER (WHERE n > 0) AS reviewed_products,
+       sum(n) AS num_reviews, sum(rs) / nullif(sum(rn), 0) AS mean_rating,
+       sum(hs) / nullif(sum(hn), 0) AS mean_helpfulness,
+       CAST(sum(hh) AS DOUBLE) / nullif(sum(n), 0) AS helpful_share
+FROM per GROUP BY category
+"""
+
+PRODUCT_REVIEW_STATS_SQL = """
+SELECT p.product_id, p.title, p.category, count(r.review_id) AS num_reviews,
+       avg(r.rating) AS mean_rating, avg(r.helpfulness) AS mean_helpfulness,
+       count(*) FILTER (WHERE r.processed) AS processed_reviews
+FROM products p LEFT JOIN reviews r ON r.product_id = p.product_id
+GROUP BY p.product_id, p.title, p.category
+"""
+
+PENDING_WORK_COUNTS_SQL = """
+SELECT lower(p.category) AS category,
+       count(*) FILTER (WHERE NOT p.processed) AS pending_products,
+       sum((SELECT count(*) FROM reviews r WHERE r.product_id = p.product_id AND NOT r.processed)) AS pending_reviews,
+       sum(CASE WHEN NOT p.processed THEN (SELECT count(*) FROM reviews r WHERE r.product_id = p.product_id) ELSE 0 END)
+         AS pending_product_reviews
+FROM products p GROUP BY lower(p.category)
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT lower(p.category) AS category, r.rating AS v
+  FROM reviews r JOIN products p ON p.product_id = r.product_id WHERE r.rating IS NOT NULL
+), b AS (
+  SELECT category,
+         CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM v GROUP BY category
+), w AS (SELECT category, lo, hi, (hi - lo) / 10.0 AS w FROM b),
+binned AS (
+  SELECT v.category,
+         (SELECT count(*) FROM range(1, 10) AS e(i) WHERE w.lo + e.i * w.w <= v.v) AS bin
+  FROM v JOIN w USING (category)
+)
+SELECT w.category, CAST(g.bin AS INTEGER) AS bin, w.lo + g.bin * w.w AS lower,
+       CASE WHEN g.bin = 9 THEN w.hi ELSE w.lo + (g.bin + 1) * w.w END AS upper,
+       (SELECT count(*) FROM binned x WHERE x.category = w.category AND x.bin = g.bin) AS n
+FROM w CROSS JOIN range(0, 10) AS g(bin)
+"""
+
+HELPFULNESS_HISTOGRAM_SQL = RATING_HISTOGRAM_SQL.replace("r.rating AS v", "r.helpfulness AS v").replace(
+    "r.rating IS NOT NULL", "r.helpfulness IS NOT NULL"
+)
+
+PENDING_REVIEWS_SQL = "SELECT review_id, summary FROM reviews WHERE NOT processed"
+
+PENDING_PRODUCT_REVIEWS_SQL = """
+SELECT r.review_id, r.product_id, r.helpfulness, r.rating, r.summary, r.processed
+FROM reviews r WHERE r.product_id IN (SELECT product_id FROM products WHERE NOT processed)
+"""
+
+REVIEWS_OF_PRODUCTS_SQL = """
+SELECT review_id, product_id, helpfulness, rating, summary FROM reviews WHERE product_id IN ('B0HX7KQ2ZT')
+"""
+
+PROCESSED_REVIEW_SAMPLE_SQL = """
+SELECT m.review_id, m.metric_type, m.metric, r.product_id, r.helpfulness, r.rating, r.summary
+FROM review_metrics m JOIN reviews r ON r.review_id = m.review_id
+ORDER BY m.review_id NULLS FIRST, m.metric_type NULLS FIRST, m.metric NULLS FIRST
+LIMIT 5
+"""
+
+NON_BOOK_REVIEW_PRODUCTS_SQL = """
+SELECT r.review_id, p.title, p.category
+FROM reviews r JOIN products p ON p.product_id = r.product_id
+WHERE lower(p.category) <> 'books'
+ORDER BY r.review_id LIMIT 10
+"""
+
+HELPFUL_NEGATIVE_REVIEWS_SQL = """
+SELECT r.review_id, r.product_id, p.title, p.category, r.helpfulness, r.rating, r.summary, m.metric_type, m.metric
+FROM reviews r JOIN products p ON p.product_id = r.product_id JOIN review_metrics m ON m.review_id = r.review_id
+WHERE r.processed AND r.helpfulness > 0.5 AND r.rating < 2.0
+ORDER BY r.review_id NULLS FIRST, m.metric_type NULLS FIRST, m.metric NULLS FIRST
+LIMIT 10
+"""
+
+AUDIT_CONSTRAINTS_SQL = """
+SELECT 'products_key_duplicate' AS rule, (SELECT count(*) FROM (SELECT product_id FROM products GROUP BY product_id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'products_title_null', (SELECT count(*) FROM products WHERE title IS NULL)
+UNION ALL SELECT 'products_title_too_long', (SELECT count(*) FROM products WHERE length(title) > 255)
+UNION ALL SELECT 'products_category_null', (SELECT count(*) FROM products WHERE category IS NULL)
+UNION ALL SELECT 'reviews_key_duplicate', (SELECT count(*) FROM (SELECT review_id FROM reviews GROUP BY review_id HAVING count(*) > 1))
+UNION ALL SELECT 'reviews_product_orphan', (SELECT count(*) FROM reviews r WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = r.product_id))
+UNION ALL SELECT 'reviews_rating_null', (SELECT count(*) FROM reviews WHERE rating IS NULL)
+UNION ALL SELECT 'reviews_summary_too_long', (SELECT count(*) FROM reviews WHERE length(summary) > 511)
+UNION ALL SELECT 'review_metrics_key_duplicate', (SELECT count(*) FROM (SELECT 1 FROM review_metrics GROUP BY review_id, metric_type HAVING count(*) > 1))
+UNION ALL SELECT 'review_metrics_review_orphan', (SELECT count(*) FROM review_metrics m WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.review_id = m.review_id))
+UNION ALL SELECT 'product_metrics_key_duplicate', (SELECT count(*) FROM (SELECT 1 FROM product_metrics GROUP BY product_id, metric_type HAVING count(*) > 1))
+UNION ALL SELECT 'product_metrics_product_orphan', (SELECT count(*) FROM product_metrics m WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = m.product_id))
+"""
+
+REPEATED_REVIEW_TEXTS_SQL = """
+SELECT product_id, summary, rating, helpfulness, count(*) AS copies, list_sort(list(review_id)) AS review_ids
+FROM reviews WHERE summary IS NOT NULL
+GROUP BY product_id, summary, rating, helpfulness HAVING count(*) >= 2
+"""
+
+REVIEW_PROCESSED_FLAGS_SQL = """
+SELECT r.review_id, (m.review_id IS NOT NULL) AS processed, ((m.review_id IS NOT NULL) <> coalesce(r.processed, false)) AS stale
+FROM reviews r LEFT JOIN (SELECT DISTINCT review_id FROM review_metrics WHERE metric_type = 'key_phrases') m
+  ON m.review_id = r.review_id
+"""

@@ -15,22 +15,23 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from revlens.functions.columns import KEY_PHRASES
 from revlens.sources.tables import table_path
 
-SCHEMAS = {
-    "products": StructType.fromDDL("product_id string, title string, category string, processed boolean"),
-    "reviews": StructType.fromDDL(
-        "review_id bigint, product_id string, helpfulness double, rating double, summary string, "
-        "processed boolean, file_name string, record_no bigint"
-    ),
-    "review_metrics": StructType.fromDDL("review_id bigint, metric_type string, metric string"),
-    "product_metrics": StructType.fromDDL("product_id string, metric_type string, metric string"),
-    "attempts": StructType.fromDDL("product_id string, status string"),
-    "rejects": StructType.fromDDL("file_name string, record_no bigint, reason string, fields map<string,string>"),
+COLUMNS = {
+    "products": [("product_id", "string"), ("title", "string"), ("category", "string"), ("processed", "boolean")],
+    "reviews": [
+        ("review_id", "bigint"), ("product_id", "string"), ("helpfulness", "double"), ("rating", "double"),
+        ("summary", "string"), ("processed", "boolean"), ("file_name", "string"), ("record_no", "bigint"),
+    ],
+    "review_metrics": [("review_id", "bigint"), ("metric_type", "string"), ("metric", "string")],
+    "product_metrics": [("product_id", "string"), ("metric_type", "string"), ("metric", "string")],
+    "attempts": [("product_id", "string"), ("status", "string")],
+    "rejects": [("file_name", "string"), ("record_no", "bigint"), ("reason", "string"), ("fields", "map<string,string>")],
 }
+# DDL schema of every store table.
+SCHEMAS = {name: ", ".join(f"{c} {t}" for c, t in cols) for name, cols in COLUMNS.items()}
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -97,7 +98,8 @@ class ReviewStore:
 
     def stored(self, name: str) -> DataFrame:
         """Snapshot rows plus appended rows, with stored columns as written."""
-        cols = [f.name for f in SCHEMAS[name].fields]
+        cols = [c for c, _ in COLUMNS[name]]
+        types = dict(COLUMNS[name])
         parts = []
         if self.base is not None:
             try:
@@ -106,7 +108,7 @@ class ReviewStore:
                 parts.append(
                     snap.select(
                         *[
-                            (F.col(c) if c in present else F.lit(None)).cast(SCHEMAS[name][c].dataType).alias(c)
+                            (F.col(c) if c in present else F.lit(None)).cast(types[c]).alias(c)
                             for c in cols
                         ]
                     )
@@ -186,9 +188,8 @@ class ReviewStore:
         Each append is a part folder of its own; the written rows are returned
         as a DataFrame over that folder.
         """
-        cols = [f.name for f in SCHEMAS[name].fields]
         path = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
-        df.select(*[F.col(c).cast(SCHEMAS[name][c].dataType) for c in cols]).write.parquet(path)
+        df.select(*[F.col(c).cast(t).alias(c) for c, t in COLUMNS[name]]).write.parquet(path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
