@@ -1,10 +1,11 @@
 """The dump load as a Structured Streaming job.
 
-Dump lines arrive as Parquet files in a folder; every micro-batch stages its
-lines, re-folds the files it touched, and loads the records that are
-complete, i.e. followed by a separator line. The last record of a file stays
-open until more of the file arrives, or until ``flush`` (called when the
-stream stops) loads it. Spark's checkpoint tracks which micro-batches are
+Dump lines arrive as Parquet files in a folder, each holding whole dump
+files (a dump file is the unit of delivery). Every micro-batch stages its
+lines, re-folds the files it touched from all their staged lines, and loads
+the records not loaded yet, numbering new reviews in (file_name, record_no)
+order within the micro-batch. A single micro-batch therefore loads exactly
+what the batch load would. Spark's checkpoint tracks which micro-batches are
 done; staging by batch id and anti-joins on (file_name, record_no) make a
 replayed batch add nothing, so a restart neither loses nor repeats rows.
 """
@@ -64,12 +65,11 @@ class IngestStream:
             self.spark.read.parquet(f"{self.base}/lines/batch-{batch_id}").select("file_name").distinct()
         )
         staged = self._staged_lines().join(touched, "file_name", "left_semi")
-        records = fold_records(staged, self.block_size, with_closed=True)
-        closed = self.store.stage(records.filter("closed").drop("closed"), f"stream-{batch_id}")
-        load_records(self.store, closed, self.block_size)
+        records = self.store.stage(fold_records(staged, self.block_size), f"stream-{batch_id}")
+        load_records(self.store, records, self.block_size)
 
     def flush(self) -> IngestResult:
-        """Load every record still open, once the stream has stopped."""
+        """Load any staged record not loaded yet (a no-op after clean micro-batches)."""
         records = fold_records(self._staged_lines(), self.block_size)
         return load_records(self.store, self.store.stage(records, "stream-flush"), self.block_size)
 
