@@ -20,7 +20,7 @@ from revlens.functions.columns import (
     review_text,
     strip_ascii,
 )
-from revlens.operators.sequence import DEFAULT_BLOCK, running_count
+from revlens.operators.sequence import DEFAULT_BLOCK
 
 PRODUCT_ID = "product/productId"
 TITLE = "product/title"
@@ -41,28 +41,59 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
     gives ``'bc'``). A repeated key keeps its last value. Repeated copies of
     a ``(file_name, line_no)`` row count once.
 
-    Every line is tagged with the number of separator lines before it in its
-    file; lines sharing that number form one record. Both that count and the
-    record number are running counts over whole files, computed block-wise so
-    no file has to fit in one task.
+    Each line gets two running counts over its file: separator lines so far
+    (lines sharing that count form one record) and record starts so far (a
+    start is a field line right after a separator or at the top of the
+    file), which is the record number. Both are two-level prefix sums: a
+    window numbers the lines of each block of ``block_size`` line numbers,
+    and a small table of per-block totals, one row per block, supplies the
+    offsets, so no file has to fit in one task.
     """
     blk = F.floor(F.col("line_no") / F.lit(block_size))
-    first_copy = Window.partitionBy("file_name", "_blk", "line_no").orderBy("line_no")
-    tagged = (
+    in_block = Window.partitionBy("file_name", "_blk").orderBy("line_no")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    sep = F.col("_sep")
+    # A repeated copy of a line sits right after the first one in line order;
+    # dropping it there reuses the block windows' shuffle and sort.
+    lines_in_blocks = (
         lines.select("file_name", "line_no", strip_ascii("line").alias("text"))
         .withColumn("_blk", blk)
-        .withColumn("_copy", F.row_number().over(first_copy))
-        .filter(F.col("_copy") == 1)
-        .drop("_blk", "_copy")
+        .withColumn("_copy", F.coalesce(F.lag("line_no", 1).over(in_block) == F.col("line_no"), F.lit(False)))
+        .filter(~F.col("_copy"))
+        .withColumn("_sep", ~F.col("text").contains(":"))
+        .withColumn("_start", ~sep & F.coalesce(F.lag("_sep", 1).over(in_block), F.lit(True)))
+        .withColumn("_seps_in", F.sum(sep.cast("int")).over(upto))
+        .withColumn("_starts_in", F.sum(F.col("_start").cast("int")).over(upto))
+    )
+    # One row per block: its totals, and whether a record runs across its top edge.
+    blocks = lines_in_blocks.groupBy("file_name", "_blk").agg(
+        F.sum(sep.cast("int")).alias("_n_seps"),
+        F.sum(F.col("_start").cast("int")).alias("_n_starts"),
+        F.min_by(sep, F.col("line_no")).alias("_first_sep"),
+        F.max_by(sep, F.col("line_no")).alias("_last_sep"),
+    )
+    by_file = Window.partitionBy("file_name").orderBy("_blk")
+    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    carried = ~F.col("_first_sep") & (F.lag("_last_sep", 1).over(by_file) == F.lit(False))
+    offsets = (
+        blocks.withColumn("_carry", F.coalesce(carried, F.lit(False)).cast("int"))
+        .withColumn("_real_starts", F.col("_n_starts") - F.col("_carry"))
+        .select(
+            "file_name",
+            "_blk",
+            "_carry",
+            F.coalesce(F.sum("_n_seps").over(before), F.lit(0)).alias("_seps_off"),
+            F.coalesce(F.sum("_real_starts").over(before), F.lit(0)).alias("_starts_off"),
+        )
     )
-    is_sep = ~F.col("text").contains(":")
-    numbered = running_count(tagged, ["file_name"], "line_no", is_sep, "_seps", block_size)
     colon = F.instr(F.col("text"), ":")
     fields = (
-        numbered.filter(F.col("text").contains(":"))
+        lines_in_blocks.filter(~sep)
+        .join(offsets, ["file_name", "_blk"])
         .select(
             "file_name",
-            "_seps",
+            (F.col("_seps_off") + F.col("_seps_in")).alias("_seps"),
+            (F.col("_starts_off") + F.col("_starts_in") - F.col("_carry")).cast("bigint").alias("record_no"),
             F.struct(
                 F.substring(F.col("text"), F.lit(1), colon - 1).alias("key"),
                 (-F.col("line_no")).alias("neg_line"),
@@ -70,23 +101,20 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
             ).alias("kv"),
         )
         .groupBy("file_name", "_seps")
-        .agg(F.array_sort(F.collect_list("kv")).alias("kvs"))
+        .agg(F.min("record_no").alias("record_no"), F.array_sort(F.collect_list("kv")).alias("kvs"))
     )
     # Sorted by key, then by falling line number: the first entry of each key
     # is its last value in the file.
     last_per_key = F.filter(
         "kvs", lambda x, i: (i == 0) | (F.element_at("kvs", i).getField("key") != x.getField("key"))
     )
-    records = fields.select(
+    return fields.select(
         "file_name",
-        "_seps",
+        "record_no",
         F.map_from_entries(
             F.transform(last_per_key, lambda x: F.struct(x.getField("key").alias("key"), x.getField("value").alias("value")))
         ).alias("fields"),
     )
-    return running_count(records, ["file_name"], "_seps", F.lit(True), "record_no", block_size).select(
-        "file_name", "record_no", "fields"
-    )
 
 
 def field(name: str) -> Column:
