@@ -143,7 +143,7 @@ def score_keywords(
     run_ok = F.col("ok")
     run = [F.col("low")]
     for k in range(1, max_words):
-        nxt = F.element_at(F.col("nexts"), k)
+        nxt = F.try_element_at(F.col("nexts"), F.lit(k))
         run_ok = run_ok & nxt.isNotNull() & F.coalesce(nxt.getField("ok"), F.lit(False))
         run = run + [nxt.getField("w")]
         grams.append(F.when(run_ok, F.array(*run)))

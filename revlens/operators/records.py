@@ -106,7 +106,7 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
     # Sorted by key, then by falling line number: the first entry of each key
     # is its last value in the file.
     last_per_key = F.filter(
-        "kvs", lambda x, i: (i == 0) | (F.element_at("kvs", i).getField("key") != x.getField("key"))
+        "kvs", lambda x, i: (i == 0) | (F.try_element_at("kvs", i).getField("key") != x.getField("key"))
     )
     return fields.select(
         "file_name",
