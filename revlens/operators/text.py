@@ -7,7 +7,7 @@ text work stays inside the JVM:
   higher-order array functions;
 * lemmas and tags come from caller-supplied lookup tables joined by
   broadcast (after a row-count check), which keeps token rows where they are;
-* chunks are found with regular expressions over each review's tag string.
+* chunks are runs of equal tags, numbered with windows over each review.
 
 Callers that regroup token rows per review (chunks, lemma/tag pairs) should
 hash-partition the reviews by ``review_id`` first (``by_review``): the
@@ -17,7 +17,7 @@ needs no second shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import broadcast_if_small
@@ -28,7 +28,6 @@ SENTENCE_BREAK = r"(?<=[.!?])\s+"
 # Punctuation split off the ends of words by the sentence tokenizer.
 CONTEXT_CHARS = "()?!.,"
 DEFAULT_POS = "NN"
-CHUNK_PATTERNS = (("jn", "J+N"), ("nn", "NN+"))
 
 
 def by_review(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -149,46 +148,40 @@ def lemma_pos_pairs(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _tag_letter(pos: Column) -> Column:
-    return F.when(pos == "JJ", "J").when(pos == "NN", "N").otherwise("O")
+def chunk_phrases(tagged: DataFrame) -> DataFrame:
+    """``(review_id, pattern, start, chunk)``: adjective-noun and noun-noun runs of each review.
 
-
-def chunk_arrays(toks: Column, patterns: tuple[tuple[str, str], ...] = CHUNK_PATTERNS) -> Column:
-    """``array<struct<pattern, start, chunk>>`` of the chunks in one review's tokens.
-
-    Tags are written one letter per token (J for JJ, N for NN, O otherwise)
-    and each pattern is matched separately, leftmost-longest without overlap.
-    Every match is preceded by the gap since the previous one, so a running
-    sum of gap and match lengths gives each match's first token position.
+    Two patterns over each review's tag sequence, matched separately,
+    leftmost-longest and without overlap within a pattern: ``jn`` is one or
+    more JJ then one NN, ``nn`` two or more NN. Such matches are exactly the
+    maximal runs of equal tags: an NN run of length two or more, or a JJ run
+    whose next token is NN (plus that noun). Runs are numbered with windows
+    over the review's positions (a gaps-and-islands count), so the plan stays
+    in generated code and reuses the partitioning by ``review_id``.
     """
-    letters = F.array_join(F.transform(toks, lambda t: _tag_letter(t.getField("pos"))), "")
-    lemmas = F.transform(toks, lambda t: t.getField("lemma"))
-    found = []
-    for name, regex in patterns:
-        rx = F.lit(f"(.*?)({regex})")
-        gaps = F.regexp_extract_all(letters, rx, 1)
-        hits = F.regexp_extract_all(letters, rx, 2)
-        seg = F.zip_with(gaps, hits, lambda g, h: F.length(g) + F.length(h))
-        starts = F.transform(
-            hits,
-            lambda h, i: F.aggregate(F.slice(seg, 1, i), F.lit(0), lambda a, b: a + b) + F.length(F.element_at(gaps, i + 1)),
+    w = Window.partitionBy("review_id").orderBy("position")
+    cls = F.when(F.col("pos") == "JJ", "J").when(F.col("pos") == "NN", "N").otherwise("O")
+    runs = (
+        tagged.select("review_id", "position", "lemma", cls.alias("cls"))
+        .withColumn("_next_cls", F.lead("cls").over(w))
+        .withColumn("_next_lemma", F.lead("lemma").over(w))
+        .withColumn("_new_run", F.coalesce(F.lag("cls").over(w) != F.col("cls"), F.lit(True)).cast("int"))
+        .withColumn("_run", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter(F.col("cls") != "O")
+        .groupBy("review_id", "_run", "cls")
+        .agg(
+            F.min("position").alias("start"),
+            F.count(F.lit(1)).alias("n"),
+            F.array_sort(F.collect_list(F.struct("position", "lemma"))).alias("_lemmas"),
+            F.max_by("_next_cls", "position").alias("_next_cls"),
+            F.max_by("_next_lemma", "position").alias("_next_lemma"),
         )
-        found.append(
-            F.zip_with(
-                starts,
-                hits,
-                lambda s, h: F.struct(
-                    F.lit(name).alias("pattern"),
-                    s.alias("start"),
-                    F.array_join(F.slice(lemmas, s + 1, F.length(h)), " ").alias("chunk"),
-                ),
-            )
-        )
-    return F.concat(*found)
-
-
-def chunk_phrases(tagged: DataFrame, patterns: tuple[tuple[str, str], ...] = CHUNK_PATTERNS) -> DataFrame:
-    """``(review_id, pattern, start, chunk)``: adjective-noun and noun-noun runs of each review."""
-    return token_arrays(tagged).select("review_id", F.explode(chunk_arrays(F.col("toks"), patterns)).alias("c")).select(
-        "review_id", "c.pattern", F.col("c.start").cast("int").alias("start"), "c.chunk"
     )
+    words = F.array_join(F.transform("_lemmas", lambda x: x.getField("lemma")), " ")
+    nn = runs.filter((F.col("cls") == "N") & (F.col("n") >= 2)).select(
+        "review_id", F.lit("nn").alias("pattern"), "start", words.alias("chunk")
+    )
+    jn = runs.filter((F.col("cls") == "J") & (F.col("_next_cls") == "N")).select(
+        "review_id", F.lit("jn").alias("pattern"), "start", F.concat(words, F.lit(" "), F.col("_next_lemma")).alias("chunk")
+    )
+    return jn.unionByName(nn).select("review_id", "pattern", F.col("start").cast("int").alias("start"), "chunk")
