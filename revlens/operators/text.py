@@ -31,14 +31,16 @@ DEFAULT_POS = "NN"
 
 
 def by_review(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Reviews hash-partitioned by ``review_id``.
+    """Reviews hash-partitioned by ``review_id`` for text work.
 
     Text work costs CPU per character, not per stored byte, so the partition
-    count is fixed explicitly (default: the session's shuffle partitions)
-    instead of letting adaptive execution merge a few megabytes of review text
-    into one task.
+    count is set explicitly: twice the session's shuffle partitions by
+    default. Being different from the shuffle partition count also keeps
+    this exchange from being dropped when the input already comes out of a
+    join on ``review_id``, where adaptive execution could merge it into a
+    few tasks.
     """
-    n = partitions or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or 2 * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return reviews.repartition(n, "review_id")
 
 

@@ -129,7 +129,10 @@ class ReviewStore:
     # -- tables with derived flags ----------------------------------------
     def products(self) -> DataFrame:
         """Products; ``processed`` is the stored flag or an appended topic attempt."""
-        attempted = self.appended("attempts").select("product_id").distinct().withColumn("_attempted", F.lit(True))
+        appended = self._read_optional(f"{self.root}/attempts", "attempts")
+        if appended is None:
+            return self.stored("products").withColumn("processed", F.coalesce(F.col("processed"), F.lit(False)))
+        attempted = appended.select("product_id").distinct().withColumn("_attempted", F.lit(True))
         return (
             self.stored("products")
             .join(attempted, "product_id", "left")
@@ -145,8 +148,11 @@ class ReviewStore:
 
     def reviews(self) -> DataFrame:
         """Reviews; ``processed`` is the stored flag or appended key phrases."""
+        appended = self._read_optional(f"{self.root}/review_metrics", "review_metrics")
+        if appended is None:
+            return self.stored("reviews").withColumn("processed", F.coalesce(F.col("processed"), F.lit(False)))
         done = (
-            self.appended("review_metrics")
+            appended
             .filter(F.col("metric_type") == KEY_PHRASES)
             .select("review_id")
             .distinct()
