@@ -42,7 +42,7 @@ def group_topics(
     max_group_docs: int = topics.MAX_GROUP_DOCS,
 ) -> DataFrame:
     """``(by, topic, rank, term_index, term, weight)``: fitted topics of every group."""
-    weights = chunk_weights(reviews, lemmas, lexicon, by).withColumnRenamed(by, "group")
+    weights = materialize(chunk_weights(reviews, lemmas, lexicon, by).withColumnRenamed(by, "group"))
     fitted = topics.fit_topics(weights, k, max_iter, top_n, max_group_docs)
     return fitted.withColumnRenamed("group", by)
 
