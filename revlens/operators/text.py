@@ -88,10 +88,11 @@ def word_tokens(text: Column) -> Column:
     return F.filter(pairs, lambda p: p.getField("token") != "")
 
 
-def normalize(reviews: DataFrame, text: str = "summary") -> DataFrame:
-    """``(review_id, position, word, token)`` for every kept word, numbered from 0."""
-    return reviews.select("review_id", F.posexplode(word_tokens(F.col(text))).alias("position", "t")).select(
-        "review_id", F.col("position").cast("int").alias("position"), "t.word", "t.token"
+def normalize(reviews: DataFrame, text: str = "summary", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(review_id, position, word, token)`` for every kept word, numbered from 0,
+    plus the review columns named in ``carry``."""
+    return reviews.select("review_id", *carry, F.posexplode(word_tokens(F.col(text))).alias("position", "t")).select(
+        "review_id", *carry, F.col("position").cast("int").alias("position"), "t.word", "t.token"
     )
 
 
@@ -113,10 +114,13 @@ def tag(lemmatized: DataFrame, lexicon: DataFrame, default: str = DEFAULT_POS) -
     return lemmatized.join(lk, "lemma", "left").withColumn("pos", F.coalesce("_pos", F.lit(default))).drop("_pos")
 
 
-def annotate(reviews: DataFrame, lemmas: DataFrame, lexicon: DataFrame, text: str = "summary") -> DataFrame:
-    """``(review_id, position, word, token, lemma, pos)``: one row per kept token."""
-    return tag(lemmatize(normalize(reviews, text), lemmas), lexicon).select(
-        "review_id", "position", "word", "token", "lemma", "pos"
+def annotate(
+    reviews: DataFrame, lemmas: DataFrame, lexicon: DataFrame, text: str = "summary", carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(review_id, position, word, token, lemma, pos)``: one row per kept token
+    (plus the review columns named in ``carry``)."""
+    return tag(lemmatize(normalize(reviews, text, carry), lemmas), lexicon).select(
+        "review_id", *carry, "position", "word", "token", "lemma", "pos"
     )
 
 
@@ -150,7 +154,7 @@ def lemma_pos_pairs(tagged: DataFrame) -> DataFrame:
     )
 
 
-def chunk_phrases(tagged: DataFrame) -> DataFrame:
+def chunk_phrases(tagged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``(review_id, pattern, start, chunk)``: adjective-noun and noun-noun runs of each review.
 
     Two patterns over each review's tag sequence, matched separately,
@@ -159,18 +163,19 @@ def chunk_phrases(tagged: DataFrame) -> DataFrame:
     maximal runs of equal tags: an NN run of length two or more, or a JJ run
     whose next token is NN (plus that noun). Runs are numbered with windows
     over the review's positions (a gaps-and-islands count), so the plan stays
-    in generated code and reuses the partitioning by ``review_id``.
+    in generated code and reuses the partitioning by ``review_id``. Columns
+    named in ``carry`` (constant per review) are kept on the output.
     """
     w = Window.partitionBy("review_id").orderBy("position")
     cls = F.when(F.col("pos") == "JJ", "J").when(F.col("pos") == "NN", "N").otherwise("O")
     runs = (
-        tagged.select("review_id", "position", "lemma", cls.alias("cls"))
+        tagged.select("review_id", *carry, "position", "lemma", cls.alias("cls"))
         .withColumn("_next_cls", F.lead("cls").over(w))
         .withColumn("_next_lemma", F.lead("lemma").over(w))
         .withColumn("_new_run", F.coalesce(F.lag("cls").over(w) != F.col("cls"), F.lit(True)).cast("int"))
         .withColumn("_run", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .filter(F.col("cls") != "O")
-        .groupBy("review_id", "_run", "cls")
+        .groupBy("review_id", *carry, "_run", "cls")
         .agg(
             F.min("position").alias("start"),
             F.count(F.lit(1)).alias("n"),
@@ -180,10 +185,12 @@ def chunk_phrases(tagged: DataFrame) -> DataFrame:
         )
     )
     words = F.array_join(F.transform("_lemmas", lambda x: x.getField("lemma")), " ")
-    nn = runs.filter((F.col("cls") == "N") & (F.col("n") >= 2)).select(
-        "review_id", F.lit("nn").alias("pattern"), "start", words.alias("chunk")
-    )
-    jn = runs.filter((F.col("cls") == "J") & (F.col("_next_cls") == "N")).select(
-        "review_id", F.lit("jn").alias("pattern"), "start", F.concat(words, F.lit(" "), F.col("_next_lemma")).alias("chunk")
+    is_nn = (F.col("cls") == "N") & (F.col("n") >= 2)
+    is_jn = (F.col("cls") == "J") & (F.col("_next_cls") == "N")
+    return runs.filter(is_nn | is_jn).select(
+        "review_id",
+        *carry,
+        F.when(is_nn, F.lit("nn")).otherwise(F.lit("jn")).alias("pattern"),
+        F.col("start").cast("int").alias("start"),
+        F.when(is_nn, words).otherwise(F.concat(words, F.lit(" "), F.col("_next_lemma"))).alias("chunk"),
     )
-    return jn.unionByName(nn).select("review_id", "pattern", F.col("start").cast("int").alias("start"), "chunk")

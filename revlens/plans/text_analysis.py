@@ -4,6 +4,7 @@ tags, chunks and the chunk TF-IDF that feeds the topic job."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import terms, text
 from revlens.plans.store import materialize
@@ -62,10 +63,9 @@ def chunk_noun_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def chunk_terms(reviews: DataFrame, lemmas: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Term occurrences ``(product_id, review_id, term)`` from noun-phrase chunks."""
     parted = text.by_review(reviews.select("review_id", "product_id", "summary"))
-    chunks = text.chunk_phrases(text.annotate(parted, lemmas, lexicon))
-    return chunks.join(parted.select("review_id", "product_id"), "review_id").select(
-        "product_id", "review_id", "chunk"
-    ).withColumnRenamed("chunk", "term")
+    tagged = text.annotate(parted, lemmas, lexicon, carry=("product_id",))
+    chunks = text.chunk_phrases(tagged, carry=("product_id",))
+    return chunks.select("product_id", "review_id", F.col("chunk").alias("term"))
 
 
 def product_chunk_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
