@@ -87,34 +87,28 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
         )
     )
     colon = F.instr(F.col("text"), ":")
-    fields = (
+    # Last value of every key first (a partial aggregate), so a record with a
+    # huge number of repeated lines still reaches its group as one row per
+    # distinct key.
+    last_values = (
         lines_in_blocks.filter(~sep)
         .join(offsets, ["file_name", "_blk"])
         .select(
             "file_name",
             (F.col("_seps_off") + F.col("_seps_in")).alias("_seps"),
             (F.col("_starts_off") + F.col("_starts_in") - F.col("_carry")).cast("bigint").alias("record_no"),
-            F.struct(
-                F.substring(F.col("text"), F.lit(1), colon - 1).alias("key"),
-                (-F.col("line_no")).alias("neg_line"),
-                F.substr(F.col("text"), colon + 2).alias("value"),
-            ).alias("kv"),
+            F.substring(F.col("text"), F.lit(1), colon - 1).alias("key"),
+            F.struct(F.col("line_no"), F.substr(F.col("text"), colon + 2).alias("value")).alias("_at"),
         )
-        .groupBy("file_name", "_seps")
-        .agg(F.min("record_no").alias("record_no"), F.array_sort(F.collect_list("kv")).alias("kvs"))
+        .groupBy("file_name", "_seps", "key")
+        .agg(F.min("record_no").alias("record_no"), F.max("_at").alias("_last"))
     )
-    # Sorted by key, then by falling line number: the first entry of each key
-    # is its last value in the file.
-    last_per_key = F.filter(
-        "kvs", lambda x, i: (i == 0) | (F.try_element_at("kvs", i).getField("key") != x.getField("key"))
-    )
-    return fields.select(
-        "file_name",
-        "record_no",
+    return last_values.groupBy("file_name", "_seps").agg(
+        F.min("record_no").alias("record_no"),
         F.map_from_entries(
-            F.transform(last_per_key, lambda x: F.struct(x.getField("key").alias("key"), x.getField("value").alias("value")))
+            F.array_sort(F.collect_list(F.struct(F.col("key"), F.col("_last.value").alias("value"))))
         ).alias("fields"),
-    )
+    ).select("file_name", "record_no", "fields")
 
 
 def field(name: str) -> Column:
