@@ -72,3 +72,32 @@ def sequence_numbers(
         .withColumn(out, (start_col + F.col("_sn_off") + F.col("_sn_local")).cast("bigint"))
         .drop(blk, "_sn_local", "_sn_off")
     )
+
+
+def group_row_numbers(df: DataFrame, group: str, order: list[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """``row_number() - 1`` within each ``group`` in ``order``, without a task per group.
+
+    The rows are range-partitioned on (group, order), so Spark's sampling
+    spreads a huge group over many tasks, and sorted within each task. Inside
+    a task a row's rank in its group is its distance from the group's first
+    row there; a small table with one row per (task, group) adds the counts
+    of the group's rows in earlier tasks. ``order`` must make rows of a group
+    distinct, so the numbering does not depend on how ties fall.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, F.col(group), *order)
+        .sortWithinPartitions(F.col(group), *order)
+        .withColumn("_gr_task", F.spark_partition_id())
+        .withColumn("_gr_id", F.monotonically_increasing_id())
+    )
+    per_task = ranged.groupBy("_gr_task", group).agg(
+        F.count(F.lit(1)).alias("_gr_n"), F.min("_gr_id").alias("_gr_first")
+    )
+    earlier = Window.partitionBy(group).orderBy("_gr_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.withColumn("_gr_off", F.coalesce(F.sum("_gr_n").over(earlier), F.lit(0))).drop("_gr_n")
+    return (
+        ranged.join(offsets, ["_gr_task", group])
+        .withColumn(out, (F.col("_gr_off") + F.col("_gr_id") - F.col("_gr_first")).cast("int"))
+        .drop("_gr_task", "_gr_id", "_gr_first", "_gr_off")
+    )

@@ -30,3 +30,21 @@ def test_consolidate_keeps_seven_per_topic(spark):
     df = spark.createDataFrame(rows, "product_id string, topic int, term_index int, term string, weight double")
     merged = terms.consolidate(terms.top_terms_per_topic(df)).first()
     assert merged.n_phrases == 14 and merged.phrases == sorted(merged.phrases)
+
+
+def test_group_row_numbers_match_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from revlens.operators.sequence import group_row_numbers
+
+    rng = random.Random(5)
+    # One group holds most rows, as a skewed product would.
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randint(0, 20)}", rng.randint(1, 9), f"t{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, c int, t string")
+    got = {(r.g, r.t): r.idx for r in group_row_numbers(df, "g", [F.desc("c"), F.asc("t")], "idx", partitions=7).collect()}
+    w = Window.partitionBy("g").orderBy(F.desc("c"), F.asc("t"))
+    want = {(r.g, r.t): r.idx for r in df.withColumn("idx", F.row_number().over(w) - 1).collect()}
+    assert got == want
