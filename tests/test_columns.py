@@ -1,3 +1,5 @@
+"""Column functions on small inputs made up for the test."""
+
 import pytest
 from pyspark.sql import functions as F
 
