@@ -150,12 +150,14 @@ def score_keywords(
     cands = t.filter("ok").select(
         "review_id", "sentence_no", "ordinal", F.explode(F.filter(F.array(*grams), lambda g: g.isNotNull())).alias("terms")
     )
+    # Plain numeric aggregates keep this in the hash aggregate; the candidate's
+    # words are recovered from the phrase, since words hold no spaces.
     per_phrase = cands.groupBy("review_id", F.array_join("terms", " ").alias("phrase")).agg(
         F.count(F.lit(1)).alias("count"),
-        F.min(F.struct("ordinal", "sentence_no")).alias("first"),
-        F.first("terms").alias("terms"),
+        F.min("ordinal").alias("position"),
+        F.min_by("sentence_no", "ordinal").alias("sentence_no"),
     )
-    hs = F.transform("terms", lambda w: F.element_at(F.col("hs"), w))
+    hs = F.transform(F.split("phrase", " "), lambda w: F.element_at(F.col("hs"), w))
     prod = F.aggregate(hs, F.lit(1.0), lambda a, b: a * b)
     total = F.aggregate(hs, F.lit(0.0), lambda a, b: a + b)
     score = prod / (F.col("count") * (1.0 + total))
@@ -163,8 +165,8 @@ def score_keywords(
         "review_id",
         "phrase",
         F.round(score, DECIMALS).alias("score"),
-        F.col("first.sentence_no").cast("string").alias("sentence"),
-        F.col("first.ordinal").alias("position"),
+        F.col("sentence_no").cast("string").alias("sentence"),
+        F.col("position"),
     )
 
 
