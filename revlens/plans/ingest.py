@@ -171,7 +171,7 @@ def loaded_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# -- reference SQL (DuckDB, over views named like the tables) -----------------
+# -- the same results as DuckDB SQL, over views named like the tables ---------
 
 LIST_PENDING_DUMPS_SQL = r"""
 WITH names AS (

@@ -221,7 +221,7 @@ def consolidate_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.consolidate(terms.top_terms_per_topic(terms.stand_in_topics(weighted)))
 
 
-# -- reference SQL (DuckDB, over views named like the tables) -----------------
+# -- the same results as DuckDB SQL, over views named like the tables ---------
 # Each constant states what the report of the same name returns; the tests run
 # it over the same tables and compare.
 
