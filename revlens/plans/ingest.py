@@ -54,10 +54,15 @@ def load_records(store: ReviewStore, records: DataFrame, block_size: int = DEFAU
     """
     valid, rejects = split_rejects(records)
     products = store.append("products", loading.new_products(valid, store.stored("products")))
-    known = store.rejects().select("file_name", "record_no")
+    # Earlier appends can only hold rows of the files being loaded; filtering
+    # the stored keys by that short list before the anti-joins keeps the whole
+    # review table out of the shuffle.
+    files = broadcast_if_small(records.select("file_name").distinct())
+    known = store.rejects().select("file_name", "record_no").join(files, "file_name", "left_semi")
     rejects = store.append("rejects", rejects.join(known, ["file_name", "record_no"], "left_anti"))
     stored = store.stored("reviews")
-    fresh = valid.join(stored.select("file_name", "record_no"), ["file_name", "record_no"], "left_anti")
+    loaded = stored.select("file_name", "record_no").join(files, "file_name", "left_semi")
+    fresh = valid.join(loaded, ["file_name", "record_no"], "left_anti")
     start = loading.max_review_id(stored)
     reviews = store.append("reviews", loading.number_reviews(fresh, start, block_size))
     return IngestResult(products, reviews, rejects)
