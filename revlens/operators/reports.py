@@ -349,18 +349,31 @@ def audit_constraints(
             .select(F.lit(rule).alias("rule"), "violations")
         )
 
-    def count_rows(df: DataFrame, cond: Column, rule: str) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+    def count_rows(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+        """Several row rules of one table in a single scan, one output row per rule."""
+        counts = df.agg(*[F.count_if(cond).alias(f"_{i}") for i, cond in enumerate(rules.values())])
+        pairs = [F.struct(F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations")) for i, rule in enumerate(rules)]
+        return counts.select(F.explode(F.array(*pairs)).alias("r")).select("r.rule", "r.violations")
 
     parts = [
         dup(products, ["product_id"], "products_key_duplicate"),
-        count_rows(products, F.col("title").isNull(), "products_title_null"),
-        count_rows(products, F.length("title") > MAX_TITLE_CHARS, "products_title_too_long"),
-        count_rows(products, F.col("category").isNull(), "products_category_null"),
+        count_rows(
+            products,
+            {
+                "products_title_null": F.col("title").isNull(),
+                "products_title_too_long": F.length("title") > MAX_TITLE_CHARS,
+                "products_category_null": F.col("category").isNull(),
+            },
+        ),
         dup(reviews, ["review_id"], "reviews_key_duplicate"),
         orphan(reviews, "product_id", products, "reviews_product_orphan"),
-        count_rows(reviews, F.col("rating").isNull(), "reviews_rating_null"),
-        count_rows(reviews, F.length("summary") > MAX_TEXT_CHARS, "reviews_summary_too_long"),
+        count_rows(
+            reviews,
+            {
+                "reviews_rating_null": F.col("rating").isNull(),
+                "reviews_summary_too_long": F.length("summary") > MAX_TEXT_CHARS,
+            },
+        ),
         dup(review_metrics, ["review_id", "metric_type"], "review_metrics_key_duplicate"),
         orphan(review_metrics, "review_id", reviews, "review_metrics_review_orphan"),
         dup(product_metrics, ["product_id", "metric_type"], "product_metrics_key_duplicate"),
