@@ -38,15 +38,13 @@ def summarize_extractive(
     """
     stops = [w.lower() for w in (stop_words() if words is None else words)]
     src = by_review(reviews.select("review_id", F.col(text).alias("summary")))
-    sents = sentences(src).withColumn("words", F.split(F.col("sentence"), r"\s+"))
-    sents = sents.withColumn(
-        "content",
-        F.filter(
-            F.transform("words", lambda w: F.regexp_replace(F.lower(w), r"[^\p{L}]", "")),
-            lambda w: (w != "") & ~w.isin(stops),
-        ),
-    ).withColumn("n_words", F.size("words"))
-    word_rows = sents.select("review_id", "sentence_no", F.explode("content").alias("w"))
+    sents = sentences(src).withColumn("n_words", F.size(F.split(F.col("sentence"), r"\s+")))
+    # Content words as rows, so the cleaning runs in generated code.
+    word_rows = (
+        sents.select("review_id", "sentence_no", F.explode(F.split(F.col("sentence"), r"\s+")).alias("w"))
+        .withColumn("w", F.regexp_replace(F.lower("w"), r"[^\p{L}]", ""))
+        .filter((F.col("w") != "") & ~F.col("w").isin(stops))
+    )
     freq = word_rows.groupBy("review_id", "w").agg(F.count(F.lit(1)).alias("f"))
     scores = (
         word_rows.join(freq, ["review_id", "w"])
@@ -60,7 +58,7 @@ def summarize_extractive(
     ranked = ranked.withColumn("rank", F.row_number().over(w)).withColumn(
         "running", F.sum("n_words").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    first_words = F.array_join(F.slice("words", 1, max_tokens), " ")
+    first_words = F.array_join(F.slice(F.split(F.col("sentence"), r"\s+"), 1, max_tokens), " ")
     kept = ranked.filter((F.col("running") <= max_tokens) | (F.col("rank") == 1)).select(
         "review_id",
         "sentence_no",
