@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.checkpoints import materialize
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -85,7 +87,9 @@ def group_row_numbers(df: DataFrame, group: str, order: list[Column], out: str,
     distinct, so the numbering does not depend on how ties fall.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # Range bounds come from a sample and task ids from the layout, so the
+    # numbered rows are checkpointed once and both uses below read the same rows.
+    ranged = materialize(
         df.repartitionByRange(n, F.col(group), *order)
         .sortWithinPartitions(F.col(group), *order)
         .withColumn("_gr_task", F.spark_partition_id())
