@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import KEY_PHRASES
-from revlens.operators.checkpoints import materialize, scratch_folder
+from revlens.operators.checkpoints import scratch_folder
 from revlens.sources.tables import table_path
 
 COLUMNS = {

@@ -3,7 +3,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from brute import WS, file_of, parse_lines, ratio, status
+from brute import file_of, parse_lines, ratio, status
 from conftest import folder
 from revlens.plans import ingest as I
 from revlens.plans.store import ReviewStore
