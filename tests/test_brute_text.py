@@ -57,3 +57,19 @@ def test_annotation_and_chunks_match(spark):
     got = {tuple(r) for r in text_analysis.annotate_review_tokens(spark, D).collect()}
     assert got == want
     assert {tuple(r) for r in text_analysis.chunk_noun_phrases(spark, D).collect()} == brute_chunks(tokens)
+
+
+def test_sentences_and_tokens_match(spark):
+    ws = "[ \t\n\x0b\f\r]"
+    split = regex.compile(rf"(?<=[.!?]){ws}+")
+    token = regex.compile(rf"[^()?!.,{ws[1:-1]}](?:[^{ws[1:-1]}]*[^()?!.,{ws[1:-1]}])?|[()?!.,]")
+    sents, toks = set(), set()
+    for rid, text in pd.read_parquet(f"{D}/reviews.parquet")[["review_id", "summary"]].itertuples(index=False):
+        if text is None:
+            continue
+        pieces = [regex.sub(rf"^{ws}+|{ws}+$", "", p) for p in split.split(text)]
+        for no, s in enumerate(p for p in pieces if p):
+            sents.add((rid, no, s))
+            toks.update((rid, no, i, t) for i, t in enumerate(token.findall(s)))
+    assert {tuple(r) for r in text_analysis.split_review_sentences(spark, D).collect()} == sents
+    assert {tuple(r) for r in text_analysis.tokenize_reviews(spark, D).collect()} == toks
