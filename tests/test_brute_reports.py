@@ -172,3 +172,22 @@ def test_consolidated_stand_in_topics(spark):
     want = {p: sorted(set(g.term)) for p, g in kept.groupby("product_id")}
     got = {r.product_id: r.phrases for r in reporting.consolidate_topic_terms(spark, D).collect()}
     assert got == want
+
+
+def test_projected_review_fields(spark, records):
+    from brute import is_number, ratio
+
+    want = set()
+    for (name, no), f in records.items():
+        if "product/productId" not in f:
+            continue
+        score = f.get("review/score")
+        head, body = f.get("review/summary"), f.get("review/text")
+        want.add((
+            name, no, f["product/productId"], f.get("product/title"), name.split(".")[0],
+            float(score) if score is not None and is_number(score) else None,
+            ratio(f.get("review/helpfulness", "")),
+            (head + " " + body)[:511] if head is not None and body is not None else None,
+        ))
+    got = {tuple(r) for r in ingest.project_review_records(spark, D).collect()}
+    assert got == want
