@@ -65,3 +65,23 @@ def test_pending_files(spark):
 def test_dump_file_stats_add_up(spark):
     stats = I.dump_file_stats(spark, folder("odd")).collect()
     assert all(r.records == r.dropped + r.rejected + r.valid for r in stats)
+
+
+def test_rerun_after_a_stop_between_appends(spark):
+    from revlens.operators import loading
+    from revlens.operators.records import fold_records, split_rejects
+
+    d = folder("sf0.01")
+    t = Tables(spark, d)
+    store = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=d)
+    # A first run that stopped after writing products and rejects, before reviews.
+    lines = I.pending_lines(t.dump_manifest, t.dump_lines, store.stored("reviews"))
+    valid, rejects = split_rejects(fold_records(lines))
+    store.append("products", loading.new_products(valid, store.stored("products")))
+    store.append("rejects", rejects)
+    I.ingest(store, t.dump_manifest, t.dump_lines)
+    products = store.stored("products")
+    assert products.count() == products.select("product_id").distinct().count()
+    rej = store.rejects()
+    assert rej.count() == rej.select("file_name", "record_no").distinct().count()
+    assert store.stored("reviews").count() == t.reviews.count() + len(expected_load("sf0.01")[0])
