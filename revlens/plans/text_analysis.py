@@ -74,3 +74,32 @@ def product_chunk_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     return terms.tf_idf_with_index(tf, t.reviews).select(
         "product_id", "review_id", "term", "tf", "idf", "weight", "term_index"
     )
+
+
+# -- the same results as DuckDB SQL, over views named like the tables ---------
+
+NORMALIZE_TOKENS_SQL = r"""
+WITH words AS (
+  SELECT review_id, w.word, w.n
+  FROM reviews, unnest(regexp_split_to_array(summary, '[ \t\n\x0B\f\r]+')) WITH ORDINALITY AS w(word, n)
+  WHERE summary IS NOT NULL
+), kept AS (
+  SELECT review_id, n, regexp_replace(lower(word), '[^\p{L}]', '', 'g') AS token FROM words
+)
+SELECT review_id, CAST(row_number() OVER (PARTITION BY review_id ORDER BY n) - 1 AS INTEGER) AS position, token
+FROM kept WHERE token <> ''
+"""
+
+LEMMATIZE_TOKENS_SQL = f"""
+WITH tokens AS ({NORMALIZE_TOKENS_SQL}),
+lem AS (SELECT token, min(lemma) AS lemma FROM lemmas WHERE token IS NOT NULL AND lemma IS NOT NULL GROUP BY token)
+SELECT t.review_id, t.position, t.token, coalesce(l.lemma, t.token) AS lemma
+FROM tokens t LEFT JOIN lem l ON l.token = t.token
+"""
+
+TAG_PARTS_OF_SPEECH_SQL = f"""
+WITH lemmatized AS ({LEMMATIZE_TOKENS_SQL}),
+lex AS (SELECT token, min(pos) AS pos FROM lexicon WHERE token IS NOT NULL AND pos IS NOT NULL GROUP BY token)
+SELECT t.review_id, t.position, t.lemma, coalesce(x.pos, 'NN') AS pos
+FROM lemmatized t LEFT JOIN lex x ON x.token = t.lemma
+"""

@@ -1,9 +1,10 @@
 """Token, tag and chunk tables checked against a plain-Python version on the odd tables."""
 
 import pandas as pd
+import pytest
 import regex
 
-from conftest import folder
+from conftest import duck_rows, folder, rows_of
 from revlens.plans import text_analysis
 
 D = folder("odd")
@@ -73,3 +74,16 @@ def test_sentences_and_tokens_match(spark):
             toks.update((rid, no, i, t) for i, t in enumerate(token.findall(s)))
     assert {tuple(r) for r in text_analysis.split_review_sentences(spark, D).collect()} == sents
     assert {tuple(r) for r in text_analysis.tokenize_reviews(spark, D).collect()} == toks
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("normalize_tokens", text_analysis.NORMALIZE_TOKENS_SQL),
+        ("lemmatize_tokens", text_analysis.LEMMATIZE_TOKENS_SQL),
+        ("tag_parts_of_speech", text_analysis.TAG_PARTS_OF_SPEECH_SQL),
+    ],
+)
+def test_token_tables_match_sql(spark, scale, name, sql):
+    assert rows_of(getattr(text_analysis, name)(spark, folder(scale))) == duck_rows(sql, scale)
