@@ -103,3 +103,48 @@ lex AS (SELECT token, min(pos) AS pos FROM lexicon WHERE token IS NOT NULL AND p
 SELECT t.review_id, t.position, t.lemma, coalesce(x.pos, 'NN') AS pos
 FROM lemmatized t LEFT JOIN lex x ON x.token = t.lemma
 """
+
+ANNOTATE_REVIEW_TOKENS_SQL = r"""
+WITH words AS (
+  SELECT review_id, w.word, w.n
+  FROM reviews, unnest(regexp_split_to_array(summary, '[ \t\n\x0B\f\r]+')) WITH ORDINALITY AS w(word, n)
+  WHERE summary IS NOT NULL
+), kept AS (
+  SELECT review_id, n, word, regexp_replace(lower(word), '[^\p{L}]', '', 'g') AS token FROM words
+), tokens AS (
+  SELECT review_id, CAST(row_number() OVER (PARTITION BY review_id ORDER BY n) - 1 AS INTEGER) AS position, word, token
+  FROM kept WHERE token <> ''
+),
+lem AS (SELECT token, min(lemma) AS lemma FROM lemmas WHERE token IS NOT NULL AND lemma IS NOT NULL GROUP BY token),
+lex AS (SELECT token, min(pos) AS pos FROM lexicon WHERE token IS NOT NULL AND pos IS NOT NULL GROUP BY token),
+lemmatized AS (
+  SELECT t.review_id, t.position, t.word, t.token, coalesce(l.lemma, t.token) AS lemma
+  FROM tokens t LEFT JOIN lem l ON l.token = t.token
+)
+SELECT t.review_id, t.position, t.word, t.token, t.lemma, coalesce(x.pos, 'NN') AS pos
+FROM lemmatized t LEFT JOIN lex x ON x.token = t.lemma
+"""
+
+CHUNK_NOUN_PHRASES_SQL = f"""
+WITH tagged AS ({TAG_PARTS_OF_SPEECH_SQL}),
+classed AS (
+  SELECT review_id, position, lemma,
+         CASE pos WHEN 'JJ' THEN 'J' WHEN 'NN' THEN 'N' ELSE 'O' END AS cls
+  FROM tagged
+), marked AS (
+  SELECT *, lead(cls) OVER w AS next_cls, lead(lemma) OVER w AS next_lemma,
+         CASE WHEN lag(cls) OVER w = cls THEN 0 ELSE 1 END AS new_run
+  FROM classed WINDOW w AS (PARTITION BY review_id ORDER BY position)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY review_id ORDER BY position) AS run FROM marked
+), grouped AS (
+  SELECT review_id, run, cls, min(position) AS start, count(*) AS n,
+         string_agg(lemma, ' ' ORDER BY position) AS words,
+         arg_max(next_cls, position) AS next_cls, arg_max(next_lemma, position) AS next_lemma
+  FROM runs WHERE cls <> 'O' GROUP BY review_id, run, cls
+)
+SELECT review_id, CASE WHEN cls = 'N' THEN 'nn' ELSE 'jn' END AS pattern, CAST(start AS INTEGER) AS start,
+       CASE WHEN cls = 'N' THEN words ELSE words || ' ' || next_lemma END AS chunk
+FROM grouped
+WHERE (cls = 'N' AND n >= 2) OR (cls = 'J' AND next_cls = 'N')
+"""

@@ -83,6 +83,8 @@ def test_sentences_and_tokens_match(spark):
         ("normalize_tokens", text_analysis.NORMALIZE_TOKENS_SQL),
         ("lemmatize_tokens", text_analysis.LEMMATIZE_TOKENS_SQL),
         ("tag_parts_of_speech", text_analysis.TAG_PARTS_OF_SPEECH_SQL),
+        ("annotate_review_tokens", text_analysis.ANNOTATE_REVIEW_TOKENS_SQL),
+        ("chunk_noun_phrases", text_analysis.CHUNK_NOUN_PHRASES_SQL),
     ],
 )
 def test_token_tables_match_sql(spark, scale, name, sql):
