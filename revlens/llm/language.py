@@ -44,7 +44,7 @@ def letter_sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
         one = np.frombuffer(letters[start : start + BLOCK + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
         two = one[:-1] * np.uint32(2654435761) + one[1:]
         three = two[:-1] * np.uint32(2654435761) + one[2:]
-        found, n = np.unique(np.concatenate([one[one != 32][:BLOCK], two[:BLOCK], three[:BLOCK]]), return_counts=True)
+        found, n = np.unique(np.concatenate([one[:BLOCK][one[:BLOCK] != 32], two[:BLOCK], three[:BLOCK]]), return_counts=True)
         codes, counts = summed([codes, found], [counts, n])
     return codes, counts
 

@@ -27,7 +27,8 @@ from revlens.sources.tables import read_table
 SAMPLE = 10_000
 FOLDS, HELD_OUT = 4, 2
 GOOD_SCORE = 0.7
-PENALTY = 1e-4
+# Weight of the penalty on large coefficients, divided by the number of trusted texts.
+PENALTY = 3.0
 STEPS = 500
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -90,7 +91,7 @@ def fit_with_prior(positive: np.ndarray, unlabelled: np.ndarray, prior: float, s
         pull = -prior * good.T @ sigmoid(-on_good) / len(good)
         push = mixed.T @ sigmoid(on_mixed) / len(mixed) - prior * good.T @ sigmoid(on_good) / len(good)
         # Below zero the second part only shows over-fitting: step back from it.
-        slope = (pull + push if as_bad >= 0 else -push) + PENALTY * weights
+        slope = (pull + push if as_bad >= 0 else -push) + PENALTY / len(good) * weights
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return QualityModel(empty.mean, empty.scale, weights)

@@ -35,6 +35,8 @@ ENTRIES, CANDIDATES = 500, 20_000
 SHORTEST, LONGEST = 4, 9
 # Toxic texts that must hold an entry; insults known before count as seen so often.
 FEWEST_TEXTS = 4
+# Least weight of a known insult that no clean text holds.
+KNOWN_WEIGHT = 6.0
 
 # How the measures of a text combine where no labels tell: any clear insult is toxic.
 STANDARD = (4.5, 2.1, -1.9, 3.0, -5.5)
@@ -128,6 +130,8 @@ def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n
     weighed = {}
     for entry, n in toxic.items():
         weight = math.log((n + 0.1) / (n_toxic + 3)) - math.log((clean.get(entry, 0) + 0.5) / (n_clean + 1))
+        if entry in known and not clean.get(entry):
+            weight = max(weight, KNOWN_WEIGHT)
         if n >= FEWEST_TEXTS and (weight > 1.5 or entry in known and weight > 0):
             weighed[entry] = weight
     chosen: dict[str, float] = {}
