@@ -69,6 +69,18 @@ def segment_key(length: int, place: int, segment: str) -> int:
     return xxh64_intdigest(segment.encode("utf-8", "surrogatepass"), length * (MAX_EDITS + 1) + place)
 
 
+def same_length(one: str, other: str) -> int:
+    """Length of the common beginning of two texts."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == other[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within_edits(one: str, other: str, edits: int) -> bool:
     """Whether two texts are at most ``edits`` insertions, deletions or changes apart.
 
@@ -77,6 +89,10 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     """
     if abs(len(one) - len(other)) > edits:
         return False
+    start = same_length(one, other)
+    one, other = one[start:], other[start:]
+    end = same_length(one[::-1], other[::-1])
+    one, other = one[: len(one) - end], other[: len(other) - end]
     places: dict[str, int] = {}
     for at, char in enumerate(other):
         places[char] = places.get(char, 0) | 1 << at + edits
