@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from revlens.llm.common import SPACE_CLASS, whole_text, written
+from revlens.llm.common import whole_text, written
 from revlens.llm.components import connected_components
 from revlens.sources.tables import read_table
 
@@ -113,12 +113,12 @@ def within_edits(one: str, other: str, edits: int) -> bool:
 
 def document_lines(docs: DataFrame, id_col: str) -> DataFrame:
     """``id, place, line, line_key`` of every line that is long enough, without white space around it."""
-    trimmed = F.regexp_replace("raw", f"^[{SPACE_CLASS}]+|[{SPACE_CLASS}]+$", "")
+    trimmed = F.btrim("raw", F.lit(" \t\n\v\f\r"))
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(whole_text(), "\n")).alias("place", "raw"))
     return rows.select("id", "place", trimmed.alias("line")).where(F.char_length("line") >= SHORTEST_LINE).withColumn("line_key", F.xxhash64("line"))
 
 
-def lines_that_meet(lines: DataFrame) -> DataFrame:
+def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
     """``value, line_key`` of all lines that share a key with another line, one of them by its index."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +153,7 @@ def lines_that_meet(lines: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(value[shared & new]), pa.array(key[shared & new])], ["value", "line_key"])
 
     # A line has up to 3 segments and 12 lookups.
-    tasks = max(1 + lines.count() * 15 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(1 + count * 15 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
     sent = lines.select("line_key", "line").mapInArrow(emit, "value bigint, line_key bigint, indexed boolean")
     return sent.repartition(tasks, "value").mapInArrow(meet, "value bigint, line_key bigint")
 
@@ -203,12 +203,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     stays; the others are ``repeated``. Null texts have no lines; ids may repeat.
     """
     lines = document_lines(docs, id_col)
-    shared = written(lines_that_meet(lines))
+    placed = written(lines.select("id", "place", "line_key"))
+    shared = written(lines_that_meet(lines, placed.count()))
     texts = lines.join(shared.select("line_key").distinct(), "line_key", "left_semi").select("line_key", "line").distinct()
     together = shared.join(texts, "line_key").repartition("value").sortWithinPartitions("value", "line_key")
     links = written(together.select("value", "line_key", "line").mapInArrow(compare_groups, "a bigint, b bigint"))
     families = connected_components(links).withColumnRenamed("node", "line_key")
-    placed = written(lines.select("id", "place", "line_key").join(families, "line_key", "left"))
+    placed = written(placed.join(families, "line_key", "left"))
     placed = placed.select("id", "place", F.coalesce("root", "line_key").alias("family"))
     first = placed.groupBy("family").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "place")).alias("first"))
     stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("place") == F.col("first.place"))
