@@ -23,6 +23,8 @@ KEY_PHRASES = "key_phrases"
 TOPIC_ANALYSIS = "topic_analysis"
 
 PHRASES_SCHEMA = "struct<phrases: array<struct<phrase: string, score: double, sentence: string>>>"
+# A JSON array of strings and nothing else, with possessive repeats.
+STRING_ARRAY = r'^\s*\[\s*(?:"(?:[^"\\]|\\.)*+"\s*(?:,\s*"(?:[^"\\]|\\.)*+"\s*)*+)?\]\s*$'
 TOPICS_SCHEMA = "array<string>"
 
 
@@ -94,8 +96,8 @@ def topics_json(phrases: Column | str) -> Column:
 
 
 def parse_topics(metric: Column | str) -> Column:
-    """Decode a topic payload into ``array<string>``; null when it is not such an array."""
-    return F.from_json(_col(metric), TOPICS_SCHEMA)
+    """Decode a topic payload into ``array<string>``; null unless the whole text is one array of strings."""
+    return F.when(_col(metric).rlike(STRING_ARRAY), F.from_json(_col(metric), TOPICS_SCHEMA))
 
 
 def parse_phrases(metric: Column | str) -> Column:

@@ -24,14 +24,19 @@ from pyspark.sql.types import StringType
 from revlens.operators.text import by_review, sentences, stop_words
 
 MAX_TOKENS = 200
+# Stored reviews are short; a summary is at most this part of one, or its best sentence.
+SHARE = 0.5
 TASK_PREFIX = "summarize:"
 
 
 def summarize_extractive(
-    reviews: DataFrame, text: str = "summary", max_tokens: int = MAX_TOKENS, words: list[str] | None = None
+    reviews: DataFrame, text: str = "summary", max_tokens: int = MAX_TOKENS, words: list[str] | None = None,
+    share: float = SHARE,
 ) -> DataFrame:
     """``(review_id, summary, n_sentences, n_tokens)`` for every review with text.
 
+    A summary holds at most ``max_tokens`` words and ``share`` of the review's.
+
     Sentences are kept in rank order (score descending, then position) while
     the running word count stays within ``max_tokens``; when even the best
     sentence is longer, its first ``max_tokens`` words are kept.
@@ -42,7 +47,9 @@ def summarize_extractive(
     # Content words as rows, so the cleaning runs in generated code.
     word_rows = (
         sents.select("review_id", "sentence_no", F.explode(F.split(F.col("sentence"), r"\s+")).alias("w"))
-        .withColumn("w", F.regexp_replace(F.lower("w"), r"[^\p{L}]", ""))
+        .withColumn("w", F.regexp_replace(F.translate(F.lower("w"), "’", "'"), r"^[^\p{L}]+|[^\p{L}]+$", ""))
+        .filter(~F.col("w").isin(stops))
+        .withColumn("w", F.regexp_replace("w", r"[^\p{L}]", ""))
         .filter((F.col("w") != "") & ~F.col("w").isin(stops))
     )
     freq = word_rows.groupBy("review_id", "w").agg(F.count(F.lit(1)).alias("f"))
@@ -58,8 +65,10 @@ def summarize_extractive(
     ranked = ranked.withColumn("rank", F.row_number().over(w)).withColumn(
         "running", F.sum("n_words").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
+    budget = F.least(F.lit(max_tokens), F.floor(share * F.sum("n_words").over(Window.partitionBy("review_id"))))
+    ranked = ranked.withColumn("budget", budget)
     first_words = F.array_join(F.slice(F.split(F.col("sentence"), r"\s+"), 1, max_tokens), " ")
-    kept = ranked.filter((F.col("running") <= max_tokens) | (F.col("rank") == 1)).select(
+    kept = ranked.filter((F.col("running") <= F.col("budget")) | (F.col("rank") == 1)).select(
         "review_id",
         "sentence_no",
         F.when(F.col("n_words") > max_tokens, first_words).otherwise(F.col("sentence")).alias("sentence"),

@@ -132,9 +132,16 @@ def stop_words(language: str = "english") -> list[str]:
 
 
 def remove_stop_words(tagged: DataFrame, words: list[str] | None = None, column: str = "lemma") -> DataFrame:
-    """Drop rows whose ``column`` is a stop word (case-insensitive); repeats of other words stay."""
-    words = stop_words() if words is None else words
-    return tagged.filter(~F.lower(F.col(column)).isin([w.lower() for w in words]))
+    """Drop rows whose ``column``, or original ``word`` if there is one, is a stop word; repeats of others stay.
+
+    The original word still has its apostrophe: "don't" is on the list, "dont" is not.
+    """
+    words = [w.lower() for w in (stop_words() if words is None else words)]
+    columns = [column, *(c for c in ("word",) if c in tagged.columns)]
+    for name in columns:
+        bare = F.regexp_replace(F.lower(F.translate(name, "’", "'")), r"^[^\p{L}]+|[^\p{L}]+$", "")
+        tagged = tagged.filter(~F.coalesce(bare, F.lit("")).isin(words))
+    return tagged
 
 
 def token_arrays(tagged: DataFrame) -> DataFrame:

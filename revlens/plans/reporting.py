@@ -132,10 +132,10 @@ def review_processed_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_metrics_ignore_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the key-phrase table and write it as the key-phrase table of a new store layer."""
-    t = Tables(spark, folder)
-    store = ReviewStore(spark, new_run_folder(spark, "metrics"))
-    return store.append("review_metrics", reports.merge_metrics_ignore_repeats(t.review_metrics, t.reviews))
+    """Clean the store's key-phrase table and write it in place of the old one."""
+    store = ReviewStore(spark, new_run_folder(spark, "metrics"), base=folder)
+    store.replace("review_metrics", reports.merge_metrics_ignore_repeats(store.review_metrics(), Tables(spark, folder).reviews))
+    return store.review_metrics()
 
 
 def key_phrase_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,29 +49,39 @@ class ReviewStore:
         self.base = base
 
     # -- raw reads ---------------------------------------------------------
-    def _read_optional(self, path: str, name: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.option("recursiveFileLookup", "true").schema(SCHEMAS[name]).parquet(path)
-            df.schema  # resolve now so a missing path fails here
-            return df
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+    def _committed(self, pattern: str) -> list[str]:
+        """Folders matching ``pattern`` whose write finished, that is, that hold Spark's commit marker."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
+
+    def _replacement(self, name: str) -> str | None:
+        """The latest table written in place of ``name``, if any."""
+        return next(reversed(self._committed(f"{self.root}/{name}/table-*")), None)
+
+    def _parts(self, name: str) -> DataFrame | None:
+        """Rows written since the start, or since the table was replaced; None if there is no finished write."""
+        replaced = self._replacement(name)
+        parts = self._committed(f"{replaced or f'{self.root}/{name}'}/part-*") + ([replaced] if replaced else [])
+        if not parts:
+            return None
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*[f"{part}/*.parquet" for part in parts])
 
     def appended(self, name: str) -> DataFrame:
-        """Rows appended to ``name`` under the store root (empty when none)."""
-        df = self._read_optional(f"{self.root}/{name}", name)
-        if df is None:
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        return df
+        """Rows appended to ``name`` under the store root, or since it was replaced (empty when none).
+
+        A write that stopped half-way left no commit marker and is not read, so
+        the run that repeats it adds every row once.
+        """
+        found = self._parts(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]) if found is None else found
 
     def stored(self, name: str) -> DataFrame:
         """Snapshot rows plus appended rows, with stored columns as written."""
         cols = [c for c, _ in COLUMNS[name]]
         types = dict(COLUMNS[name])
         parts = []
-        if self.base is not None:
+        if self.base is not None and self._replacement(name) is None:
             try:
                 snap = self.spark.read.parquet(table_path(self.base, name))
                 present = set(snap.columns)
@@ -86,7 +96,7 @@ class ReviewStore:
             except AnalysisException as err:
                 if "PATH_NOT_FOUND" not in str(err):
                     raise
-        app = self._read_optional(f"{self.root}/{name}", name)
+        app = self._parts(name)
         if app is not None:
             parts.append(app.select(*cols))
         if not parts:
@@ -99,7 +109,7 @@ class ReviewStore:
     # -- tables with derived flags ----------------------------------------
     def products(self) -> DataFrame:
         """Products; ``processed`` is the stored flag or an appended topic attempt."""
-        appended = self._read_optional(f"{self.root}/attempts", "attempts")
+        appended = self._parts("attempts")
         if appended is None:
             return self.stored("products").withColumn("processed", F.coalesce(F.col("processed"), F.lit(False)))
         attempted = appended.select("product_id").distinct().withColumn("_attempted", F.lit(True))
@@ -118,7 +128,7 @@ class ReviewStore:
 
     def reviews(self) -> DataFrame:
         """Reviews; ``processed`` is the stored flag or appended key phrases."""
-        appended = self._read_optional(f"{self.root}/review_metrics", "review_metrics")
+        appended = self._parts("review_metrics")
         if appended is None:
             return self.stored("reviews").withColumn("processed", F.coalesce(F.col("processed"), F.lit(False)))
         done = (
@@ -164,7 +174,18 @@ class ReviewStore:
         Each append is a part folder of its own; the written rows are returned
         as a DataFrame over that folder.
         """
-        path = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
+        return self._write(name, df, f"{self._replacement(name) or f'{self.root}/{name}'}/part-{uuid.uuid4().hex}")
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` in place of a store table, snapshot rows included.
+
+        Readers see the old table until the write is committed. ``df`` may read
+        the table that it replaces, whose files stay where they are.
+        """
+        number = len(self._committed(f"{self.root}/{name}/table-*"))
+        return self._write(name, df, f"{self.root}/{name}/table-{number:08d}-{uuid.uuid4().hex}")
+
+    def _write(self, name: str, df: DataFrame, path: str) -> DataFrame:
         df.select(*[F.col(c).cast(t).alias(c) for c, t in COLUMNS[name]]).write.parquet(path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 

@@ -19,9 +19,14 @@ from revlens.streaming.ingest_stream import exact_glob
 
 
 def read_review_stream(spark, path: str) -> DataFrame:
-    """Stored reviews as a stream from a Parquet folder (or a single file)."""
-    src = path if not path.rstrip("/").endswith(".parquet") else exact_glob(path)
-    return spark.readStream.schema(SCHEMAS["reviews"]).parquet(src)
+    """Stored reviews as a stream from a snapshot file, or from the folder that a store appends reviews to.
+
+    Every append of a store is a folder of its own, so folders are searched.
+    """
+    reader = spark.readStream.schema(SCHEMAS["reviews"])
+    if path.rstrip("/").endswith(".parquet"):
+        return reader.parquet(exact_glob(path))
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 class KeyPhraseStream:

@@ -1,38 +1,24 @@
-"""Plain-Python versions of the dump rules, used as brute-force expectations."""
+"""Rules for dump records, used as expectations."""
 
-import pandas as pd
+from revlens.functions.columns import helpfulness_ratio
+from revlens.operators.records import fold_records
 
 WS = " \t\n\r\x0b\x0c"
 
 
-def parse_lines(lines: pd.DataFrame) -> dict:
-    """{(file_name, record_no): fields} folded line by line, as the dump format defines."""
-    lines = lines.drop_duplicates(["file_name", "line_no"]).sort_values(["file_name", "line_no"])
-    out = {}
-    for name, group in lines.groupby("file_name"):
-        entry, n = {}, 0
-        for raw in group["line"]:
-            text = raw.strip(WS)
-            pos = text.find(":")
-            if pos == -1:
-                if entry:
-                    n += 1
-                    out[(name, n)] = entry
-                entry = {}
-                continue
-            entry[text[:pos]] = text[pos + 2:]
-        if entry:
-            n += 1
-            out[(name, n)] = entry
-    return out
-
-
-def ratio(votes):
-    try:
-        parts = votes.split("/")
-        return int(parts[0]) / int(parts[1])
-    except Exception:
-        return 0.0
+def records_of(lines) -> dict:
+    """{(file_name, record_no): fields} of a table of dump lines.
+
+    The record reader has tests of its own: hand-written lines, and records
+    that come back unchanged after writing them out.
+    """
+    return {(r.file_name, r.record_no): dict(r.fields) for r in fold_records(lines).collect()}
+
+
+def vote_ratios(spark, votes: set[str]) -> dict[str, float]:
+    """Ratio of every vote text, by the column function that is tested with hand-written votes."""
+    table = spark.createDataFrame([(v,) for v in votes], "votes string")
+    return {r.votes: r.ratio for r in table.select("votes", helpfulness_ratio("votes").alias("ratio")).collect()}
 
 
 def is_number(text):

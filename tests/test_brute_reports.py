@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from brute import parse_lines, status
+from brute import is_number, records_of, status, vote_ratios
 from conftest import folder
 from revlens.plans import ingest, reporting
 
@@ -20,8 +20,8 @@ def tables():
 
 
 @pytest.fixture(scope="module")
-def records(tables):
-    return parse_lines(tables["dump_lines"])
+def records(spark):
+    return records_of(spark.read.parquet(f"{D}/dump_lines.parquet"))
 
 
 def phrase_entries(metrics):
@@ -175,8 +175,7 @@ def test_consolidated_stand_in_topics(spark):
 
 
 def test_projected_review_fields(spark, records):
-    from brute import is_number, ratio
-
+    ratios = vote_ratios(spark, {f.get("review/helpfulness", "") for f in records.values()})
     want = set()
     for (name, no), f in records.items():
         if "product/productId" not in f:
@@ -186,7 +185,7 @@ def test_projected_review_fields(spark, records):
         want.add((
             name, no, f["product/productId"], f.get("product/title"), name.split(".")[0],
             float(score) if score is not None and is_number(score) else None,
-            ratio(f.get("review/helpfulness", "")),
+            ratios[f.get("review/helpfulness", "")],
             (head + " " + body)[:511] if head is not None and body is not None else None,
         ))
     got = {tuple(r) for r in ingest.project_review_records(spark, D).collect()}

@@ -4,7 +4,6 @@ import tempfile
 
 import pandas as pd
 
-from brute import parse_lines
 from revlens.operators.records import fold_records
 from revlens.sources.dumps import read_dump_lines, read_manifest
 
@@ -39,7 +38,7 @@ def test_gzip_and_plain_dumps_read_in_order(spark):
     for name, group in pdf.groupby("file_name"):
         assert sorted(group["line_no"]) == list(range(1, len(group) + 1))
     records = {(r.file_name, r.record_no): dict(r.fields) for r in fold_records(lines).collect()}
-    assert records == parse_lines(pd.DataFrame(pdf))
+    assert [records[k] for k in sorted(records)] == RECORDS + RECORDS * 3 + RECORDS * 2
     assert records[("Books.txt.gz", 2)] == RECORDS[1]
     assert len([k for k in records if k[0] == "Home_&_Kitchen.txt.gz"]) == 6
 

@@ -3,28 +3,29 @@ import tempfile
 import pandas as pd
 import pytest
 
-from brute import file_of, parse_lines, ratio, status
+from brute import file_of, records_of, status, vote_ratios
 from conftest import folder
 from revlens.plans import ingest as I
 from revlens.plans.store import ReviewStore
 from revlens.sources.tables import Tables
 
 
-def expected_load(scale):
+def expected_load(spark, scale):
     d = folder(scale)
     manifest = pd.read_parquet(f"{d}/dump_manifest.parquet")
     reviews = pd.read_parquet(f"{d}/reviews.parquet")
     products = pd.read_parquet(f"{d}/products.parquet")
     names = {file_of(u) for u in manifest["url"]} - {""}
     pending = names - set(reviews["file_name"].dropna())
-    lines = pd.read_parquet(f"{d}/dump_lines.parquet")
-    records = parse_lines(lines[lines["file_name"].isin(pending)])
+    lines = spark.read.parquet(f"{d}/dump_lines.parquet")
+    records = records_of(lines.where(lines["file_name"].isin(list(pending))))
+    ratios = vote_ratios(spark, {f.get("review/helpfulness", "") for f in records.values()})
     valid = sorted((k, f) for k, f in records.items() if status(f) == "valid")
     start = int(reviews["review_id"].max())
     rows = []
     for i, ((name, no), f) in enumerate(valid):
         summary = (f["review/summary"] + " " + f["review/text"])[:511]
-        rows.append((start + i + 1, f["product/productId"], ratio(f["review/helpfulness"]),
+        rows.append((start + i + 1, f["product/productId"], ratios[f["review/helpfulness"]],
                      float(f["review/score"]), summary, name, no))
     first = {}
     for (name, no), f in valid:
@@ -36,7 +37,7 @@ def expected_load(scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_matches_brute_force_and_reruns_add_nothing(spark, scale):
-    rows, new_products, rejected = expected_load(scale)
+    rows, new_products, rejected = expected_load(spark, scale)
     t = Tables(spark, folder(scale))
     store = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=folder(scale))
     result = I.ingest(store, t.dump_manifest, t.dump_lines)
@@ -84,4 +85,4 @@ def test_rerun_after_a_stop_between_appends(spark):
     assert products.count() == products.select("product_id").distinct().count()
     rej = store.rejects()
     assert rej.count() == rej.select("file_name", "record_no").distinct().count()
-    assert store.stored("reviews").count() == t.reviews.count() + len(expected_load("sf0.01")[0])
+    assert store.stored("reviews").count() == t.reviews.count() + len(expected_load(spark, "sf0.01")[0])

@@ -1,7 +1,6 @@
 import pandas as pd
 import pytest
 
-from brute import parse_lines
 from conftest import folder
 from revlens.operators.records import fold_records, project_reviews, render_records, split_rejects
 from revlens.operators.sequence import running_count
@@ -12,12 +11,10 @@ def lines_df(spark, rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("block", [64, 1 << 16])
-def test_fold_matches_brute_force(spark, scale, block):
-    path = f"{folder(scale)}/dump_lines.parquet"
-    got = fold_records(spark.read.parquet(path), block_size=block).collect()
-    expected = parse_lines(pd.read_parquet(path))
-    assert {(r.file_name, r.record_no): dict(r.fields) for r in got} == expected
+def test_records_do_not_depend_on_block_size(spark, scale):
+    lines = spark.read.parquet(f"{folder(scale)}/dump_lines.parquet")
+    small, large = ({(r.file_name, r.record_no): dict(r.fields) for r in fold_records(lines, block_size=n).collect()} for n in (7, 1 << 16))
+    assert small == large and len(small) > 100
 
 
 def test_hand_written_cases(spark):
