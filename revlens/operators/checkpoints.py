@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,11 +31,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it as Parquet to the shared folder and read it back.
 
-    Used where an expensive intermediate (such as a table of text chunks)
-    feeds several branches of a plan. The checkpoint lives in the shared
-    checkpoint folder, so it survives the loss of an executor.
+    Used where an expensive intermediate (such as a table of text chunks) feeds
+    several branches of a plan. The files survive the loss of an executor, and
+    each branch reads only the columns it needs.
     """
-    scratch_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{scratch_folder(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

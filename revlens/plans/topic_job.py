@@ -40,24 +40,18 @@ def group_topics(
     k: int = topics.K_TOPICS,
     max_iter: int = topics.MAX_ITER,
     top_n: int = topics.TOP_TERMS,
-    max_group_docs: int = topics.MAX_GROUP_DOCS,
 ) -> DataFrame:
     """``(by, topic, rank, term_index, term, weight)``: fitted topics of every group."""
     weights = materialize(chunk_weights(reviews, lemmas, lexicon, by).withColumnRenamed(by, "group"))
-    fitted = topics.fit_topics(weights, k, max_iter, top_n, max_group_docs)
+    fitted = topics.fit_topics(weights, k, max_iter, top_n)
     return fitted.withColumnRenamed("group", by)
 
 
-def extract_topics_job(
-    store: ReviewStore,
-    lemmas: DataFrame,
-    lexicon: DataFrame,
-    max_group_docs: int = topics.MAX_GROUP_DOCS,
-) -> tuple[DataFrame, DataFrame]:
+def extract_topics_job(store: ReviewStore, lemmas: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit, store and flag every pending product; returns (appended topic rows, appended attempts)."""
     pending = store.products().filter(~F.col("processed")).select("product_id")
     reviews = store.reviews().join(pending, "product_id", "left_semi").select("review_id", "product_id", "summary")
-    fitted = store.stage(group_topics(reviews, lemmas, lexicon, max_group_docs=max_group_docs), "topics")
+    fitted = store.stage(group_topics(reviews, lemmas, lexicon), "topics")
     merged = terms.consolidate(fitted)
     rows = merged.select("product_id", F.lit(TOPIC_ANALYSIS).alias("metric_type"), topics_json("phrases").alias("metric"))
     have = store.product_metrics().filter(F.col("metric_type") == TOPIC_ANALYSIS).select("product_id")
