@@ -16,9 +16,8 @@ from revlens.streaming.key_phrase_stream import stream_key_phrases as run_key_ph
 
 def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """The dump load run as a stream over the folder's dump lines; the reviews it appended."""
-    t = Tables(spark, folder)
     store = ReviewStore(spark, new_run_folder(spark, "stream-ingest"), base=folder)
-    return stream_ingest(store, t.dump_manifest, table_path(folder, "dump_lines"))
+    return stream_ingest(store, lambda: Tables(spark, folder).dump_manifest, table_path(folder, "dump_lines"))
 
 
 def stream_key_phrases(spark: SparkSession, folder: str) -> DataFrame:

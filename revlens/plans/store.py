@@ -49,7 +49,7 @@ class ReviewStore:
         self.base = base
 
     # -- raw reads ---------------------------------------------------------
-    def _committed(self, pattern: str) -> list[str]:
+    def committed(self, pattern: str) -> list[str]:
         """Folders matching ``pattern`` whose write finished, that is, that hold Spark's commit marker."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
         found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
@@ -57,12 +57,12 @@ class ReviewStore:
 
     def _replacement(self, name: str) -> str | None:
         """The latest table written in place of ``name``, if any."""
-        return next(reversed(self._committed(f"{self.root}/{name}/table-*")), None)
+        return next(reversed(self.committed(f"{self.root}/{name}/table-*")), None)
 
     def _parts(self, name: str) -> DataFrame | None:
         """Rows written since the start, or since the table was replaced; None if there is no finished write."""
         replaced = self._replacement(name)
-        parts = self._committed(f"{replaced or f'{self.root}/{name}'}/part-*") + ([replaced] if replaced else [])
+        parts = self.committed(f"{replaced or f'{self.root}/{name}'}/part-*") + ([replaced] if replaced else [])
         if not parts:
             return None
         return self.spark.read.schema(SCHEMAS[name]).parquet(*[f"{part}/*.parquet" for part in parts])
@@ -182,7 +182,7 @@ class ReviewStore:
         Readers see the old table until the write is committed. ``df`` may read
         the table that it replaces, whose files stay where they are.
         """
-        number = len(self._committed(f"{self.root}/{name}/table-*"))
+        number = len(self.committed(f"{self.root}/{name}/table-*"))
         return self._write(name, df, f"{self.root}/{name}/table-{number:08d}-{uuid.uuid4().hex}")
 
     def _write(self, name: str, df: DataFrame, path: str) -> DataFrame:

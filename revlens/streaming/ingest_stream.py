@@ -1,28 +1,36 @@
 """The dump load as a Structured Streaming job.
 
-Dump lines arrive as Parquet files in a folder, each holding whole dump
-files (a dump file is the unit of delivery). Every micro-batch stages its
-lines, re-folds the files it touched from all their staged lines, and loads
-the records not loaded yet, numbering new reviews in (file_name, record_no)
-order within the micro-batch. A single micro-batch therefore loads exactly
-what the batch load would. Spark's checkpoint tracks which micro-batches are
-done; staging by batch id and anti-joins on (file_name, record_no) make a
-replayed batch add nothing, so a restart neither loses nor repeats rows.
+Dump lines arrive in pieces that may end anywhere, also within a record, and
+pieces of one file may arrive out of order. Every micro-batch loads the records
+that are complete: those before a file's last separator line, as far as its lines
+have arrived without a gap. The other lines wait, together with how far each file
+is loaded, in a state table written once per micro-batch. Lines of files that the
+manifest does not list yet wait too.
+
+Spark's checkpoint tracks which micro-batches are done. A repeated one starts from
+the state before it and appends only records that are not stored, so a restart
+neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.operators import loading
 from revlens.operators.joins import broadcast_if_small
 from revlens.operators.records import fold_records
 from revlens.operators.sequence import DEFAULT_BLOCK
-from revlens.plans.ingest import IngestResult, load_records
+from revlens.plans.ingest import load_records
 from revlens.plans.store import ReviewStore
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+# Waiting lines, and one row without a line for each file begun: lines and records loaded so far.
+STATE_SCHEMA = f"{LINE_SCHEMA}, done_lines bigint, done_records bigint"
 
 
 def exact_glob(path: str) -> str:
@@ -31,51 +39,87 @@ def exact_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def complete_until(lines: DataFrame, done: DataFrame) -> DataFrame:
+    """``file_name, until``: the last separator line of each file before its first missing line.
+
+    ``done`` has the number of ``done_lines`` of each file begun; ``lines`` are those after them.
+    """
+    present = lines.select("file_name", "line_no")
+    begun = present.select("file_name").distinct().join(done, "file_name", "left")
+    expected = begun.select("file_name", (F.coalesce("done_lines", F.lit(0)) + 1).alias("line_no"))
+    expected = expected.unionByName(present.withColumn("line_no", F.col("line_no") + 1))
+    missing = expected.join(present, ["file_name", "line_no"], "left_anti").groupBy("file_name").agg(F.min("line_no").alias("missing"))
+    separators = lines.where(~F.contains("line", F.lit(":"))).select("file_name", "line_no")
+    reached = separators.join(broadcast_if_small(missing), "file_name").where("line_no < missing")
+    return reached.groupBy("file_name").agg(F.max("line_no").alias("until"))
+
+
 class IngestStream:
-    """Streaming dump load into ``store`` for the files of ``manifest``.
+    """Streaming dump load into ``store`` for the files that ``manifest()`` lists.
 
-    Files the store had already loaded when the stream first started are
-    skipped; that list is written once to the store, so restarts keep it.
+    The manifest is read again for every micro-batch. Files the store had loaded
+    before the stream first started are skipped; their list is written once.
     """
 
-    def __init__(self, store: ReviewStore, manifest: DataFrame, block_size: int = DEFAULT_BLOCK):
+    def __init__(self, store: ReviewStore, manifest: Callable[[], DataFrame], block_size: int = DEFAULT_BLOCK):
         self.store = store
         self.spark = store.spark
         self.block_size = block_size
         self.base = f"{store.root}/_stream"
         self.manifest = manifest
 
-    def _pending_files(self) -> DataFrame:
-        path = f"{self.base}/pending_files"
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
-            pending = loading.pending_files(self.manifest, self.store.stored("reviews")).select("file_name")
-            pending.write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
-
-    def _staged_lines(self) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", "true").schema(LINE_SCHEMA).parquet(f"{self.base}/lines")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pending = broadcast_if_small(self._pending_files())
-        lines = batch.select("file_name", "line_no", "line").join(pending, "file_name", "left_semi")
-        lines.write.mode("overwrite").parquet(f"{self.base}/lines/batch-{batch_id}")
-        touched = broadcast_if_small(
-            self.spark.read.parquet(f"{self.base}/lines/batch-{batch_id}").select("file_name").distinct()
-        )
-        staged = self._staged_lines().join(touched, "file_name", "left_semi")
-        records = self.store.stage(fold_records(staged, self.block_size), f"stream-{batch_id}")
+    def _loaded_before(self) -> DataFrame:
+        path = f"{self.base}/loaded_before"
+        if not self.store.committed(path):
+            loading.loaded_files(self.store.stored("reviews")).write.mode("append").parquet(path)
+        return self.spark.read.schema("file_name string").parquet(path)
+
+    def _state(self, before: str) -> DataFrame:
+        """The state after the last micro-batch whose folder sorts before the name ``before``."""
+        found = [path for path in self.store.committed(f"{self.base}/state/batch-*") if path.rsplit("/", 1)[1] < before]
+        if not found:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(found[-1])
+
+    def _load(self, lines: DataFrame, done: DataFrame, until: DataFrame) -> DataFrame:
+        """Load the records up to line ``until`` of each file; returns ``file_name, done_lines, done_records``."""
+        until = broadcast_if_small(until)
+        ready = lines.join(until, "file_name").where("line_no <= until").select("file_name", "line_no", "line")
+        folded = fold_records(ready, self.block_size).join(broadcast_if_small(done), "file_name", "left")
+        number = F.col("record_no") + F.coalesce("done_records", F.lit(0))
+        records = self.store.stage(folded.select("file_name", number.alias("record_no"), "fields"), "stream-records")
         load_records(self.store, records, self.block_size)
+        counts = records.groupBy("file_name").agg(F.max("record_no").alias("done_records"))
+        now = until.withColumnRenamed("until", "done_lines").join(counts, "file_name", "left")
+        return done.unionByName(now).groupBy("file_name").agg(F.max("done_lines").alias("done_lines"), F.max("done_records").alias("done_records"))
 
-    def flush(self) -> IngestResult:
-        """Load any staged record not loaded yet (a no-op after clean micro-batches)."""
-        records = fold_records(self._staged_lines(), self.block_size)
-        return load_records(self.store, self.store.stage(records, "stream-flush"), self.block_size)
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Load what the arrived lines complete and write down what waits."""
+        name = f"batch-{batch_id:012d}"
+        state = self._state(name)
+        done = state.where("line_no IS NULL").select("file_name", "done_lines", "done_records")
+        waiting = state.where("line_no IS NOT NULL").select("file_name", "line_no", "line")
+        arrived = batch.select("file_name", "line_no", "line").join(broadcast_if_small(self._loaded_before()), "file_name", "left_anti")
+        lines = self.store.stage(waiting.unionByName(arrived), "stream-lines")
+        listed = broadcast_if_small(loading.manifest_files(self.manifest()))
+        until = self.store.stage(complete_until(lines.join(listed, "file_name", "left_semi"), done), "stream-until")
+        done = self.store.stage(self._load(lines, done, until), "stream-done")
+        waits = lines.join(broadcast_if_small(done), "file_name", "left").where("done_lines IS NULL OR line_no > done_lines")
+        rows = waits.select("file_name", "line_no", "line", F.lit(None).cast("bigint").alias("done_lines"), F.lit(None).cast("bigint").alias("done_records"))
+        begun = done.select("file_name", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line"), "done_lines", "done_records")
+        rows.unionByName(begun).write.parquet(f"{self.base}/state/{name}-{uuid4().hex}")
+
+    def finish(self) -> None:
+        """Load the waiting last records of all listed files, once no more lines are to come."""
+        state = self._state("batch-~")
+        done = state.where("line_no IS NULL").select("file_name", "done_lines", "done_records")
+        listed = broadcast_if_small(loading.manifest_files(self.manifest()))
+        lines = state.where("line_no IS NOT NULL").select("file_name", "line_no", "line").join(listed, "file_name", "left_semi")
+        self._load(lines, done, lines.groupBy("file_name").agg(F.max("line_no").alias("until")))
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
         """Start the stream over a streaming DataFrame of dump lines."""
-        self._pending_files()
+        self._loaded_before()
         writer = lines.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
@@ -90,12 +134,18 @@ def read_line_stream(spark, path: str, max_files_per_trigger: int | None = None)
     return reader.parquet(src)
 
 
-def stream_ingest(store: ReviewStore, manifest: DataFrame, lines_path: str) -> DataFrame:
-    """Run the streaming load until the available lines are consumed; returns the reviews it appended."""
+def stream_ingest(
+    store: ReviewStore, manifest: Callable[[], DataFrame], lines_path: str, last: bool = True, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the streaming load until the available lines are consumed; returns the reviews it appended.
+
+    Unless these are the ``last`` lines, each file's last record waits for the next run.
+    """
     job = IngestStream(store, manifest)
-    query = job.start(read_line_stream(store.spark, lines_path), f"{store.root}/_checkpoints/ingest")
+    query = job.start(read_line_stream(store.spark, lines_path, max_files_per_trigger), f"{store.root}/_checkpoints/ingest")
     query.awaitTermination()
-    job.flush()
+    if last:
+        job.finish()
     return store.appended("reviews").select(
         "review_id", "product_id", "helpfulness", "rating", "summary", "file_name", "record_no"
     )

@@ -4,7 +4,7 @@ from conftest import folder
 from revlens.plans.ingest import REVIEW_COLUMNS, ingest
 from revlens.plans.store import ReviewStore
 from revlens.sources.tables import Tables, table_path
-from revlens.streaming.ingest_stream import IngestStream, read_line_stream, stream_ingest
+from revlens.streaming.ingest_stream import LINE_SCHEMA, IngestStream, read_line_stream, stream_ingest
 from revlens.streaming.key_phrase_stream import stream_key_phrases
 
 
@@ -14,22 +14,65 @@ def test_stream_load_equals_batch_load(spark):
     batch = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=d)
     expected = sorted(tuple(r) for r in ingest(batch, t.dump_manifest, t.dump_lines).reviews.select(*REVIEW_COLUMNS).collect())
     streamed = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=d)
-    got = sorted(tuple(r) for r in stream_ingest(streamed, t.dump_manifest, table_path(d, "dump_lines")).collect())
-    assert got == expected
+    got = sorted(tuple(r) for r in stream_ingest(streamed, lambda: t.dump_manifest, table_path(d, "dump_lines")).collect())
+    # Ids follow arrival: the same numbers, rising within each file, but a file's last record comes last.
+    assert sorted(r[1:] for r in got) == sorted(r[1:] for r in expected)
+    assert [r[0] for r in got] == [r[0] for r in expected]
+    in_file = sorted((r[5], r[6], r[0]) for r in got)
+    assert all(a[2] < b[2] for a, b in zip(in_file, in_file[1:]) if a[0] == b[0])
 
 
 def test_restart_adds_nothing(spark):
     d = folder("sf0.001")
     t = Tables(spark, d)
     store = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=d)
-    first = stream_ingest(store, t.dump_manifest, table_path(d, "dump_lines")).count()
-    job = IngestStream(store, t.dump_manifest)
+    first = stream_ingest(store, lambda: t.dump_manifest, table_path(d, "dump_lines")).count()
+    job = IngestStream(store, lambda: t.dump_manifest)
     query = job.start(read_line_stream(spark, table_path(d, "dump_lines")), f"{store.root}/_checkpoints/ingest")
     query.awaitTermination()
-    job.flush()
+    job.finish()
     assert store.appended("reviews").count() == first
 
 
+# Made-up dump lines: three records, one of them with a repeated key.
+DUMP = [
+    "product/productId: B00AAAAAAA", "product/title: Mug", "review/helpfulness: 1/2", "review/score: 4.0", "review/summary: Old", "review/summary: Good",
+    "review/text: Holds tea.", "", "product/productId: B00BBBBBBB", "product/title: Pan", "review/helpfulness: 0/0", "review/score: 2.0",
+    "review/summary: Bad", "review/text: Sticks.", "", "", "product/productId: B00AAAAAAA", "product/title: Mug", "review/helpfulness: 2/2",
+    "review/score: 5.0", "review/summary: Fine", "review/text: Still whole.",
+]
+
+
+def arrive(spark, folder, rows):
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_records_cut_between_arrivals_and_files_listed_late(spark):
+    # Each file is cut at another line; its second piece comes first for every fifth file.
+    numbered = list(enumerate(DUMP, 1))
+    names = [f"Kitchen.c{cut:02d}.txt.gz" for cut in range(len(DUMP) + 1)]
+    first, second = [], []
+    for cut, name in enumerate(names):
+        pieces = [(name, n, line) for n, line in numbered[:cut]], [(name, n, line) for n, line in numbered[cut:]]
+        early, late = pieces[::-1] if cut % 5 == 4 else pieces
+        first += early
+        second += late
+    store = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"))
+    lines = tempfile.mkdtemp(prefix="run-")
+
+    def manifest(listed):
+        return lambda: spark.createDataFrame([(f"host/dir/{name}",) for name in listed], "url string")
+
+    arrive(spark, lines, first)
+    stream_ingest(store, manifest(names[:-3]), lines, last=False)
+    arrive(spark, lines, second)
+    got = stream_ingest(store, manifest(names), lines).collect()
+    want = {(name, n, text) for name in names for n, text in ((1, "Good Holds tea."), (2, "Bad Sticks."), (3, "Fine Still whole."))}
+    assert {(r.file_name, r.record_no, r.summary) for r in got} == want and len(got) == len(want)
+    assert sorted(r.review_id for r in got) == list(range(min(r.review_id for r in got), min(r.review_id for r in got) + len(got)))
+    assert store.rejects().count() == 0
+
+
 def test_key_phrase_stream(spark):
     d = folder("sf0.001")
     store = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=d)
