@@ -3,12 +3,10 @@
 import os
 import tempfile
 
-import pandas as pd
-
 from revlens.functions.columns import parse_topics
 from revlens.operators.summaries import summarize_extractive
 from revlens.operators.text import remove_stop_words
-from revlens.operators.topics import fit_packed_frame
+from revlens.operators.topics import fit_topics
 from revlens.plans.store import ReviewStore
 from revlens.streaming.key_phrase_stream import read_review_stream
 
@@ -73,8 +71,9 @@ def test_summaries_are_shorter_than_their_text(spark):
     assert len(row.summary) < len(text)
 
 
-def test_terms_of_every_review_keep_their_names():
+def test_terms_of_every_review_keep_their_names(spark):
     # "knife" is in both reviews, so its weight is 0; it still belongs to the small vocabulary.
     rows = [("p", 1, "knife", 0, 1, 0.0), ("p", 1, "sharp", 1, 1, 0.4), ("p", 2, "knife", 0, 2, 0.0), ("p", 2, "blunt", 2, 1, 0.4)]
-    found = fit_packed_frame(pd.DataFrame(rows, columns=["group", "review_id", "term", "term_index", "tf", "weight"]))
-    assert set(found.term) == {"knife", "sharp", "blunt"}
+    names = "group string, review_id long, term string, term_index int, tf long, weight double"
+    found = fit_topics(spark.createDataFrame(rows, names)).collect()
+    assert {r.term for r in found} == {"knife", "sharp", "blunt"}
