@@ -152,25 +152,36 @@ def align(one: dict, other: dict) -> dict:
     }
 
 
+def article_path(expression: dict) -> list[str]:
+    """The way to the host's largest ``article`` or ``main`` element.
+
+    It is empty, for the whole page, if less than half of the text is in there:
+    then such elements hold teasers and the article stands beside them.
+    """
+    total, sizes = 0, {(): 0}
+    waiting = [(expression, (), ())]
+    while waiting:
+        item, path, article = waiting.pop()
+        if item["name"] == "#text":
+            total += item["size"]
+            if article:
+                sizes[article] = sizes.get(article, 0) + item["size"]
+        elif not article and item["name"].split(" ")[0] in ("article", "main"):
+            article = path
+        waiting += [(x, (*path, x["name"]), article) for x in item["items"] if not is_aside(x["name"])]
+    largest = max(sizes, key=lambda path: (sizes[path], path))
+    return list(largest) if 2 * sizes[largest] >= total else []
+
+
 def wrapper_of(expression: dict) -> dict:
     """What extraction needs of a host's expression: the ``path`` to the article and the ``template`` texts in it."""
-    path, item = [], expression
-    while True:
-        inner = [x for x in item["items"] if x["name"] != "#text" and not is_aside(x["name"])]
-        named = [x for x in inner if x["name"].split(" ")[0] in ("article", "main")]
-        largest = max(named or inner, key=lambda x: x["size"], default=None)
-        if largest is None or not named and largest["size"] < 0.6 * sum(x["size"] for x in item["items"] if not is_aside(x["name"])):
-            break
-        if largest["name"].split(" ")[0] in ENDED_BY or largest["name"][:1] == "h" and largest["name"][1:2].isdigit():
-            break
-        path.append(largest["name"])
-        item = largest
+    path = article_path(expression)
     fixed, slots = [], 0
-    waiting = [item]
+    waiting = [(expression, ())]
     while waiting:
-        at = waiting.pop()
-        waiting += at["items"]
-        if at["name"] == "#text":
+        at, where = waiting.pop()
+        waiting += [(x, (*where, x["name"])) for x in at["items"] if not is_aside(x["name"])]
+        if at["name"] == "#text" and list(where[: len(path)]) == path:
             is_fixed = at["text"] is not None and not at["many"] and at["pages"] >= TEMPLATE_PAGES
             fixed += [at["text"]] if is_fixed else []
             slots += not is_fixed

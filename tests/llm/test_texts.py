@@ -84,3 +84,16 @@ def test_articles_of_hosts_with_and_without_article_elements(spark):
     found = {r.page_id: r.text for r in wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Title 3 & more\nText 3 goes on\nand ends."
     assert (found[20], found[21], found[22]) == ("A\nb c", "", "just text")
+
+
+def test_articles_keep_what_stands_beside_their_largest_part(spark):
+    def inner(n):
+        return f"<h1>Title {n}</h1><p>Lead {n}</p><div class='content'><p>{f'Long text {n}. ' * 40}</p></div>"
+
+    def whole(n):
+        return f"Title {n}\nLead {n}\n{f'Long text {n}. ' * 40}".strip()
+
+    rows = [(n, f"http://a.example/{n}", f"<body><div><p>Other {n}</p><article>{inner(n)}</article></div>") for n in range(6)]
+    rows += [(n, f"http://b.example/{n}", f"<body><p>Our site</p><div>{inner(n)}</div><article>Teaser {n}</article>") for n in range(10, 16)]
+    found = {r.page_id: r.text for r in wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: whole(n) for n in range(6)} | {n: f"{whole(n)}\nTeaser {n}" for n in range(10, 16)}
