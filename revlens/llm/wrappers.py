@@ -49,6 +49,8 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_\s])", re.I
 )
+# Elements that introduce the text after them.
+LEADS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "td", "caption", "legend", "summary"))
 # Pages that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
 # Partial expressions of a host are first merged in so many groups.
@@ -113,19 +115,23 @@ def page_expression(blocks: list[tuple[tuple[str, ...], str]]) -> dict:
 
     An item has a ``name``, the ``pages`` that have it, whether it is repeated
     (``many``), the characters in it (``size``), a digest of its ``text`` if that
-    is the same on all pages, and its ``items``.
+    is the same on all pages, whether that text introduces others (``leads``), and
+    its ``items``.
     """
-    root = {"name": "", "pages": 1, "many": False, "size": 0, "text": None, "items": []}
+    root = {"name": "", "pages": 1, "many": False, "size": 0, "text": None, "leads": False, "items": []}
     for path, text in blocks:
         item = root
         item["size"] += len(text)
         mark = xxh64_hexdigest(text)
+        leads = text.endswith(":") or any(label.split(" ")[0] in LEADS for label in path)
         for label in (*path, "#text"):
             if item["items"] and item["items"][-1]["name"] == label:
                 child = item["items"][-1]
                 child["many"] = child["many"] or label == "#text" or label == path[-1]
             else:
-                child = {"name": label, "pages": 1, "many": False, "size": 0, "text": mark if label == "#text" else None, "items": []}
+                child = {"name": label, "pages": 1, "many": False, "size": 0, "text": None, "leads": False, "items": []}
+                if label == "#text":
+                    child |= {"text": mark, "leads": leads}
                 item["items"].append(child)
             child["size"] += len(text)
             if child["text"] != mark:
@@ -148,6 +154,7 @@ def align(one: dict, other: dict) -> dict:
         "many": one["many"] or other["many"],
         "size": one["size"] + other["size"],
         "text": one["text"] if one["text"] == other["text"] else None,
+        "leads": one["leads"],
         "items": items,
     }
 
@@ -173,20 +180,38 @@ def article_path(expression: dict) -> list[str]:
     return list(largest) if 2 * sizes[largest] >= total else []
 
 
+def place_mark(path: tuple[str, ...], mark: str) -> str:
+    """Digest of a text, given by its own digest, at its place in the page."""
+    return xxh64_hexdigest("\n".join((*path, mark)))
+
+
 def wrapper_of(expression: dict) -> dict:
-    """What extraction needs of a host's expression: the ``path`` to the article and the ``template`` texts in it."""
+    """What extraction needs of a host's expression: the ``path`` to the article and the ``template`` texts in it.
+
+    A heading or label that all pages share belongs to the article if text that
+    differs between pages follows before the next heading.
+    """
     path = article_path(expression)
-    fixed, slots = [], 0
+    fixed, kept, slots = set(), set(), 0
+    # From the last text to the first.
+    introduces = past_lead = False
     waiting = [(expression, ())]
     while waiting:
         at, where = waiting.pop()
         waiting += [(x, (*where, x["name"])) for x in at["items"] if not is_aside(x["name"])]
-        if at["name"] == "#text" and list(where[: len(path)]) == path:
-            is_fixed = at["text"] is not None and not at["many"] and at["pages"] >= TEMPLATE_PAGES
-            fixed += [at["text"]] if is_fixed else []
-            slots += not is_fixed
+        if at["name"] != "#text" or list(where[: len(path)]) != path:
+            continue
+        if at["text"] is None or at["many"] or at["pages"] < TEMPLATE_PAGES:
+            slots += 1
+            introduces, past_lead = True, False
+        elif at["leads"]:
+            (kept if introduces else fixed).add(place_mark(where[:-1], at["text"]))
+            past_lead = True
+        else:
+            fixed.add(place_mark(where[:-1], at["text"]))
+            introduces = introduces and not past_lead
     # Where nothing differs, the pages are copies of one page and not a template.
-    return {"path": path, "template": fixed if slots else []}
+    return {"path": path, "template": sorted(fixed - kept) if slots else []}
 
 
 def main_text(html: str, wrapper: dict | None) -> str:
@@ -199,7 +224,7 @@ def main_text(html: str, wrapper: dict | None) -> str:
     inside = [(path, text) for path, text in blocks if path[: len(where)] == where]
     if not inside:
         inside = [(p, t) for p, t in blocks if any(x.split(" ")[0] in ("article", "main") for x in p)] or blocks
-    return "\n".join(text for _, text in inside if not template or xxh64_hexdigest(text) not in template)
+    return "\n".join(text for path, text in inside if not template or place_mark(path, xxh64_hexdigest(text)) not in template)
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:

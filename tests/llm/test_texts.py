@@ -97,3 +97,15 @@ def test_articles_keep_what_stands_beside_their_largest_part(spark):
     rows += [(n, f"http://b.example/{n}", f"<body><p>Our site</p><div>{inner(n)}</div><article>Teaser {n}</article>") for n in range(10, 16)]
     found = {r.page_id: r.text for r in wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {n: whole(n) for n in range(6)} | {n: f"{whole(n)}\nTeaser {n}" for n in range(10, 16)}
+
+
+def test_headings_that_all_pages_share_stay_with_their_text(spark):
+    def page(n):
+        return (
+            f"<article><h1>Dish {n}</h1><p>Rate this page.</p><h2>Ingredients</h2><ul><li>Salt {n}<li>Oil {n}</ul><table><tr><td>Time</td><td>{n} min</td></table>"
+            f"<p>Steps:</p><p>Stir {n} times.</p><h2>About us</h2><p>We cook.</p></article>"
+        )
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(8)]
+    found = {r.page_id: r.text for r in wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: f"Dish {n}\nIngredients\nSalt {n}\nOil {n}\nTime\n{n} min\nSteps:\nStir {n} times." for n in range(8)}
