@@ -180,10 +180,11 @@ def near_duplicates(
     """One row per document: its fingerprint and the smallest id it is linked to.
 
     Documents are linked when their fingerprints differ in at most ``distance``
-    bits, directly or through others. Returns ``id, text_key, fingerprint,
+    bits, directly or through others. Returns ``id, text_key, fingerprint, root,
     component_id``. Texts without words (or null) have fingerprint 0 and are
     linked like any other; a component whose ids are all null has a null
-    ``component_id``.
+    ``component_id``. Where ids are null or repeat, only ``root``, a fingerprint of
+    the component, tells components apart.
     """
     rows = written(fingerprints(docs, id_col, shingle_words))
     classes = written(rows.groupBy("fingerprint").agg(F.min("id").alias("least_id")))
@@ -193,15 +194,15 @@ def near_duplicates(
     named = classes.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = written(named)
     smallest = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    found = named.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(found, "fingerprint").select("id", "text_key", "fingerprint", "component_id")
+    found = named.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return rows.join(found, "fingerprint").select("id", "text_key", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all columns."""
     rows = written(near_duplicates(docs, id_col))
     own = rows.where(F.col("id").eqNullSafe(F.col("component_id")))
-    chosen = own.groupBy("id", "component_id").agg(F.min("text_key").alias("text_key"))
+    chosen = own.groupBy("root", "id").agg(F.min("text_key").alias("text_key"))
     return keep_rows(docs, rows, chosen, id_col)
 
 

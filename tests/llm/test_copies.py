@@ -66,6 +66,12 @@ def test_near_copies_with_odd_rows(corpus):
     assert simhash.drop_near_duplicates(corpus([])).count() == 0
 
 
+def test_unrelated_texts_with_null_or_equal_ids_all_stay(corpus):
+    texts = ["a red bird sings in the tree", "seven boats left the harbour at noon", "bread needs flour and water", "nobody reads long manuals"]
+    kept = simhash.drop_near_duplicates(corpus([(i, t, "x") for i, t in zip([None, None, 5, 5], texts, strict=True)]))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def distance(one, other):
     """Edit distance by the full table."""
     row = list(range(len(other) + 1))
