@@ -21,7 +21,7 @@ from revlens.llm.common import whole_text, written
 from revlens.llm.components import connected_components
 from revlens.sources.tables import read_table
 
-# Shorter lines (headings, "Yes.") are never called repeated.
+# Shorter lines (headings, "Yes.") are repeated only if they are equal.
 SHORTEST_LINE = 20
 # One edit is allowed for so many characters, up to MAX_EDITS.
 CHARS_PER_EDIT, MAX_EDITS = 20, 2
@@ -112,10 +112,11 @@ def within_edits(one: str, other: str, edits: int) -> bool:
 
 
 def document_lines(docs: DataFrame, id_col: str) -> DataFrame:
-    """``id, place, line, line_key`` of every line that is long enough, without white space around it."""
+    """``id, place, line, line_key, long`` of every line with text, without white space around it."""
     trimmed = F.btrim("raw", F.lit(" \t\n\v\f\r"))
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(whole_text(), "\n")).alias("place", "raw"))
-    return rows.select("id", "place", trimmed.alias("line")).where(F.char_length("line") >= SHORTEST_LINE).withColumn("line_key", F.xxhash64("line"))
+    lines = rows.select("id", "place", trimmed.alias("line")).where("line <> ''")
+    return lines.withColumns({"line_key": F.xxhash64("line"), "long": F.char_length("line") >= SHORTEST_LINE})
 
 
 def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
@@ -196,29 +197,34 @@ def compare_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``id, place, family, repeated`` of every line of at least ``SHORTEST_LINE`` characters.
+    """``id, place, family, long, repeated`` of every line with text.
 
-    Lines belong to one family if they are equal or linked by few edits. The
+    Lines belong to one family if they are equal or, from ``SHORTEST_LINE``
+    characters on (``long``), linked by few edits. The
     family's line in the document with the smallest id, and there the first one,
     stays; the others are ``repeated``. Null texts have no lines; ids may repeat.
     """
     lines = document_lines(docs, id_col)
-    placed = written(lines.select("id", "place", "line_key"))
+    placed = written(lines.select("id", "place", "line_key", "long"))
+    lines = lines.where("long")
     shared = written(lines_that_meet(lines, placed.count()))
     texts = lines.join(shared.select("line_key").distinct(), "line_key", "left_semi").select("line_key", "line").distinct()
     together = shared.join(texts, "line_key").repartition("value").sortWithinPartitions("value", "line_key")
     links = written(together.select("value", "line_key", "line").mapInArrow(compare_groups, "a bigint, b bigint"))
     families = connected_components(links).withColumnRenamed("node", "line_key")
     placed = written(placed.join(families, "line_key", "left"))
-    placed = placed.select("id", "place", F.coalesce("root", "line_key").alias("family"))
+    placed = placed.select("id", "place", "long", F.coalesce("root", "line_key").alias("family"))
     first = placed.groupBy("family").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "place")).alias("first"))
     stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("place") == F.col("first.place"))
-    return placed.join(first, "family").select("id", "place", "family", (~stays).alias("repeated"))
+    return placed.join(first, "family").select("id", "place", "family", "long", (~stays).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents with their repeated lines taken out of ``text``; all rows and columns stay."""
-    found = repeated_lines(docs, id_col).where("repeated")
+    """The documents with their repeated long lines taken out of ``text``; all rows and columns stay.
+
+    Short ones stay, since a heading or an answer is needed where it stands.
+    """
+    found = repeated_lines(docs, id_col).where("repeated and long")
     places = found.groupBy(F.col("id").alias("line_id")).agg(F.collect_set("place").alias("gone"))
     packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
     joined = packed.join(places, F.col("id").eqNullSafe(F.col("line_id")), "left")
@@ -228,9 +234,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per corpus document: how many long lines it has, and which of them repeat a line elsewhere."""
+    """Per corpus document: how many long lines it has, and which of all its lines repeat another."""
     docs = read_table(spark, folder, "documents")
     gone = F.sort_array(F.collect_list(F.when(F.col("repeated"), F.col("place"))))
-    found = repeated_lines(docs).groupBy(F.col("id").alias("line_id")).agg(F.count("*").alias("long_lines"), gone.alias("repeated_lines"))
+    found = repeated_lines(docs).groupBy(F.col("id").alias("line_id")).agg(F.count_if("long").alias("long_lines"), gone.alias("repeated_lines"))
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("line_id")), "left")
     return joined.select("doc_id", F.coalesce("long_lines", F.lit(0)).alias("long_lines"), F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))

@@ -97,6 +97,12 @@ def test_edit_distance_and_keys_miss_nothing():
             assert set(line_dedup.own_keys(one)) & (line_dedup.lookup_keys(other) | set(line_dedup.own_keys(other)))
 
 
+def test_short_lines_repeat_if_they_are_equal(corpus):
+    docs = corpus([(1, "Home\n\nNews", "x"), (2, " Home\nNews!\n\n", "x"), (3, "Hone\nHome", "x")])
+    found = {(r.id, r.place): r.repeated for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(1, 0): False, (1, 2): False, (2, 0): True, (2, 1): False, (3, 0): False, (3, 1): True}
+
+
 def test_repeated_lines_are_taken_out(corpus):
     line = "This notice stands under every page of the site."
     docs = corpus([(1, f"One.\n{line}", "x"), (2, f"{line.replace('every', 'evry')}\nTwo.", "x"), (3, None, "x"), (4, "One.", "x")])
