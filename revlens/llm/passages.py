@@ -55,37 +55,36 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return hashes * np.uint64(0xFF51AFD7ED558CCD)
 
 
-def string_names(data: np.ndarray, length: int) -> np.ndarray:
-    """The name of the string of ``length`` bytes from each position: its smallest gram hash."""
+def string_names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The name of the string of ``length`` bytes from each position, its smallest gram hash, and whether it starts with that gram."""
     size = gram_length(length)
-    grams, names = length - size + 1, []
+    grams, names, leads = length - size + 1, [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for i in range(0, len(data) - length + 1, CHUNK):
-        low, span = gram_hashes(data[i : i + CHUNK + length - 1], size), 1
+        hashes = gram_hashes(data[i : i + CHUNK + length - 1], size)
+        low, span = hashes, 1
         while span * 2 <= grams:
             low, span = np.minimum(low[:-span], low[span:]), span * 2
         rest = grams - span
         names.append(np.minimum(low[:-rest], low[rest:]) if rest else low)
-    return np.concatenate(names) if names else np.zeros(0, np.uint64)
+        leads.append(names[-1] == hashes[: len(names[-1])])
+    return np.concatenate(names), np.concatenate(leads)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one name: text, start, number of strings, name.
 
     ``offsets`` are the bounds of the texts in ``data``; no string crosses them. A run
-    has at most ``length`` strings, so that no stretch is long.
+    ends where its smallest gram does. So it is short, and strings that repeat at once,
+    as in a row of dashes, lie in several runs.
     """
-    names = string_names(data, length)
+    names, leads = string_names(data, length)
     if not len(names):
         return (np.zeros(0, np.int64),) * 3 + (names,)
     offsets = offsets.astype(np.int64)
     ends = np.maximum(offsets[:-1], offsets[1:] - length + 1)
-    cuts = np.concatenate([np.flatnonzero(names[1:] != names[:-1]) + 1, offsets[:-1], ends])
+    cuts = np.concatenate([np.flatnonzero(leads[:-1] | (names[1:] != names[:-1])) + 1, offsets[:-1], ends])
     starts = np.unique(cuts[cuts < len(names)])
     counts = np.diff(np.append(starts, len(names)))
-    pieces = -(-counts // length)
-    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = np.repeat(starts, pieces) + nth * length
-    counts = np.minimum(np.repeat(counts, pieces) - nth * length, length)
     texts = np.searchsorted(offsets, starts, side="right") - 1
     whole = starts + length <= offsets[texts + 1]
     return texts[whole], starts[whole], counts[whole], names[starts[whole]]

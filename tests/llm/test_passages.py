@@ -48,9 +48,9 @@ def test_removed_bytes_match_the_definition(spark, corpus, frequent):
     rng = random.Random(5)
     shared = random_text(rng, 90)
     texts = [random_text(rng, rng.randrange(60)) + shared[rng.randrange(40) :] + random_text(rng, rng.randrange(60)) for _ in range(25)]
-    texts += ["", None, "a" * 500, texts[3], random_text(rng, 9000), "short"]
+    texts += ["", None, "a" * 500, texts[3], random_text(rng, 9000), "short", "Nothing else. " + "- " * 30 + "So."]
     docs = corpus([(i, t, "s") for i, t in enumerate(texts)])
-    got = {r.id: (bytes(r.kept), r.n_spans) for r in passages.without_repeats(docs, length=24, frequent=frequent, bits=64).collect()}
+    got = {r.id: (bytes(r.kept), r.n_spans) for r in passages.without_repeats(docs, length=24, frequent=frequent).collect()}
     assert [got[i] for i in range(len(texts))] == kept_by_definition([(t or "").encode() for t in texts], 24)
 
 
