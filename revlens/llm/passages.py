@@ -8,9 +8,9 @@ and equal strings always have equal names. Stretches are dealt out by name, and
 each task sorts the suffixes of its stretches (``suffix_order``) to find equal strings.
 
 Two passes go over the texts. The first counts the names. The second leaves out
-stretches whose name occurs once, and splits those of very frequent names into
-single strings, each dealt out by its own hash; of equal ones a task sends the
-earliest only. The counts are passed on as two bit fields of fixed size. Two names
+stretches whose name occurs once, and of equal stretches in one task it sends the
+earliest only. Those of very frequent names are split into single strings, each
+dealt out by its own hash. The counts are passed on as two bit fields of fixed size. Two names
 may share a bit, which costs some work and changes no result.
 """
 
@@ -33,10 +33,12 @@ from revlens.sources.tables import read_table
 
 LENGTH = 100
 # A name with more places than this has its strings dealt out one by one.
-FREQUENT = 500
+FREQUENT = 20_000
 # Bits of each field of names. Beyond about so many repeated names more text is sorted than needed.
 FIELD_BITS = 1 << 27
 CHUNK = 1 << 17
+# Bytes of text handled at once.
+PORTION = 1 << 22
 
 
 def gram_length(length: int) -> int:
@@ -103,20 +105,22 @@ def text_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """The given parts of ``data`` as a binary column."""
-    bounds = np.append(0, np.cumsum(sizes))
-    index = np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
-    return pa.Array.from_buffers(
-        pa.binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[index])]
-    )
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PORTION`` bytes of text, or one longer text."""
+    for batch in batches:
+        bounds = binary_parts(batch.column("bytes"))[1]
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + PORTION, side="right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def name_counts(texts: DataFrame, length: int) -> DataFrame:
     """``name, n``: how many stretches have each name."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             names, n = np.unique(stretches(*text_batch(batch), length)[3], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["name", "n"])
 
@@ -138,37 +142,46 @@ def among(names: np.ndarray, field: np.ndarray, bits: int) -> np.ndarray:
     return (field[bit >> 6] >> (bit & 63)) & 1 == 1
 
 
-def string_key(string: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
+def digest(text: bytes) -> bytes:
+    return hashlib.blake2b(text, digest_size=16).digest()
 
 
-class SentStrings:
-    """The strings of frequent names that a task has sent, with their earliest place."""
+class Sender:
+    """What one task sends of its texts: every stretch once, from its earliest place."""
 
     def __init__(self, length: int):
         self.length = length
         self.sent: dict[bytes, tuple] = {}
 
-    def split(self, text: bytes, order: tuple, row: int, start: int, count: int, origin: int) -> Iterator[tuple]:
-        """Rows ``name, bytes, row, start, stop`` for ``count`` strings from ``start``.
+    def rows(self, text: bytes, stretches: Iterable[tuple], orders: list[tuple], origins: list[int]) -> Iterator[tuple]:
+        """Rows ``name, bytes, row, start, stop``.
 
-        A string found again after an earlier place is repeated, whatever other
-        tasks hold; a run of such strings is sent as one row without bytes.
+        A stretch found again after an earlier place is repeated, whatever other
+        tasks hold; neighbouring ones are sent together, as one row without bytes.
         """
-        settled = None
-        for at in range(start, start + count):
-            string, place = text[at : at + self.length], at - origin
-            first = self.sent.get(string)
-            if first is not None and first < (order, place):
-                settled = place if settled is None else settled
-                continue
-            if settled is not None:
-                yield None, None, row, settled, place - 1 + self.length
-                settled = None
-            self.sent[string] = (order, place)
-            yield string_key(string), string, row, place, place + self.length
-        if settled is not None:
-            yield None, None, row, settled, start + count - 1 - origin + self.length
+        open_row = begin = end = -1
+        for row, start, count, name, often in stretches:
+            # Strings of a frequent name are dealt out one by one.
+            for at in range(start, start + count) if often else (start,):
+                after = at + 1 if often else at + count
+                string, place = text[at : after + self.length - 1], at - origins[row]
+                key = digest(string)
+                first = self.sent.get(key)
+                if first is not None and first < (orders[row], place):
+                    if (row, at) != (open_row, end):
+                        if open_row >= 0:
+                            yield self.settled(open_row, begin, end, origins)
+                        open_row, begin = row, at
+                    end = after
+                else:
+                    self.sent[key] = (orders[row], place)
+                    yield int.from_bytes(key[:8], "little", signed=True) if often else name, string, row, place, place + len(string)
+        if open_row >= 0:
+            yield self.settled(open_row, begin, end, origins)
+
+    def settled(self, row: int, begin: int, end: int, origins: list[int]) -> tuple:
+        start = begin - origins[row]
+        return start, None, row, start, end - origins[row] + self.length - 1
 
 
 def dealt_stretches(texts: DataFrame, length: int, frequent: int, bits: int) -> DataFrame:
@@ -180,29 +193,24 @@ def dealt_stretches(texts: DataFrame, length: int, frequent: int, bits: int) ->
     context = texts.sparkSession.sparkContext
     repeated = context.broadcast(bit_field(counts, bits))
     hot = context.broadcast(bit_field(counts.where(F.col("n") > frequent), bits))
-    columns = ["name", "bytes", "id", "text_key", "start", "stop"]
+    names = ["name", "bytes", "id", "text_key", "start", "stop"]
     kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = SentStrings(length)
-        for batch in batches:
+        sender = Sender(length)
+        for batch in portions(batches):
             data, offsets = text_batch(batch)
-            row, start, n, name = stretches(data, offsets, length)
-            keep = among(name, repeated.value, bits)
-            row, start, n, name = row[keep], start[keep], n[keep], name[keep]
+            found = stretches(data, offsets, length)
+            keep = among(found[3], repeated.value, bits)
+            row, start, count, name = (column[keep] for column in found)
             often = among(name, hot.value, bits)
-            few = ~often
-            size, place = n[few] + length - 1, start[few] - offsets[row[few]]
-            parts = [[pa.array(name[few].view(np.int64)), slices(data, start[few], size), pa.array(row[few]), pa.array(place), pa.array(place + size)]]
             ids, keys = batch.column("id"), batch.column("text_key")
-            singles, whole = [], data.tobytes() if often.any() else b""
-            for r, s, count in zip(row[often].tolist(), start[often].tolist(), n[often].tolist(), strict=True):
-                order = (not ids[r].is_valid, ids[r].as_py(), keys[r].as_py())
-                singles += sent.split(whole, order, r, s, count, int(offsets[r]))
-            if singles:
-                parts.append([pa.array(c, kind) for c, kind in zip(zip(*singles, strict=True), kinds, strict=True)])
-            for names, strings, rows, starts, stops in parts:
-                yield pa.RecordBatch.from_arrays([names, strings, ids.take(rows), keys.take(rows), starts, stops], columns)
+            orders = [(i is None, i, k) for i, k in zip(ids.to_pylist(), keys.to_pylist(), strict=True)]
+            columns = [c.tolist() for c in (row, start, count, name.view(np.int64), often)]
+            sent = list(sender.rows(data.tobytes(), zip(*columns, strict=True), orders, offsets.tolist()))
+            if sent:
+                name, strings, row, start, stop = (pa.array(c, kind) for c, kind in zip(zip(*sent, strict=True), kinds, strict=True))
+                yield pa.RecordBatch.from_arrays([name, strings, ids.take(row), keys.take(row), start, stop], names)
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(cut, f"name bigint, bytes binary, id {kind}, text_key bigint, start bigint, stop bigint")
@@ -225,6 +233,9 @@ def repeated_strings(dealt: DataFrame, length: int) -> DataFrame:
         places, sizes = [], [np.zeros(0, np.int64)]
         with tempfile.TemporaryFile() as text_file, tempfile.TemporaryFile() as start_file:
             for batch in batches:
+                open_part = pc.is_valid(batch.column("bytes"))
+                yield batch.filter(pc.invert(open_part)).select(names)
+                batch = batch.filter(open_part)
                 data, bounds = binary_parts(batch.column("bytes"))
                 text_file.write(data[bounds[0] : bounds[-1]])
                 start_file.write(window_starts(bounds, length))
@@ -249,10 +260,8 @@ def repeated_strings(dealt: DataFrame, length: int) -> DataFrame:
         yield from pa.table([rows.column("id"), rows.column("text_key"), start, start + last - first + length], names).to_batches()
 
     kind = dealt.schema["id"].dataType.simpleString()
-    sent = dealt.where(F.col("bytes").isNotNull()).select("name", "bytes", "id", "text_key", "start")
-    in_order = sent.repartition("name").sortWithinPartitions(F.asc_nulls_last("id"), "text_key", "start")
-    compared = in_order.mapInArrow(found, f"id {kind}, text_key bigint, start bigint, stop bigint")
-    return compared.unionByName(dealt.where(F.col("bytes").isNull()).select(*names))
+    in_order = dealt.repartition("name").sortWithinPartitions(F.asc_nulls_last("id"), "text_key", "start")
+    return in_order.mapInArrow(found, f"id {kind}, text_key bigint, start bigint, stop bigint")
 
 
 def one_of_each(texts: DataFrame) -> DataFrame:
@@ -291,7 +300,7 @@ def without_repeats(
     gives no rows.
     """
     texts = one_of_each(docs.select(F.col(id_col).alias("id"), text_key().alias("text_key"), whole_text().cast("binary").alias("bytes")))
-    found = written(repeated_strings(written(dealt_stretches(texts, length, frequent, bits)), length))
+    found = written(repeated_strings(dealt_stretches(texts, length, frequent, bits), length))
     parts = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     if found.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         parts = F.broadcast(parts)

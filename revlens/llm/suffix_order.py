@@ -24,7 +24,7 @@ ENTRY = np.dtype([("at", "<i8"), ("common", "<u2")])
 LETTERS = 256
 # Entries handled at once, entries waiting in memory, and seeds compared in memory.
 BLOCK = 1 << 16
-WAITING = 1 << 22
+WAITING = 1 << 23
 SEEDS = 1 << 18
 CHUNK = 1 << 20
 

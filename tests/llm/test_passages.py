@@ -44,7 +44,8 @@ def test_suffixes_come_in_order_with_common_prefixes(monkeypatch, waiting):
 
 
 @pytest.mark.parametrize("frequent", [2, 500])
-def test_removed_bytes_match_the_definition(spark, corpus, frequent):
+def test_removed_bytes_match_the_definition(spark, corpus, frequent, monkeypatch):
+    monkeypatch.setattr(passages, "PORTION", 300)
     rng = random.Random(5)
     shared = random_text(rng, 90)
     texts = [random_text(rng, rng.randrange(60)) + shared[rng.randrange(40) :] + random_text(rng, rng.randrange(60)) for _ in range(25)]
