@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.common import join_rows, text_key, whole_text, written
@@ -230,12 +230,14 @@ def repeated_strings(dealt: DataFrame, length: int) -> DataFrame:
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The stretches come in corpus order, so an earlier place is one further to the front.
-        places, sizes = [], [np.zeros(0, np.int64)]
+        places, sizes, seen = [], [np.zeros(0, np.int64)], {None}
         with tempfile.TemporaryFile() as text_file, tempfile.TemporaryFile() as start_file:
             for batch in batches:
-                open_part = pc.is_valid(batch.column("bytes"))
-                yield batch.filter(pc.invert(open_part)).select(names)
-                batch = batch.filter(open_part)
+                # A stretch that came before is repeated as a whole; so are rows without bytes.
+                keys = [None if text is None else digest(text) for text in batch.column("bytes").to_pylist()]
+                new = pa.array([key not in seen and not seen.add(key) for key in keys], pa.bool_())
+                yield batch.filter(pc.invert(new)).select(names)
+                batch = batch.filter(new)
                 data, bounds = binary_parts(batch.column("bytes"))
                 text_file.write(data[bounds[0] : bounds[-1]])
                 start_file.write(window_starts(bounds, length))
@@ -264,6 +266,14 @@ def repeated_strings(dealt: DataFrame, length: int) -> DataFrame:
     return in_order.mapInArrow(found, f"id {kind}, text_key bigint, start bigint, stop bigint")
 
 
+def joined_parts(parts: DataFrame) -> DataFrame:
+    """The given parts of texts with those that touch or overlap made one."""
+    before = Window.partitionBy("id", "text_key").orderBy("start", "stop")
+    apart = F.col("start") > F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    runs = parts.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("apart").over(before))
+    return runs.groupBy("id", "text_key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+
+
 def one_of_each(texts: DataFrame) -> DataFrame:
     """The texts without second rows of the same id and text."""
     again = written(texts.groupBy("id", "text_key").count().where("count > 1").drop("count"))
@@ -274,16 +284,10 @@ def one_of_each(texts: DataFrame) -> DataFrame:
     return texts.join(again, same, "left_anti").unionByName(repeats)
 
 
-def cut_out(text: bytes, parts: list[dict]) -> tuple[bytes, int]:
-    """What is left of a text without the given parts, and into how many the parts join."""
-    kept, end, runs = [], -1, 0
-    for part in sorted(parts, key=lambda p: p["start"]):
-        if part["start"] > end:
-            kept.append(text[max(end, 0) : part["start"]])
-            runs += 1
-        end = max(end, part["stop"])
-    kept.append(text[max(end, 0) :])
-    return b"".join(kept), runs
+def cut_out(text: bytes, parts: list[dict]) -> bytes:
+    """What is left of a text without the given parts."""
+    parts = sorted((part["start"], part["stop"]) for part in parts)
+    return b"".join(text[start:stop] for (_, start), (stop, _) in zip([(0, 0), *parts], [*parts, (len(text), 0)], strict=True))
 
 
 def without_repeats(
@@ -300,7 +304,7 @@ def without_repeats(
     gives no rows.
     """
     texts = one_of_each(docs.select(F.col(id_col).alias("id"), text_key().alias("text_key"), whole_text().cast("binary").alias("bytes")))
-    found = written(repeated_strings(dealt_stretches(texts, length, frequent, bits), length))
+    found = written(joined_parts(repeated_strings(dealt_stretches(texts, length, frequent, bits), length)))
     parts = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     if found.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         parts = F.broadcast(parts)
@@ -310,9 +314,8 @@ def without_repeats(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column, rows = batch.column("bytes"), batch.column("parts").to_pylist()
-            left = [cut_out(t, p or []) for t, p in zip(column.to_pylist(), rows, strict=True)]
-            sizes = pc.binary_length(column).cast(pa.int64())
-            runs, kept = pa.array([n for _, n in left], pa.int64()), pa.array([k for k, _ in left], pa.binary())
+            kept = pa.array([cut_out(t, p or []) for t, p in zip(column.to_pylist(), rows, strict=True)], pa.binary())
+            sizes, runs = pc.binary_length(column).cast(pa.int64()), pa.array([len(p or []) for p in rows], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), sizes, runs, kept], ["id", "text_key", "n_bytes", "n_spans", "kept"]
             )

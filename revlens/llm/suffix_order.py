@@ -25,7 +25,7 @@ LETTERS = 256
 # Entries handled at once, entries waiting in memory, and seeds compared in memory.
 BLOCK = 1 << 16
 WAITING = 1 << 23
-SEEDS = 1 << 18
+SEEDS = 1 << 16
 CHUNK = 1 << 20
 
 
@@ -198,8 +198,10 @@ def sorted_seeds(text: np.ndarray, seeds: np.ndarray, depth: int, known: int = 0
     if known < depth and len(seeds) > SEEDS:
         letters = text[np.minimum(seeds + known, len(text) - 1)].astype(np.int16)
         letters[seeds + known >= len(text)] = -1
-        for letter in np.unique(letters):
-            for i, block in enumerate(sorted_seeds(text, seeds[letters == letter], depth, known + 1)):
+        order = np.argsort(letters, kind="stable")
+        borders = np.flatnonzero(np.diff(letters[order])) + 1
+        for part in np.split(seeds[order], borders):
+            for i, block in enumerate(sorted_seeds(text, part, depth, known + 1)):
                 if i == 0:
                     block["common"][0] = known
                 yield block
@@ -210,12 +212,11 @@ def sorted_seeds(text: np.ndarray, seeds: np.ndarray, depth: int, known: int = 0
             yield entries(part, depth)
             continue
         width = depth - known
-        if part[-1] + depth > len(text):  # some end early: the shorter of two is smaller
+        padded = np.append(text[known:], np.zeros(depth, text.dtype)) if part[-1] + depth > len(text) else text[known:]
+        rows = np.lib.stride_tricks.sliding_window_view(padded, width)[part]
+        if part[-1] + depth > len(text) and not text.all():  # some end early, which zeros could not tell from others
             strings = pa.array([text[s + known : s + depth].tobytes() for s in part.tolist()], pa.binary())
-            padded = np.append(text[known:], np.zeros(depth, text.dtype))
-            rows = np.lib.stride_tricks.sliding_window_view(padded, width)[part]
         else:
-            rows = np.lib.stride_tricks.sliding_window_view(text[known:], width)[part]
             strings = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(part), [None, pa.py_buffer(rows)])
         order = pc.sort_indices(strings).to_numpy()
         rows, at = rows[order], part[order]
