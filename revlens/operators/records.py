@@ -177,12 +177,15 @@ def split_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_reviews(valid_records: DataFrame) -> DataFrame:
-    """Review columns of valid records, with the title and category each one offers."""
+    """Review columns of valid records, with the title and category each one offers.
+
+    The store keeps helpfulness in single precision, so 2/3 becomes 0.6666666865348816.
+    """
     return valid_records.select(
         "file_name",
         "record_no",
         field(PRODUCT_ID).alias("product_id"),
-        helpfulness_ratio(field(HELPFULNESS)).alias("helpfulness"),
+        helpfulness_ratio(field(HELPFULNESS)).cast("float").cast("double").alias("helpfulness"),
         rating_of(field(SCORE)).alias("rating"),
         review_text(field(HEADLINE), field(BODY)).alias("summary"),
         cut_title(field(TITLE)).alias("title"),

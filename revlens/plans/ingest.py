@@ -68,6 +68,18 @@ def load_records(store: ReviewStore, records: DataFrame, block_size: int = DEFAU
     return IngestResult(products, reviews, rejects)
 
 
+def repair(store: ReviewStore, dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> IngestResult:
+    """Complete files that were loaded in part from a new delivery of them; returns the appended rows.
+
+    A record is missing when no stored review has its file name and number. Stored
+    reviews stay as they are, also where the delivery differs, and files never
+    loaded are left to ``ingest``. After a stop, a second run adds what is still missing.
+    """
+    loaded = broadcast_if_small(loading.loaded_files(store.stored("reviews")))
+    again = dump_lines.join(loaded, "file_name", "left_semi")
+    return load_records(store, store.stage(fold_records(again, block_size), "records"), block_size)
+
+
 def quarantine(store: ReviewStore, manifest: DataFrame, dump_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Write the rejected records of pending files to the rejects table; returns them."""
     lines = pending_lines(manifest, dump_lines, store.stored("reviews"))
@@ -198,3 +210,9 @@ SELECT r.file_name, count(*) AS num_reviews, min(review_id) AS first_review_id,
 FROM reviews r LEFT JOIN listed l ON l.file_name = r.file_name AND l.file_name <> ''
 GROUP BY r.file_name
 """
+
+
+def repair_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews missing from the folder's loaded files, appended from its dump lines."""
+    store = ReviewStore(spark, new_run_folder(spark, "repair"), base=folder)
+    return repair(store, Tables(spark, folder).dump_lines).reviews.select(*REVIEW_COLUMNS)

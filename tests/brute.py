@@ -1,24 +1,31 @@
-"""Rules for dump records, used as expectations."""
+"""Rules for dump records in plain Python, used as expectations."""
 
-from revlens.functions.columns import helpfulness_ratio
-from revlens.operators.records import fold_records
+import re
+from collections import defaultdict
+from itertools import groupby
 
 WS = " \t\n\r\x0b\x0c"
 
 
 def records_of(lines) -> dict:
-    """{(file_name, record_no): fields} of a table of dump lines.
-
-    The record reader has tests of its own: hand-written lines, and records
-    that come back unchanged after writing them out.
-    """
-    return {(r.file_name, r.record_no): dict(r.fields) for r in fold_records(lines).collect()}
-
-
-def vote_ratios(spark, votes: set[str]) -> dict[str, float]:
-    """Ratio of every vote text, by the column function that is tested with hand-written votes."""
-    table = spark.createDataFrame([(v,) for v in votes], "votes string")
-    return {r.votes: r.ratio for r in table.select("votes", helpfulness_ratio("votes").alias("ratio")).collect()}
+    """{(file_name, record_no): fields} of a table of dump lines."""
+    files = defaultdict(dict)
+    for row in lines.select("file_name", "line_no", "line").collect():
+        files[row.file_name][row.line_no] = row.line.strip(WS)
+    records = {}
+    for name, numbered in files.items():
+        texts = [text for _, text in sorted(numbered.items())]
+        runs = [list(run) for is_field, run in groupby(texts, key=lambda text: ":" in text) if is_field]
+        for number, run in enumerate(runs, 1):
+            records[name, number] = {text.split(":", 1)[0]: text[text.index(":") + 2 :] for text in run}
+    return records
+
+
+def vote_ratio(votes: str) -> float:
+    """Helpful votes over all votes, 0 unless both are whole numbers and the second is not 0."""
+    parts = [part.strip(" ") for part in votes.split("/")[:2]]
+    whole = len(parts) == 2 and all(re.fullmatch("[+-]?[0-9]+", part) for part in parts)
+    return int(parts[0]) / int(parts[1]) if whole and int(parts[1]) else 0.0
 
 
 def is_number(text):

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from brute import is_number, records_of, status, vote_ratios
+from brute import is_number, records_of, status, vote_ratio
 from conftest import folder
 from revlens.plans import ingest, reporting
 
@@ -175,7 +175,6 @@ def test_consolidated_stand_in_topics(spark):
 
 
 def test_projected_review_fields(spark, records):
-    ratios = vote_ratios(spark, {f.get("review/helpfulness", "") for f in records.values()})
     want = set()
     for (name, no), f in records.items():
         if "product/productId" not in f:
@@ -185,7 +184,7 @@ def test_projected_review_fields(spark, records):
         want.add((
             name, no, f["product/productId"], f.get("product/title"), name.split(".")[0],
             float(score) if score is not None and is_number(score) else None,
-            ratios[f.get("review/helpfulness", "")],
+            vote_ratio(f.get("review/helpfulness", "")),
             (head + " " + body)[:511] if head is not None and body is not None else None,
         ))
     got = {tuple(r) for r in ingest.project_review_records(spark, D).collect()}

@@ -1,15 +1,21 @@
+import struct
 import tempfile
 
 import pandas as pd
 import pytest
 
-from brute import file_of, records_of, status, vote_ratios
+from brute import file_of, records_of, status, vote_ratio
 from conftest import folder
 from revlens.plans import ingest as I
 from revlens.plans.store import ReviewStore
 from revlens.sources.tables import Tables
 
 
+def stored_ratio(votes):
+    """The ratio in single precision, as the store keeps it."""
+    return struct.unpack("f", struct.pack("f", vote_ratio(votes)))[0]
+
+
 def expected_load(spark, scale):
     d = folder(scale)
     manifest = pd.read_parquet(f"{d}/dump_manifest.parquet")
@@ -19,13 +25,12 @@ def expected_load(spark, scale):
     pending = names - set(reviews["file_name"].dropna())
     lines = spark.read.parquet(f"{d}/dump_lines.parquet")
     records = records_of(lines.where(lines["file_name"].isin(list(pending))))
-    ratios = vote_ratios(spark, {f.get("review/helpfulness", "") for f in records.values()})
     valid = sorted((k, f) for k, f in records.items() if status(f) == "valid")
     start = int(reviews["review_id"].max())
     rows = []
     for i, ((name, no), f) in enumerate(valid):
         summary = (f["review/summary"] + " " + f["review/text"])[:511]
-        rows.append((start + i + 1, f["product/productId"], ratios[f["review/helpfulness"]],
+        rows.append((start + i + 1, f["product/productId"], stored_ratio(f["review/helpfulness"]),
                      float(f["review/score"]), summary, name, no))
     first = {}
     for (name, no), f in valid:
