@@ -75,8 +75,9 @@ def assemble(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> I
     ready, waiting = lines[in_turn], lines[~in_turn]
     if len(ready):
         whole = np.concatenate([opened, ready])
-        yield counted_records(whole).assign(file_name=key[0], n=1)[["file_name", "seconds", "rating", "n"]]
-        yield counted_records(opened).assign(file_name=key[0], n=-1)[["file_name", "seconds", "rating", "n"]]
+        for records, n in ((counted_records(whole), 1), (counted_records(opened), -1)):
+            if len(records):
+                yield records.assign(file_name=key[0], n=n)[["file_name", "seconds", "rating", "n"]]
         ends = np.flatnonzero(whole["field"] == SEPARATOR)
         opened = whole[ends[-1] + 1 :] if len(ends) else whole
         # One line for each field is enough of the open record.
