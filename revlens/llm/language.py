@@ -8,11 +8,11 @@ of place, and the nearest profile names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ LANGUAGES = 500
 FOLDS, HELD_OUT = 5, 0
 UNKNOWN = "und"
 BLOCK = 1 << 20
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letter_sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +94,18 @@ def fit_profiles(texts: DataFrame, size: int = PROFILE) -> dict[str, list[int]]:
     return profiles
 
 
-def labelled_sample(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``text, lang`` of a bounded number of documents of each of the most frequent languages."""
+def labelled_sample(
+    docs: DataFrame, id_col: str = "doc_id", texts_per_language: int = TEXTS_PER_LANGUAGE, languages: int = LANGUAGES
+) -> DataFrame:
+    """``text, lang`` of at most ``texts_per_language`` documents of each language.
+
+    Of more than ``languages`` values of ``lang`` the most frequent ones are learned;
+    their profiles have to fit in every task.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("sampled_id"), "lang")
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("sampled_id"), "sampled_id"))
-    chosen = known.join(F.broadcast(common), "lang").withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    chosen = known.join(F.broadcast(common), "lang").withColumn("place", place).where(F.col("place") <= texts_per_language)
     chosen = chosen.groupBy("sampled_id").agg(F.min("lang").alias("lang"))
     texts = docs.select(F.col(id_col).alias("id"), whole_text().alias("text"))
     return texts.join(F.broadcast(chosen), F.col("id") == F.col("sampled_id")).select("text", "lang")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from revlens.llm.common import whole_text, written
+from revlens.llm.common import text_key, whole_text, written
 from revlens.llm.components import connected_components
 from revlens.sources.tables import read_table
 
@@ -222,12 +222,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents with their repeated long lines taken out of ``text``; all rows and columns stay.
 
-    Short ones stay, since a heading or an answer is needed where it stands.
+    Short ones stay, since a heading or an answer is needed where it stands. Unlike
+    texts of one id, or without id, are documents of their own; rows equal in both
+    are treated alike.
     """
-    found = repeated_lines(docs, id_col).where("repeated and long")
-    places = found.groupBy(F.col("id").alias("line_id")).agg(F.collect_set("place").alias("gone"))
-    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
-    joined = packed.join(places, F.col("id").eqNullSafe(F.col("line_id")), "left")
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), text_key().alias("text_key"))
+    found = repeated_lines(docs.select(row.alias("row"), "text"), "row").where("repeated and long")
+    places = found.groupBy(F.col("id").alias("line_row")).agg(F.collect_set("place").alias("gone"))
+    packed = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    joined = packed.join(places, F.col("row") == F.col("line_row"), "left")
     lines = F.split(F.col("doc.text"), "\n")
     kept = F.array_join(F.filter(lines, lambda line, place: ~F.array_contains("gone", place)), "\n")
     return joined.select(F.col("doc").withField("text", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)).alias("doc")).select("doc.*")

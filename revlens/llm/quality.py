@@ -130,19 +130,16 @@ def measured(texts: DataFrame) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id") -> QualityModel | None:
-    """Learn from documents that ``labels`` marks as good and from those it does not mention.
+    """Learn from documents that ``labels`` marks as good and from the corpus as it is.
 
-    ``sample`` bounds either part. Where every document is labelled, all of
-    ``docs`` serve as unlabelled text. None if either part is empty.
+    The unlabelled part is a sample of all documents, whether a label mentions them
+    or not. ``sample`` bounds either part. None if either part is empty.
     """
     trusted = measured(labelled_texts(docs, labels.where("quality = 1"), "quality", sample, id_col))
-    named = labels.select(F.col(id_col).alias("named_id")).distinct()
     ids = docs.select(F.col(id_col).alias("sampled_id")).where("sampled_id IS NOT NULL")
-    unnamed = sampled(ids.join(named, F.col("sampled_id") == F.col("named_id"), "left_anti"), "sampled_id", sample)
-    if unnamed.isEmpty():
-        unnamed = sampled(ids, "sampled_id", sample)
+    chosen = sampled(ids, "sampled_id", sample).distinct()
     texts = docs.select(F.col(id_col).alias("id"), whole_text().alias("text"))
-    web = measured(texts.join(F.broadcast(unnamed.distinct()), F.col("id") == F.col("sampled_id")))
+    web = measured(texts.join(F.broadcast(chosen), F.col("id") == F.col("sampled_id")))
     return fit_positive_unlabelled(trusted, web)[0] if len(trusted) and len(web) else None
 
 

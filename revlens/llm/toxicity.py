@@ -56,7 +56,7 @@ LOOK_ALIKES = str.maketrans(
 )
 # Digits and signs used in place of letters. The letter l is folded to i, as 1 stands for both.
 DIGITS = str.maketrans("01345789@$!|", "oieastbga" + "sii")
-IN_WORD = re.compile(r"(?<![0-9@$!|])[0-9@$!|]{1,3}(?=[^\W\d_])")
+IN_WORD = re.compile(r"(?<![0-9@$!|])[0-9@$!|]{1,3}(?=[^\W\d_])|(?<=[^\W\d_])[0-9@$]{1,3}(?![\w@$])")
 OTHER_SCRIPTS = re.compile("[\u0370-\u052f]")
 BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 
@@ -118,8 +118,10 @@ def text_hits(text: str, automaton: ahocorasick.Automaton) -> tuple[float, ...]:
     return math.log1p(total), math.sqrt(total / (n + 5)), math.log1p(n) if total else 0.0, float(total > 0)
 
 
-def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Weights of the word beginnings that tell toxic texts from clean ones.
+def choose_entries(
+    toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, size: int = ENTRIES
+) -> dict[str, float]:
+    """Weights of at most ``size`` word beginnings that tell toxic texts from clean ones.
 
     An entry's weight is the logarithm of how much more frequent it is in toxic
     texts. Entries are taken in order of weight times the texts they mark; one
@@ -136,7 +138,7 @@ def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n
             weighed[entry] = weight
     chosen: dict[str, float] = {}
     for entry in sorted(weighed, key=lambda e: (-weighed[e] * math.sqrt(toxic[e]), -len(e), e)):
-        if len(chosen) < ENTRIES and not any(entry.startswith(c) or c.startswith(entry) for c in chosen):
+        if len(chosen) < size and not any(entry.startswith(c) or c.startswith(entry) for c in chosen):
             chosen[entry] = weighed[entry]
     return chosen
 
@@ -185,20 +187,29 @@ def hits_of(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions: tuple[str, ...] = EXCEPTIONS, id_col: str = "doc_id"
+    docs: DataFrame,
+    labels: DataFrame,
+    sample: int = SAMPLE,
+    exceptions: tuple[str, ...] = EXCEPTIONS,
+    id_col: str = "doc_id",
+    size: int = ENTRIES,
 ) -> ToxicityModel:
     """Learn lexicon and score from at most ``sample`` documents with a label in ``labels.toxic``.
 
+    The lexicon gets at most ``size`` entries of ``SHORTEST`` to ``LONGEST`` letters. An
+    entry matches all words that begin with it, so longer words are found by their
+    beginnings. Of a text labelled both ways the label 0 counts.
+
     Without labels of both kinds the known insults and a standard combination serve.
     """
-    texts = written(labelled_texts(docs, labels, "toxic", sample, id_col).dropDuplicates(["text"]))
+    texts = written(labelled_texts(docs, labels, "toxic", sample, id_col).groupBy("text").agg(F.min("label").alias("label")))
     n_clean, n_toxic = (texts.where(F.col("label") == label).count() for label in (0, 1))
     known = [folded(word).strip() for word in INSULTS]
     # The strongest candidates only: a bounded number of rows reaches the driver.
     strength = F.col("toxic") / (F.col("clean") + 0.5) * F.sqrt("toxic")
     useful = entry_counts(texts).where((F.col("toxic") >= FEWEST_TEXTS) | F.col("entry").isin(known))
     rows = useful.orderBy(F.col("entry").isin(known).desc(), strength.desc(), "entry").limit(CANDIDATES).collect()
-    entries = choose_entries({r.entry: r.toxic for r in rows}, {r.entry: r.clean for r in rows}, n_toxic, n_clean)
+    entries = choose_entries({r.entry: r.toxic for r in rows}, {r.entry: r.clean for r in rows}, n_toxic, n_clean, size)
     model = ToxicityModel(entries, exceptions, STANDARD)
     if not (n_clean and n_toxic):
         return model
@@ -226,7 +237,7 @@ def toxicity_column(model: ToxicityModel):
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
-    """The documents that score below ``limit``, with all their columns."""
+    """The documents that score below ``limit``, with all their columns. A null text is empty and stays."""
     return docs.where(toxicity_column(model)(whole_text()) < limit)
 
 

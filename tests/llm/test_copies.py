@@ -109,3 +109,10 @@ def test_repeated_lines_are_taken_out(corpus):
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert kept == {1: f"One.\n{line}", 2: "Two.", 3: None, 4: "One."}
     assert line_dedup.drop_repeated_lines(corpus([])).count() == 0
+
+
+def test_unlike_texts_without_or_with_equal_ids_keep_their_lines(corpus):
+    one, other = "The first text of this test repeats nothing at all.", "Quite different words stand in the second text."
+    for doc_id in (None, 7):
+        docs = corpus([(doc_id, f"{one}\n{other[::-1]}", "s"), (doc_id, other, "s")])
+        assert sorted(r.text for r in line_dedup.drop_repeated_lines(docs).collect()) == sorted([f"{one}\n{other[::-1]}", other])

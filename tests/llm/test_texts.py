@@ -109,3 +109,30 @@ def test_headings_that_all_pages_share_stay_with_their_text(spark):
     rows = [(n, f"http://a.example/{n}", page(n)) for n in range(8)]
     found = {r.page_id: r.text for r in wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {n: f"Dish {n}\nIngredients\nSalt {n}\nOil {n}\nTime\n{n} min\nSteps:\nStir {n} times." for n in range(8)}
+
+
+def test_numbers_and_signs_are_no_language(spark, corpus):
+    profiles = {"en": [1, 2], "fr": [3]}
+    docs = corpus([(i, text, "s") for i, text in enumerate(["½ ²", "①②", "Ⅷ", "12 - 3", "", None])])
+    assert {r.lang_pred for r in language.identify_language(docs, profiles).collect()} == {"und"}
+
+
+def test_quality_does_not_depend_on_which_documents_have_labels(spark, corpus):
+    # Made-up texts: half are sentences, half are junk. Labels name all, all but one, or few of them.
+    rng = random.Random(8)
+    words = ["river", "stone", "letter", "morning", "garden", "window", "story", "answer"]
+    texts = []
+    for i in range(400):
+        plain = " ".join(rng.choice(words) for _ in range(40)).capitalize() + "."
+        texts.append(plain if i % 2 else "".join(rng.choice("$#{}=0123456789 ") for _ in range(250)))
+    docs = corpus([(i, text, "s") for i, text in enumerate(texts)])
+    for named in (400, 399, 120):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(named)], "doc_id long, quality int")
+        scores = {r.id: r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
+        assert sum((scores[i] >= 0.7) == bool(i % 2) for i in range(400)) >= 390
+
+
+def test_digits_fold_inside_words_only():
+    # Mild insults written with digits, made up for the test.
+    assert toxicity.folded("shi7 assh0l3").split() == ["shit", "asshoie"]
+    assert toxicity.folded("in 2007, 37 of 70") == " in of "
