@@ -35,20 +35,27 @@ INLINE = frozenset((
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 ))
+# Elements that end an open paragraph.
+FLOW = frozenset((
+    "address", "article", "aside", "blockquote", "div", "dl", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
+    "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
+))
 # An open element of the first kind ends where one of the others begins.
 ENDED_BY = {
-    "p": frozenset((
-        "address", "article", "aside", "blockquote", "div", "dl", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
-        "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
-    )),
+    "p": FLOW, "head": FLOW | {"body"},
     "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
     "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")), "option": frozenset(("option",)),
 }
-ASIDE_TAGS = frozenset(("nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"))
+ASIDE_TAGS = frozenset(("nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "header"))
 ASIDE_NAMES = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_\s])", re.I
 )
+# Elements that an article, not the page, may have a header in.
+SECTIONS = frozenset(("article", "main", "section"))
+# What only an element around the whole page holds, besides most of the text; a form may also hold the page's own parts.
+PAGE_PARTS = frozenset(("main", "h1"))
+FORM_PARTS = PAGE_PARTS | {"article", "header", "nav", "footer"}
 # Elements that introduce the text after them.
 LEADS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "td", "caption", "legend", "summary"))
 # Pages that must agree on a text before it counts as part of the template.
@@ -57,17 +64,45 @@ TEMPLATE_PAGES = 5
 GROUPS = 32
 
 
+class Element:
+    """An open or closed block element: its tag, its label, the characters in it, and the tags it holds."""
+
+    def __init__(self, tag: str, label: str):
+        self.tag, self.label, self.size, self.holds = tag, label, 0, set()
+
+    def is_page(self, total: int) -> bool:
+        """Whether the element is the page itself, whatever its name says."""
+        parts = FORM_PARTS if self.tag == "form" else PAGE_PARTS
+        return self.tag in ("html", "body") or (2 * self.size > total and not parts.isdisjoint(self.holds))
+
+
+def names_of(attributes: str | None) -> list[str]:
+    """Words of an element's class, id and role. Names with digits number single pages or blocks."""
+    found = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes or ""))
+    return [name for name in found.split() if not DIGIT.search(name)]
+
+
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page with the block elements around them, outermost first."""
-    path: list[tuple[str, str]] = []
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    """The text blocks of a page with the block elements around them, outermost first.
+
+    An element around the whole page is never labelled as an aside, nor is the
+    header of an article. Asides within a line of text are left out of it.
+    """
+    path: list[Element] = []
+    blocks: list[tuple[tuple[Element, ...], str]] = []
     parts: list[str] = []
+    # An aside within the line: its tag, how many such tags are open, and where its text begins.
+    aside: tuple[str, int, int] | None = None
 
     def close() -> None:
+        nonlocal aside
+        aside = None
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append((tuple(label for _, label in path), text))
+            blocks.append((tuple(path), text))
+            for element in path:
+                element.size += len(text)
 
     at = 0
     while found := MARKUP.search(html, at):
@@ -86,22 +121,33 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         elif tag in VOID:
             parts.append(" ")
         elif tag in INLINE:
-            continue
+            if aside and tag == aside[0]:
+                aside = (tag, aside[1] + (-1 if closing else 1), aside[2])
+                if not aside[1]:
+                    del parts[aside[2] :]
+                    aside = None
+            elif not aside and not closing and found[3] and ASIDE_NAMES.search(" ".join(names_of(found[3]))):
+                aside = (tag, 1, len(parts))
         elif closing:
             close()
-            if any(open_tag == tag for open_tag, _ in path):
-                while path.pop()[0] != tag:
+            if any(element.tag == tag for element in path):
+                while path.pop().tag != tag:
                     pass
         else:
             close()
-            while path and tag in ENDED_BY.get(path[-1][0], ()):
+            while path and tag in ENDED_BY.get(path[-1].tag, ()):
                 path.pop()
-            names = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(found[3] or "")) if found[3] else ""
-            # Names with digits number single pages or blocks.
-            path.append((tag, " ".join([tag, *(n for n in names.split() if not DIGIT.search(n))])))
+            for element in path:
+                element.holds.add(tag)
+            inside = tag == "header" and any(element.tag in SECTIONS for element in path)
+            path.append(Element(tag, " ".join(["div" if inside else tag, *names_of(found[3])])))
     parts.append(html[at:])
     close()
-    return blocks
+    total = sum(len(text) for _, text in blocks)
+    for element in {element for around, _ in blocks for element in around}:
+        if is_aside(element.label) and element.is_page(total):
+            element.label = "div"
+    return [(tuple(element.label for element in around), text) for around, text in blocks]
 
 
 def is_aside(label: str) -> bool:
@@ -266,7 +312,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """Adds ``text`` to pages with ``url`` and ``html``.
 
     A null html is empty and gives an empty text. Pages without a host in their
-    address share one wrapper. Other columns and repeated rows stay as they are.
+    address share one wrapper. Other columns and repeated rows stay as they are;
+    a column ``text`` of the input is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     packed = pages.select(F.struct("*").alias("page"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
@@ -277,7 +324,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         return pa.array([main_text(h, json.loads(w)) for h, w in zip(html.to_pylist(), wrapper.to_pylist(), strict=True)], pa.string())
 
     found = packed.join(wrappers, "host").select("page", article("html", "wrapper").alias("text"))
-    return found.select("page.*", "text")
+    return found.select("page.*", F.col("text").alias("article_text")).drop("text").withColumnRenamed("article_text", "text")
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,3 +136,35 @@ def test_digits_fold_inside_words_only():
     # Mild insults written with digits, made up for the test.
     assert toxicity.folded("shi7 assh0l3").split() == ["shit", "asshoie"]
     assert toxicity.folded("in 2007, 37 of 70") == " in of "
+
+
+def test_pages_are_read_whatever_their_outer_elements_are_called():
+    story = "<h1>A day out</h1><p>We went to the river and stayed until the evening.</p>"
+    wanted = "A day out\nWe went to the river and stayed until the evening."
+    pages = [
+        f"<body class='page right-sidebar'>{story}</body>",
+        f"<html class='has-nav home'><body>{story}</body></html>",
+        f"<html><head><meta charset='utf-8'><title>x</title><body>{story}",
+        f"<html><head><title>x</title><div>{story}</div>",
+        f"<body><form action='/'><nav>Home</nav><div>{story}</div><footer>Contact</footer></form></body>",
+        f"<body><div class='with-sidebar'><header>Our site</header><main>{story}</main><div class='sidebar'>More</div></div></body>",
+        f"<body><header>Our site</header><article><header><h1>A day out</h1></header>{story[18:]}</article></body>",
+    ]
+    assert [wrappers.main_text(page, None) for page in pages] == [wanted] * len(pages)
+
+
+def test_asides_stay_out_whatever_their_length():
+    comments = "<div class='comments'>" + "<article><p>I liked this very much indeed.</p></article>" * 20 + "</div>"
+    page = f"<body><article><h1>Bread</h1><p>Flour <span class='share'>Send <span>it</span></span>and <b>water</b>.</p></article>{comments}</body>"
+    assert wrappers.main_text(page, None) == "Bread\nFlour and water."
+    assert wrappers.main_text("<form><p>Name</p><input></form><p>Text", None) == "Text"
+
+
+def test_site_headers_go_on_hosts_of_any_size(spark):
+    def page(n):
+        return f"<body><header><p>Our site</p></header><div><h1>Title {n}</h1><p>Text {n} goes on.</p></div></body>"
+
+    rows = [(n, f"http://{'a' if n else 'b'}.example/{n}", page(n), "old") for n in range(8)]
+    found = wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
+    assert found.columns == ["page_id", "url", "html", "text"]
+    assert {r.page_id: r.text for r in found.collect()} == {n: f"Title {n}\nText {n} goes on." for n in range(8)}
