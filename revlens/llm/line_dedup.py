@@ -3,19 +3,23 @@
 Two lines within ``k`` edits share at least one of the ``k + 1`` segments of the
 shorter one, at nearly the same place (Li et al., 2011). Every line is indexed
 by its segments and looks up those of its substrings that can be a segment of a
-line of equal or slightly smaller length. Lines that meet are compared with a
-bit-parallel edit distance that follows only the diagonals within ``k``.
+line of equal or slightly smaller length. A long segment is known by one shorter
+piece of it, the one with the least hash: substrings that begin a few places apart
+mostly have the same one, so the index grows with ``k`` and not with its cube.
+Lines that meet are compared with a bit-parallel edit distance that follows only
+the diagonals within ``k``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from revlens.llm.common import text_key, whole_text, written
 from revlens.llm.components import connected_components
@@ -23,50 +27,97 @@ from revlens.sources.tables import read_table
 
 # Shorter lines (headings, "Yes.") are repeated only if they are equal.
 SHORTEST_LINE = 20
-# One edit is allowed for so many characters, up to MAX_EDITS.
-CHARS_PER_EDIT, MAX_EDITS = 20, 2
+# A segment of up to so many characters is its own piece; of a longer one it is two thirds.
+WHOLE_SEGMENT = 16
+# Odd multipliers of the piece hashes, with the inverse of the first modulo 2**64.
+BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+UNBASE = pow(BASE, -1, 2**64)
+# Characters that the edit distance looks up at a time.
+BLOCK = 4096
 # Rows of the segment index that one task sorts in memory, 17 bytes each.
 TASK_ENTRIES = 4_000_000
 
 
 def allowed_edits(length: int) -> int:
-    """Edits allowed between a line of this length and a longer one."""
-    return min(MAX_EDITS, length // CHARS_PER_EDIT)
+    """Edits allowed between a line of this length and a longer one.
+
+    A third of the square root: 1 from 20 characters on, 2 from 36, 5 from 225, 10 from 900.
+    """
+    return isqrt(length) // 3
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes, so that the least one is a random choice."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(MIX)
+    return values ^ (values >> np.uint64(29))
+
+
+@lru_cache(maxsize=8)
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``BASE`` and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)]) for base in (BASE, UNBASE))
 
 
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and end of ``edits + 1`` segments of nearly equal length."""
-    bounds = [length * i // (edits + 1) for i in range(edits + 2)]
-    return list(zip(bounds, bounds[1:], strict=False))
+def least_pieces(line: str, width: int) -> np.ndarray:
+    """For each substring of ``width`` characters: the least hash of its pieces."""
+    chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+    up, down = powers(1 << len(chars).bit_length())
+    sums = np.r_[np.uint64(0), np.cumsum(chars * up[: len(chars)])]
+    size = width if width <= WHOLE_SEGMENT else max(WHOLE_SEGMENT, 2 * width // 3)
+    least = mixed((sums[size:] - sums[:-size]) * down[: len(chars) - size + 1])
+    # Minima of so many neighbours, doubled until two of them cover all pieces.
+    covered, pieces = 1, width - size + 1
+    while 2 * covered <= pieces:
+        least = np.minimum(least[:-covered], least[covered:])
+        covered *= 2
+    return np.minimum(least[: len(least) - pieces + covered], least[pieces - covered :])
 
 
-def own_keys(line: str) -> list[int]:
+def key_of(least: np.ndarray, edits: int, width: int, place: np.ndarray) -> np.ndarray:
+    """Index keys of substrings that are, or may be, segment number ``place``."""
+    return mixed(least + (place.astype(np.uint64) + np.uint64((width << 32) + (edits << 16) + 1)) * np.uint64(BASE))
+
+
+def own_keys(line: str) -> set[int]:
     """Index keys of a line: one for each segment."""
-    n = len(line)
-    return [segment_key(n, i, line[a:b]) for i, (a, b) in enumerate(segments(n, allowed_edits(n)))]
+    edits = allowed_edits(len(line))
+    width, place = len(line) // (edits + 1), np.arange(edits + 1)
+    return set(key_of(least_pieces(line, width)[len(line) * place // (edits + 1)], edits, width, place).tolist())
 
 
-def lookup_keys(line: str) -> set[int]:
-    """Keys of the substrings that may be a segment of a line not longer than this one.
+@lru_cache(maxsize=2048)
+def lookups(length: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``edits, width, starts, places`` of a line's substrings that may be a segment of a line not longer.
 
     With ``i`` segments to its left a segment can have moved by ``i`` places, or
     the edits to its right would not suffice; the same holds from the right end.
     """
-    n, found = len(line), set()
-    for length in range(max(SHORTEST_LINE, n - MAX_EDITS), n + 1):
-        edits, longer = allowed_edits(length), n - length
+    found: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for shorter in range(max(SHORTEST_LINE, length - allowed_edits(length)), length + 1):
+        edits, longer = allowed_edits(shorter), length - shorter
         if longer > edits:
             continue
-        for i, (a, b) in enumerate(segments(length, edits)):
-            right = edits - i
-            first = max(0, a - i, a + longer - right)
-            last = min(n - (b - a), a + i, a + longer + right)
-            found.update(segment_key(length, i, line[at : at + b - a]) for at in range(first, last + 1))
-    return found
+        width, place = shorter // (edits + 1), np.arange(edits + 1)
+        start, right = shorter * place // (edits + 1), edits - place
+        first = np.maximum(np.maximum(0, start - place), start + longer - right)
+        last = np.minimum(np.minimum(length - width, start + place), start + longer + right)
+        if (edits, width) in found:
+            first, last = np.minimum(first, found[edits, width][0]), np.maximum(last, found[edits, width][1])
+        found[edits, width] = first, last
+    ranges = []
+    for (edits, width), (first, last) in found.items():
+        many = np.maximum(0, last - first + 1)
+        places = np.repeat(np.arange(edits + 1), many)
+        ranges.append((edits, width, np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many), places))
+    return ranges
 
 
-def segment_key(length: int, place: int, segment: str) -> int:
-    return xxh64_intdigest(segment.encode("utf-8", "surrogatepass"), length * (MAX_EDITS + 1) + place)
+def lookup_keys(line: str) -> set[int]:
+    """Keys of the substrings that may be a segment of a line not longer than this one."""
+    found: set[int] = set()
+    for edits, width, starts, places in lookups(len(line)):
+        found.update(key_of(least_pieces(line, width)[starts], edits, width, places).tolist())
+    return found
 
 
 def same_length(one: str, other: str) -> int:
@@ -94,13 +145,15 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     end = same_length(one[::-1], other[::-1])
     one, other = one[: len(one) - end], other[: len(other) - end]
     places: dict[str, int] = {}
-    for at, char in enumerate(other):
-        places[char] = places.get(char, 0) | 1 << at + edits
     band = (1 << 2 * edits + 1) - 1
     # Skipping characters of ``other`` costs one edit each.
     reached = [(1 << edits + spent + 1) - (1 << edits) for spent in range(edits + 1)]
     for at, char in enumerate(one):
-        same = places.get(char, 0) >> at & band
+        if at % BLOCK == 0:
+            places.clear()
+            for near in range(max(0, at - edits), min(len(other), at + BLOCK + edits)):
+                places[other[near]] = places.get(other[near], 0) | 1 << near - at + edits
+        same = places.get(char, 0) >> at % BLOCK & band
         before, skipped = 0, 0
         for spent in range(edits + 1):
             now = reached[spent] & same | before | before >> 1 | skipped << 1
@@ -153,8 +206,8 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
         new = np.r_[True, (value[1:] != value[:-1]) | (key[1:] != key[:-1])][: len(value)]
         yield pa.RecordBatch.from_arrays([pa.array(value[shared & new]), pa.array(key[shared & new])], ["value", "line_key"])
 
-    # A line has up to 3 segments and 12 lookups.
-    tasks = max(1 + count * 15 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
+    # Most lines have up to 20 keys.
+    tasks = max(1 + count * 20 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
     sent = lines.select("line_key", "line").mapInArrow(emit, "value bigint, line_key bigint, indexed boolean")
     return sent.repartition(tasks, "value").mapInArrow(meet, "value bigint, line_key bigint")
 

@@ -116,3 +116,40 @@ def test_unlike_texts_without_or_with_equal_ids_keep_their_lines(corpus):
     for doc_id in (None, 7):
         docs = corpus([(doc_id, f"{one}\n{other[::-1]}", "s"), (doc_id, other, "s")])
         assert sorted(r.text for r in line_dedup.drop_repeated_lines(docs).collect()) == sorted([f"{one}\n{other[::-1]}", other])
+
+
+def test_edits_grow_with_the_line():
+    # Made-up lines up to 905 characters, changed at random places.
+    rng = random.Random(5)
+    assert [line_dedup.allowed_edits(n) for n in (20, 36, 225, 900, 90_000)] == [1, 2, 5, 10, 100]
+    for length in [*range(20, 300, 9), 905]:
+        edits = line_dedup.allowed_edits(length)
+        one = "".join(rng.choice("abcdefgh ") for _ in range(length))
+        other = list(one)
+        for at in sorted(rng.sample(range(length), edits), reverse=True):
+            other[at : at + rng.randint(0, 1)] = rng.choice(["x", "y", "xy"[: rng.randint(0, 1)]])
+        one, other = sorted((one, "".join(other)), key=len)
+        away = distance(one, other)
+        assert all(line_dedup.within_edits(one, other, k) == (away <= k) for k in (edits - 1, edits, edits + 1))
+        if len(one) >= line_dedup.SHORTEST_LINE and away <= line_dedup.allowed_edits(len(one)):
+            assert line_dedup.own_keys(one) & line_dedup.lookup_keys(other)
+
+
+def test_families_of_long_lines_equal_all_pairs(corpus):
+    # Made-up lines of 300 characters in families of near copies, each some edits from the one before.
+    rng = random.Random(6)
+    lines = []
+    for _ in range(3):
+        line = "".join(rng.choice("abcdefghijklmnop ") for _ in range(300)).replace(" ", "q", 1).strip()
+        for edits in (0, 2, 4, 5, 9):
+            changed = list(line)
+            for at in rng.sample(range(1, len(line) - 1), edits):
+                changed[at] = "z"
+            line = "".join(changed)
+            lines.append(line)
+    near = [[j for j in range(i) if distance(one, lines[j]) <= line_dedup.allowed_edits(300)] for i, one in enumerate(lines)]
+    root = list(range(len(lines)))
+    for i, links in enumerate(near):
+        root = [min(root[j] for j in (i, *links)) if r in {root[j] for j in (i, *links)} else r for r in root]
+    found = {r.id: r.repeated for r in line_dedup.repeated_lines(corpus([(i, line, "x") for i, line in enumerate(lines)])).collect()}
+    assert found == {i: root[i] != i for i in range(len(lines))}
