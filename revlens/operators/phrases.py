@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import KEY_PHRASES, parse_phrases
+from revlens.operators.joins import broadcast_if_small
 
 
 def key_phrase_entries(review_metrics: DataFrame) -> DataFrame:
@@ -90,3 +91,31 @@ def frequent_phrases(review_metrics: DataFrame, support: float = 0.001, error: f
     total = key_phrase_entries(review_metrics).agg(F.count(F.lit(1)).alias("N")).first()["N"]
     cut = (support - error / 2.0) * float(total)
     return counts.filter(F.col("est_count") >= F.lit(cut)).select("phrase", "est_count")
+
+
+def phrase_ratings(phrases: DataFrame, chunks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean rating of a product's reviews with and without each of its phrases.
+
+    ``phrases`` has ``product_id, phrase``; ``chunks`` has ``review_id, product_id,
+    rating, chunk``. A review counts once for a phrase however often it has the
+    chunk. Phrases without a mention and products without a review stay; a mean
+    over no ratings is null.
+    """
+    wanted = phrases.select("product_id", "phrase").distinct()
+    said = chunks.select("product_id", F.col("chunk").alias("phrase"), "review_id", "rating")
+    mentions = (
+        said.join(broadcast_if_small(wanted), ["product_id", "phrase"], "left_semi")
+        .distinct()
+        .groupBy("product_id", "phrase")
+        .agg(F.count(F.lit(1)).alias("mentions"), F.sum("rating").alias("with_sum"), F.count("rating").alias("with_n"))
+    )
+    totals = reviews.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("num_reviews"), F.sum("rating").alias("all_sum"), F.count("rating").alias("all_n")
+    )
+    number = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("num_reviews", "mentions", "with_sum", "with_n", "all_sum", "all_n")}
+    joined = wanted.join(mentions, ["product_id", "phrase"], "left").join(totals, "product_id", "left").withColumns(number)
+    return joined.select(
+        "product_id", "phrase", "num_reviews", "mentions",
+        F.try_divide("with_sum", "with_n").alias("mention_rating"),
+        F.try_divide(F.col("all_sum") - F.col("with_sum"), F.col("all_n") - F.col("with_n")).alias("other_rating"),
+    )

@@ -29,6 +29,10 @@ COLUMNS = {
     "review_metrics": [("review_id", "bigint"), ("metric_type", "string"), ("metric", "string")],
     "product_metrics": [("product_id", "string"), ("metric_type", "string"), ("metric", "string")],
     "attempts": [("product_id", "string"), ("status", "string")],
+    "category_summaries": [
+        ("file_name", "string"), ("category", "string"), ("num_reviews", "bigint"), ("rating_sum", "double"),
+        ("num_ratings", "bigint"), ("products", "binary"), ("helpfulness", "binary"),
+    ],
     "rejects": [("file_name", "string"), ("record_no", "bigint"), ("reason", "string"), ("fields", "map<string,string>")],
 }
 # DDL schema of every store table.

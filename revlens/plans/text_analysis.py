@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import terms, text
+from revlens.operators import phrases, reports, terms, text
 from revlens.operators.checkpoints import materialize
 from revlens.sources.tables import Tables
 
@@ -68,6 +68,15 @@ def chunk_terms(reviews: DataFrame, lemmas: DataFrame, lexicon: DataFrame) -> Da
     return chunks.select("product_id", "review_id", F.col("chunk").alias("term"))
 
 
+def topic_phrase_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's stored topic phrases with the ratings of its reviews that mention them, and of the others."""
+    t = Tables(spark, folder)
+    parted = text.by_review(t.reviews.select("review_id", "product_id", "rating", "summary"))
+    carry = ("product_id", "rating")
+    chunks = text.chunk_phrases(text.annotate(parted, t.lemmas, t.lexicon, carry=carry), carry=carry)
+    return phrases.phrase_ratings(reports.topic_rows(t.product_metrics), chunks, t.reviews)
+
+
 def product_chunk_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tf = materialize(terms.term_frequencies(chunk_terms(t.reviews, t.lemmas, t.lexicon)))
