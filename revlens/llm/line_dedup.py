@@ -52,19 +52,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=32)
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of ``BASE`` and of its inverse, modulo 2**64."""
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)]) for base in (BASE, UNBASE))
 
 
-def least_pieces(line: str, width: int) -> np.ndarray:
-    """For each substring of ``width`` characters: the least hash of its pieces."""
+def running_hash(line: str) -> np.ndarray:
+    """Hash of each beginning of a line, the empty one first; differences of two give the hashes of pieces."""
     chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
-    up, down = powers(1 << len(chars).bit_length())
-    sums = np.r_[np.uint64(0), np.cumsum(chars * up[: len(chars)])]
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum(chars * powers(1 << len(chars).bit_length())[0][: len(chars)], out=sums[1:])
+    return sums
+
+
+def least_pieces(sums: np.ndarray, width: int) -> np.ndarray:
+    """For each substring of ``width`` characters: the least hash of its pieces."""
     size = width if width <= WHOLE_SEGMENT else max(WHOLE_SEGMENT, 2 * width // 3)
-    least = mixed((sums[size:] - sums[:-size]) * down[: len(chars) - size + 1])
+    down = powers(1 << (len(sums) - 1).bit_length())[1]
+    least = mixed((sums[size:] - sums[:-size]) * down[: len(sums) - size])
     # Minima of so many neighbours, doubled until two of them cover all pieces.
     covered, pieces = 1, width - size + 1
     while 2 * covered <= pieces:
@@ -73,21 +79,14 @@ def least_pieces(line: str, width: int) -> np.ndarray:
     return np.minimum(least[: len(least) - pieces + covered], least[pieces - covered :])
 
 
-def key_of(least: np.ndarray, edits: int, width: int, place: np.ndarray) -> np.ndarray:
-    """Index keys of substrings that are, or may be, segment number ``place``."""
-    return mixed(least + (place.astype(np.uint64) + np.uint64((width << 32) + (edits << 16) + 1)) * np.uint64(BASE))
-
-
-def own_keys(line: str) -> set[int]:
-    """Index keys of a line: one for each segment."""
-    edits = allowed_edits(len(line))
-    width, place = len(line) // (edits + 1), np.arange(edits + 1)
-    return set(key_of(least_pieces(line, width)[len(line) * place // (edits + 1)], edits, width, place).tolist())
+def salts(edits: int, width: int, places: np.ndarray) -> np.ndarray:
+    """What tells the keys of segment numbers ``places`` apart, and those of other segment lengths."""
+    return (places.astype(np.uint64) + np.uint64((width << 32) + (edits << 16) + 1)) * np.uint64(BASE)
 
 
 @lru_cache(maxsize=2048)
-def lookups(length: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``edits, width, starts, places`` of a line's substrings that may be a segment of a line not longer.
+def lookups(length: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """``width, starts, salts`` of a line's substrings that may be a segment of a line not longer.
 
     With ``i`` segments to its left a segment can have moved by ``i`` places, or
     the edits to its right would not suffice; the same holds from the right end.
@@ -107,17 +106,33 @@ def lookups(length: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
     ranges = []
     for (edits, width), (first, last) in found.items():
         many = np.maximum(0, last - first + 1)
-        places = np.repeat(np.arange(edits + 1), many)
-        ranges.append((edits, width, np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many), places))
+        starts = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        ranges.append((width, starts, salts(edits, width, np.repeat(np.arange(edits + 1), many))))
     return ranges
 
 
-def lookup_keys(line: str) -> set[int]:
+@lru_cache(maxsize=2048)
+def own_segments(length: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """``width, starts, salts`` of a line's own segments."""
+    edits = allowed_edits(length)
+    width, place = length // (edits + 1), np.arange(edits + 1)
+    return width, length * place // (edits + 1), salts(edits, width, place)
+
+
+def keys_at(line: str, substrings: list[tuple[int, np.ndarray, np.ndarray]], sums: np.ndarray | None = None) -> set[int]:
+    """Index keys of the given substrings of a line."""
+    sums = running_hash(line) if sums is None else sums
+    return {key for width, starts, salt in substrings for key in mixed(least_pieces(sums, width)[starts] + salt).tolist()}
+
+
+def own_keys(line: str, sums: np.ndarray | None = None) -> set[int]:
+    """Index keys of a line: one for each segment."""
+    return keys_at(line, [own_segments(len(line))], sums)
+
+
+def lookup_keys(line: str, sums: np.ndarray | None = None) -> set[int]:
     """Keys of the substrings that may be a segment of a line not longer than this one."""
-    found: set[int] = set()
-    for edits, width, starts, places in lookups(len(line)):
-        found.update(key_of(least_pieces(line, width)[starts], edits, width, places).tolist())
-    return found
+    return keys_at(line, lookups(len(line)), sums)
 
 
 def same_length(one: str, other: str) -> int:
@@ -180,8 +195,9 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
             once = dict(zip(batch.column("line_key").to_pylist(), batch.column("line").to_pylist(), strict=True))
             values, keys, indexed = [], [], []
             for key, line in once.items():
-                own = own_keys(line)
-                looked_up = lookup_keys(line).difference(own)
+                sums = running_hash(line)
+                own = own_keys(line, sums)
+                looked_up = lookup_keys(line, sums).difference(own)
                 values += [*own, *looked_up]
                 keys += [key] * (len(own) + len(looked_up))
                 indexed += [True] * len(own) + [False] * len(looked_up)
