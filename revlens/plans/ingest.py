@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import loading
+from revlens.operators import loading, rating_breaks
 from revlens.operators.joins import broadcast_if_small
 from revlens.operators.records import fold_records, project_reviews, split_rejects
 from revlens.operators.sequence import DEFAULT_BLOCK
@@ -216,3 +216,9 @@ def repair_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews missing from the folder's loaded files, appended from its dump lines."""
     store = ReviewStore(spark, new_run_folder(spark, "repair"), base=folder)
     return repair(store, Tables(spark, folder).dump_lines).reviews.select(*REVIEW_COLUMNS)
+
+
+def find_rating_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """When each product's ratings changed most, to spot products that got better or worse."""
+    records = fold_records(Tables(spark, folder).dump_lines)
+    return rating_breaks.find_rating_breaks(rating_breaks.timed_ratings(records))

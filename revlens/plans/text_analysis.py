@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import phrases, reports, terms, text
+from revlens.operators import coverage, phrases, reports, terms, text
 from revlens.operators.checkpoints import materialize
 from revlens.sources.tables import Tables
 
@@ -77,6 +77,12 @@ def topic_phrase_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.phrase_ratings(reports.topic_rows(t.product_metrics), chunks, t.reviews)
 
 
+def summarize_products(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 200 tokens for each product, by the sentences that cover what most of its reviewers write about."""
+    t = Tables(spark, folder)
+    return coverage.summarize_products(t.reviews, t.stop_words)
+
+
 def product_chunk_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tf = materialize(terms.term_frequencies(chunk_terms(t.reviews, t.lemmas, t.lexicon)))
