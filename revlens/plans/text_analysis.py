@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import coverage, phrases, reports, terms, text
+from revlens.operators import context_tags, coverage, phrases, reports, terms, text
 from revlens.operators.checkpoints import materialize
 from revlens.sources.tables import Tables
 
@@ -41,6 +41,12 @@ def tag_parts_of_speech(spark: SparkSession, folder: str) -> DataFrame:
     return tagged_tokens(spark, folder).select("review_id", "position", "lemma", "pos")
 
 
+def tag_words_by_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``tag_parts_of_speech``, but words missing from the lexicon get a tag learned from how all reviews use them."""
+    t = Tables(spark, folder)
+    return context_tags.tag_by_context(t.reviews, t.lemmas, t.lexicon)
+
+
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """Unigrams: every review's lemmas without English stop words, repeats kept."""
     t = Tables(spark, folder)
