@@ -342,10 +342,12 @@ def audit_constraints(
         )
 
     def orphan(df: DataFrame, key: str, parent: DataFrame, rule: str) -> DataFrame:
+        # Rows are counted per key first, so a key that most rows share reaches the join once.
         return (
-            df.select(key)
+            df.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("c"))
             .join(parent.select(key).distinct(), key, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
+            .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("violations"))
             .select(F.lit(rule).alias("rule"), "violations")
         )
 
