@@ -171,18 +171,16 @@ def approx_top_key_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_helpfulness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Quartiles and 90th percentile of helpfulness per category, by ``percentile_approx``."""
+    """Quartiles and 90th percentile of helpfulness per category, from sketches with ranks within about 0.4%.
+
+    Reviews are summarized per product, so a product with most reviews reaches the join as one row.
+    """
     t = Tables(spark, folder)
-    qs = [0.25, 0.5, 0.75, 0.9]
-    values = (
-        t.reviews.filter(F.col("helpfulness").isNotNull())
-        .select("product_id", "helpfulness")
-        .join(t.products.select("product_id", F.lower("category").alias("category")), "product_id")
-    )
-    agg = values.groupBy("category").agg(F.percentile_approx("helpfulness", qs, 10_000).alias("vals"))
-    return agg.select(
-        "category", F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("vals").alias("value"))).alias("z")
-    ).select("category", F.col("z.q").cast("double").alias("q"), F.col("z.value").cast("double").alias("value"))
+    sketches = t.reviews.where("helpfulness IS NOT NULL").groupBy("product_id").agg(F.kll_sketch_agg_double("helpfulness", 800).alias("values"))
+    categories = t.products.select("product_id", F.lower("category").alias("category"))
+    merged = sketches.join(categories, "product_id").groupBy("category").agg(F.kll_merge_agg_double("values", 800).alias("values"))
+    quantiles = (F.struct(F.lit(q).alias("q"), F.kll_sketch_get_quantile_double("values", F.lit(q)).alias("value")) for q in (0.25, 0.5, 0.75, 0.9))
+    return merged.select("category", F.explode(F.array(*quantiles)).alias("z")).select("category", "z.q", "z.value")
 
 
 def approx_distinct_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
