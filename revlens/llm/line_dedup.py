@@ -6,8 +6,9 @@ by its segments and looks up those of its substrings that can be a segment of a
 line of equal or slightly smaller length. A long segment is known by one shorter
 piece of it, the one with the least hash: substrings that begin a few places apart
 mostly have the same one, so the index grows with ``k`` and not with its cube.
-Lines that meet are compared with a bit-parallel edit distance that follows only
-the diagonals within ``k``.
+Lines of one length have their keys worked out together. Of lines that meet, those
+whose characters alone differ too much are left out; the others are compared by how
+far each number of edits reaches on the diagonals within ``k`` (Ukkonen, 1985).
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ WHOLE_SEGMENT = 16
 # Odd multipliers of the piece hashes, with the inverse of the first modulo 2**64.
 BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 UNBASE = pow(BASE, -1, 2**64)
-# Characters that the edit distance looks up at a time.
-BLOCK = 4096
+# Characters of equally long lines that are hashed together.
+HASHED_CHARS = 1_000_000
+# Characters are counted in so many classes, in groups of at least so many lines.
+CLASSES, COUNTED_GROUP = 64, 4
 # Rows of the segment index that one task sorts in memory, 17 bytes each.
 TASK_ENTRIES = 4_000_000
 
@@ -58,25 +61,32 @@ def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)]) for base in (BASE, UNBASE))
 
 
-def running_hash(line: str) -> np.ndarray:
-    """Hash of each beginning of a line, the empty one first; differences of two give the hashes of pieces."""
-    chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
-    sums = np.zeros(len(chars) + 1, np.uint64)
-    np.cumsum(chars * powers(1 << len(chars).bit_length())[0][: len(chars)], out=sums[1:])
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def running_hash(lines: list[str]) -> np.ndarray:
+    """For equally long lines: hash of each beginning, the empty one first; differences of two give the hashes of pieces."""
+    chars = code_points("".join(lines)).reshape(len(lines), -1).astype(np.uint64) + np.uint64(1)
+    length = chars.shape[1]
+    sums = np.zeros((len(lines), length + 1), np.uint64)
+    np.cumsum(chars * powers(1 << length.bit_length())[0][:length], axis=1, out=sums[:, 1:])
     return sums
 
 
 def least_pieces(sums: np.ndarray, width: int) -> np.ndarray:
-    """For each substring of ``width`` characters: the least hash of its pieces."""
+    """For each line and each of its substrings of ``width`` characters: the least hash of the substring's pieces."""
     size = width if width <= WHOLE_SEGMENT else max(WHOLE_SEGMENT, 2 * width // 3)
-    down = powers(1 << (len(sums) - 1).bit_length())[1]
-    least = mixed((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+    length = sums.shape[1] - 1
+    down = powers(1 << length.bit_length())[1]
+    least = mixed((sums[:, size:] - sums[:, :-size]) * down[: length + 1 - size])
     # Minima of so many neighbours, doubled until two of them cover all pieces.
     covered, pieces = 1, width - size + 1
     while 2 * covered <= pieces:
-        least = np.minimum(least[:-covered], least[covered:])
+        least = np.minimum(least[:, :-covered], least[:, covered:])
         covered *= 2
-    return np.minimum(least[: len(least) - pieces + covered], least[pieces - covered :])
+    return np.minimum(least[:, : least.shape[1] - pieces + covered], least[:, pieces - covered :])
 
 
 def salts(edits: int, width: int, places: np.ndarray) -> np.ndarray:
@@ -85,8 +95,8 @@ def salts(edits: int, width: int, places: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2048)
-def lookups(length: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """``width, starts, salts`` of a line's substrings that may be a segment of a line not longer.
+def lookups(length: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``edits, width, starts, places`` of a line's substrings that may be segment number ``places`` of a line not longer.
 
     With ``i`` segments to its left a segment can have moved by ``i`` places, or
     the edits to its right would not suffice; the same holds from the right end.
@@ -107,40 +117,55 @@ def lookups(length: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     for (edits, width), (first, last) in found.items():
         many = np.maximum(0, last - first + 1)
         starts = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
-        ranges.append((width, starts, salts(edits, width, np.repeat(np.arange(edits + 1), many))))
+        ranges.append((edits, width, starts, np.repeat(np.arange(edits + 1), many)))
     return ranges
 
 
-@lru_cache(maxsize=2048)
-def own_segments(length: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """``width, starts, salts`` of a line's own segments."""
-    edits = allowed_edits(length)
-    width, place = length // (edits + 1), np.arange(edits + 1)
-    return width, length * place // (edits + 1), salts(edits, width, place)
-
-
-def keys_at(line: str, substrings: list[tuple[int, np.ndarray, np.ndarray]], sums: np.ndarray | None = None) -> set[int]:
-    """Index keys of the given substrings of a line."""
-    sums = running_hash(line) if sums is None else sums
-    return {key for width, starts, salt in substrings for key in mixed(least_pieces(sums, width)[starts] + salt).tolist()}
-
+def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``line, key, indexed``: index keys of equally long lines, each line by its place in the list.
 
-def own_keys(line: str, sums: np.ndarray | None = None) -> set[int]:
+    A line is ``indexed`` by its own segments. The other keys are those of its substrings that
+    may be a segment of a line not longer; neighbours with the same key give it once.
+    """
+    sums, length = running_hash(lines), len(lines[0])
+    own_edits = allowed_edits(length)
+    own_width, segments = length // (own_edits + 1), np.arange(own_edits + 1)
+    own = mixed(least_pieces(sums, own_width)[:, length * segments // (own_edits + 1)] + salts(own_edits, own_width, segments))
+    found = [(np.repeat(np.arange(len(lines)), own.shape[1]), own.ravel(), np.ones(own.size, bool))]
+    for edits, width, starts, places in lookups(length):
+        keys = mixed(least_pieces(sums, width)[:, starts] + salts(edits, width, places))
+        new = np.ones(keys.shape, bool)
+        new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+        if (edits, width) == (own_edits, own_width):
+            new &= keys != own[:, places]
+        line, at = np.nonzero(new)
+        found.append((line, keys[line, at], np.zeros(len(line), bool)))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def own_keys(line: str) -> set[int]:
     """Index keys of a line: one for each segment."""
-    return keys_at(line, [own_segments(len(line))], sums)
+    _, keys, indexed = line_keys([line])
+    return set(keys[indexed].tolist())
 
 
-def lookup_keys(line: str, sums: np.ndarray | None = None) -> set[int]:
-    """Keys of the substrings that may be a segment of a line not longer than this one."""
-    return keys_at(line, lookups(len(line)), sums)
+def lookup_keys(line: str) -> set[int]:
+    """Keys by which a line meets lines not longer than itself, its own among them."""
+    return set(line_keys([line])[1].tolist())
 
 
-def same_length(one: str, other: str) -> int:
-    """Length of the common beginning of two texts."""
-    low, high = 0, min(len(one), len(other))
+def same_length(one: str, other: str, at: int = 0, other_at: int = 0) -> int:
+    """Length of the common beginning of two texts, read from the given places on."""
+    most = min(len(one) - at, len(other) - other_at)
+    low, step = 0, 1
+    while low < most and one[at + low : at + low + step] == other[other_at + low : other_at + low + step]:
+        low, step = low + step, 2 * step
+    if low >= most:
+        return max(0, most)
+    high = min(most, low + step - 1)
     while low < high:
         middle = (low + high + 1) // 2
-        if one[low:middle] == other[low:middle]:
+        if one[at + low : at + middle] == other[other_at + low : other_at + middle]:
             low = middle
         else:
             high = middle - 1
@@ -150,33 +175,27 @@ def same_length(one: str, other: str) -> int:
 def within_edits(one: str, other: str, edits: int) -> bool:
     """Whether two texts are at most ``edits`` insertions, deletions or changes apart.
 
-    For each number of edits spent, one bit per diagonal of the band tells whether
-    the texts can be matched up to the current character on that diagonal.
+    For each number of edits spent, ``reached`` tells how much of ``one`` can be matched
+    on each diagonal from which the edits left still lead to the end.
     """
-    if abs(len(one) - len(other)) > edits:
+    longer = len(other) - len(one)
+    if abs(longer) > edits:
         return False
-    start = same_length(one, other)
-    one, other = one[start:], other[start:]
-    end = same_length(one[::-1], other[::-1])
-    one, other = one[: len(one) - end], other[: len(other) - end]
-    places: dict[str, int] = {}
-    band = (1 << 2 * edits + 1) - 1
-    # Skipping characters of ``other`` costs one edit each.
-    reached = [(1 << edits + spent + 1) - (1 << edits) for spent in range(edits + 1)]
-    for at, char in enumerate(one):
-        if at % BLOCK == 0:
-            places.clear()
-            for near in range(max(0, at - edits), min(len(other), at + BLOCK + edits)):
-                places[other[near]] = places.get(other[near], 0) | 1 << near - at + edits
-        same = places.get(char, 0) >> at % BLOCK & band
-        before, skipped = 0, 0
-        for spent in range(edits + 1):
-            now = reached[spent] & same | before | before >> 1 | skipped << 1
-            before, reached[spent] = reached[spent], now & band
-            skipped = reached[spent]
-        if not any(reached):
-            return False
-    return bool(reached[edits] >> len(other) - len(one) + edits & 1)
+    reached = {0: same_length(one, other)}
+    for spent in range(1, edits + 1):
+        if reached.get(longer, -1) >= len(one):
+            return True
+        left, now = edits - spent, {}
+        for diagonal in range(max(-spent, longer - left), min(spent, longer + left) + 1):
+            at = max(reached.get(diagonal, -2) + 1, reached.get(diagonal - 1, -1), reached.get(diagonal + 1, -2) + 1)
+            at = min(at, len(one), len(other) - diagonal)
+            if at < 0 or at + diagonal < 0:
+                continue
+            if at < len(one) and at + diagonal < len(other) and one[at] == other[at + diagonal]:
+                at += same_length(one, other, at, at + diagonal)
+            now[diagonal] = at
+        reached = now
+    return reached.get(longer, -1) >= len(one)
 
 
 def document_lines(docs: DataFrame, id_col: str) -> DataFrame:
@@ -193,18 +212,18 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             once = dict(zip(batch.column("line_key").to_pylist(), batch.column("line").to_pylist(), strict=True))
-            values, keys, indexed = [], [], []
+            by_length: dict[int, list[int]] = {}
             for key, line in once.items():
-                sums = running_hash(line)
-                own = own_keys(line, sums)
-                looked_up = lookup_keys(line, sums).difference(own)
-                values += [*own, *looked_up]
-                keys += [key] * (len(own) + len(looked_up))
-                indexed += [True] * len(own) + [False] * len(looked_up)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(values, np.uint64).view(np.int64)), pa.array(keys, pa.int64()), pa.array(indexed, pa.bool_())],
-                ["value", "line_key", "indexed"],
-            )
+                by_length.setdefault(len(line), []).append(key)
+            found = []
+            for length, keys in by_length.items():
+                many = max(1, HASHED_CHARS // length)
+                for part in (keys[at : at + many] for at in range(0, len(keys), many)):
+                    line, value, indexed = line_keys([once[key] for key in part])
+                    found.append((value.view(np.int64), np.array(part, np.int64)[line], indexed))
+            if found:
+                columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["value", "line_key", "indexed"])
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (kept := list(batches)):
@@ -228,36 +247,50 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
     return sent.repartition(tasks, "value").mapInArrow(meet, "value bigint, line_key bigint")
 
 
-def compare_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within runs of rows of the same ``value``.
+def near_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Links between lines few edits apart, by their places in the list.
 
     Lines already linked through others are not compared again, so a family of
-    near copies costs about one comparison per line, not one per pair.
+    near copies costs about one comparison per line, not one per pair. An edit
+    changes the counts of at most two characters by one, so most unlike lines are
+    told apart by their counts.
     """
+    order = sorted(range(len(lines)), key=lambda i: len(lines[i]))
+    lengths = np.array([len(lines[i]) for i in order])
+    edits = np.array([allowed_edits(length) for length in lengths.tolist()])
+    first = np.searchsorted(lengths, lengths - edits)
+    counts = None
+    if len(lines) >= COUNTED_GROUP:
+        counts = np.stack([np.bincount(code_points(lines[i]) % CLASSES, minlength=CLASSES) for i in order]).astype(np.int32)
+    family = np.arange(len(lines))
+    for i in range(1, len(lines)):
+        before = np.arange(first[i], i)
+        if counts is not None:
+            apart = np.abs(counts[first[i] : i] - counts[i]).sum(axis=1) + lengths[i] - lengths[before]
+            before = before[apart <= 2 * edits[before]]
+        for j in before.tolist():
+            if family[i] != family[j] and within_edits(lines[order[j]], lines[order[i]], int(edits[j])):
+                family[family == family[i]] = family[j]
+                yield order[i], order[j]
+
+
+def compare_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within runs of rows of the same ``value``."""
 
-    def groups() -> Iterator[list[tuple[int, str]]]:
-        last, members = None, []
+    def groups() -> Iterator[tuple[list[int], list[str]]]:
+        last, keys, lines = None, [], []
         for batch in batches:
             for value, key, line in zip(*(batch.column(c).to_pylist() for c in ("value", "line_key", "line")), strict=True):
                 if value != last:
-                    yield members
-                    last, members = value, []
-                members.append((key, line))
-        yield members
+                    yield keys, lines
+                    last, keys, lines = value, [], []
+                keys.append(key)
+                lines.append(line)
+        yield keys, lines
 
     links: set[tuple[int, int]] = set()
-    for members in groups():
-        families: list[list[tuple[int, str]]] = []
-        for key, line in members:
-            apart, joined = [], [(key, line)]
-            for family in families:
-                near = next((k for k, other in family if within_edits(line, other, allowed_edits(min(len(line), len(other))))), None)
-                if near is None:
-                    apart.append(family)
-                else:
-                    links.add((min(key, near), max(key, near)))
-                    joined += family
-            families = [*apart, joined]
+    for keys, lines in groups():
+        links.update((min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in near_pairs(lines))
         if len(links) > 100_000:
             yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links])
             links.clear()

@@ -153,3 +153,15 @@ def test_families_of_long_lines_equal_all_pairs(corpus):
         root = [min(root[j] for j in (i, *links)) if r in {root[j] for j in (i, *links)} else r for r in root]
     found = {r.id: r.repeated for r in line_dedup.repeated_lines(corpus([(i, line, "x") for i, line in enumerate(lines)])).collect()}
     assert found == {i: root[i] != i for i in range(len(lines))}
+
+
+def test_unlike_lines_with_a_common_part_are_told_apart_by_their_characters(monkeypatch):
+    # Made-up lines: the same 40 characters, then 160 of their own; every tenth is a near copy of the line before it.
+    rng, lines, compared = random.Random(4), [], []
+    for i in range(200):
+        own = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", [rng.random() ** 3 for _ in range(27)], k=160))
+        lines.append(f"{lines[-1][:-1]}#" if i % 10 == 9 else f"This part stands in all of these lines: {own}")
+    within = line_dedup.within_edits
+    monkeypatch.setattr(line_dedup, "within_edits", lambda *pair: compared.append(pair) or within(*pair))
+    assert {tuple(sorted(pair)) for pair in line_dedup.near_pairs(lines)} == {(i - 1, i) for i in range(9, 200, 10)}
+    assert len(compared) < 100
