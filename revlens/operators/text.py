@@ -28,6 +28,8 @@ SENTENCE_BREAK = r"(?<=[.!?])\s+"
 # Punctuation split off the ends of words by the sentence tokenizer.
 CONTEXT_CHARS = "()?!.,"
 DEFAULT_POS = "NN"
+# Characters of reviews for one task. Their token rows take up to a hundred times as much memory.
+TASK_CHARS = 2_000_000
 
 
 def by_review(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -35,13 +37,16 @@ def by_review(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Text work costs CPU per character, not per stored byte, so the partition
     count is set explicitly: twice the session's shuffle partitions by
-    default. Being different from the shuffle partition count also keeps
+    default, and more if a task would get over ``TASK_CHARS`` characters of
+    ``summary``, so that its token rows are sorted in memory. Being different from the shuffle partition count also keeps
     this exchange from being dropped when the input already comes out of a
     join on ``review_id``, where adaptive execution could merge it into a
     few tasks.
     """
-    n = partitions or 2 * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return reviews.repartition(n, "review_id")
+    if partitions is None:
+        chars = reviews.agg(F.sum(F.char_length("summary"))).first()[0] or 0
+        partitions = max(2 * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // TASK_CHARS))
+    return reviews.repartition(partitions, "review_id")
 
 
 def _class_escape(chars: str) -> str:

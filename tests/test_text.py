@@ -56,3 +56,12 @@ def test_pairs_in_order(spark):
     t = tagged(spark, [("b", "NN"), ("a", "JJ")])
     pairs = text.lemma_pos_pairs(t).first().pairs
     assert [(p.lemma, p.pos) for p in pairs] == [("b", "NN"), ("a", "JJ")]
+
+
+def test_text_work_gets_more_tasks_with_more_text(spark, monkeypatch):
+    reviews = spark.createDataFrame([(i, "Good sound. " * 10) for i in range(50)], "review_id bigint, summary string")
+    least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert text.by_review(reviews).rdd.getNumPartitions() == least
+    monkeypatch.setattr(text, "TASK_CHARS", 100)
+    assert text.by_review(reviews).rdd.getNumPartitions() == 60
+    assert text.by_review(reviews.where("summary IS NULL")).rdd.getNumPartitions() == least
