@@ -33,6 +33,8 @@ TIME = "review/time"
 SEPARATOR, PRODUCT, RATING, SECONDS, OTHER = range(5)
 # What the state keeps of a line.
 LINE = np.dtype([("line_no", "<i8"), ("field", "<i1"), ("value", "<f8")])
+# Lines put together at a time, which takes several times the memory of the lines.
+LINES_AT_ONCE = 100_000
 CHANGES = "file_name string, seconds bigint, rating double, n bigint"
 TRENDS = "category string, month date, num_reviews bigint, mean_rating double"
 
@@ -62,28 +64,51 @@ def counted_records(lines: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"seconds": table[SECONDS].astype("int64"), "rating": table[RATING]})
 
 
+def in_order(lines: np.ndarray, following: int) -> np.ndarray:
+    """Lines from number ``following`` on, sorted by number; the first of repeated lines holds."""
+    numbers = lines["line_no"]
+    if not (numbers[1:] > numbers[:-1]).all():
+        lines = lines[np.argsort(numbers, kind="stable")]
+        numbers = lines["line_no"]
+        repeated = numbers[1:] == numbers[:-1]
+        if repeated.any():
+            lines = lines[np.r_[True, ~repeated]]
+    return lines[np.searchsorted(lines["line_no"], following) :]
+
+
+def still_open(lines: np.ndarray) -> np.ndarray:
+    """The last line for each field, which is enough of an open record."""
+    last = {int(field): i for i, field in enumerate(lines["field"]) if field != OTHER}
+    return lines[sorted(last.values())]
+
+
 def assemble(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in lines of one file; send records found, and take back what was sent of a record that grew."""
-    none = np.zeros(0, LINE)
-    following, opened, waiting = state.get if state.exists else (1, b"", b"")
-    opened, waiting = np.frombuffer(opened, LINE), np.frombuffer(waiting, LINE)
-    arrived = [frame[["line_no", "field", "value"]].to_records(index=False).astype(LINE) for frame in frames]
-    lines = np.concatenate([waiting, *arrived])
-    lines = lines[np.unique(lines["line_no"], return_index=True)[1]]
-    lines = lines[lines["line_no"] >= following]
-    in_turn = lines["line_no"] == following + np.arange(len(lines))
-    ready, waiting = lines[in_turn], lines[~in_turn]
-    if len(ready):
-        whole = np.concatenate([opened, ready])
-        for records, n in ((counted_records(whole), 1), (counted_records(opened), -1)):
-            if len(records):
-                yield records.assign(file_name=key[0], n=n)[["file_name", "seconds", "rating", "n"]]
+    """Take in lines of one file; send records found, and take back what was sent of a record that grew.
+
+    Lines are kept as plain numbers, and only ``LINES_AT_ONCE`` of them are put together at a time.
+    """
+    following, before, waiting = state.get if state.exists else (1, b"", b"")
+    before, waiting = np.frombuffer(before, LINE), np.frombuffer(waiting, LINE)
+    arrived = (frame[["line_no", "field", "value"]].to_records(index=False).astype(LINE) for frame in frames)
+    lines = in_order(np.concatenate([waiting, *arrived]), following)
+    ready = int(np.count_nonzero(lines["line_no"] == following + np.arange(len(lines))))
+
+    def changes(records: np.ndarray, n: int) -> Iterator[pd.DataFrame]:
+        counted = counted_records(records)
+        if len(counted):
+            yield counted.assign(file_name=key[0], n=n)[["file_name", "seconds", "rating", "n"]]
+
+    opened = before
+    for start in range(0, ready, LINES_AT_ONCE):
+        whole = np.concatenate([opened, lines[start : min(start + LINES_AT_ONCE, ready)]])
         ends = np.flatnonzero(whole["field"] == SEPARATOR)
-        opened = whole[ends[-1] + 1 :] if len(ends) else whole
-        # One line for each field is enough of the open record.
-        last = {int(field): i for i, field in enumerate(opened["field"]) if field != OTHER}
-        opened = opened[sorted(last.values())] if last else none
-    state.update((int(following + len(ready)), opened.tobytes(), waiting.tobytes()))
+        ended = int(ends[-1]) + 1 if len(ends) else 0
+        yield from changes(whole[:ended], 1)
+        opened = still_open(whole[ended:])
+    if ready:
+        yield from changes(opened, 1)
+        yield from changes(before, -1)
+    state.update((int(following + ready), opened.tobytes(), lines[ready:].tobytes()))
 
 
 def written_month(seconds: str) -> Column:

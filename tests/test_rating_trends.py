@@ -1,15 +1,18 @@
 import random
 import tempfile
+import tracemalloc
 from collections import defaultdict
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from brute import is_number, records_of
 from conftest import folder
 from revlens.sources.tables import read_table
 from revlens.streaming.ingest_stream import LINE_SCHEMA
-from revlens.streaming.rating_trends import rating_trends, stream_rating_trends
+from revlens.streaming.rating_trends import OTHER, PRODUCT, RATING, SECONDS, SEPARATOR, assemble, rating_trends, stream_rating_trends
 
 
 def expected_trends(lines):
@@ -50,3 +53,30 @@ def test_arrivals_in_pieces_and_restarts(spark):
     assert found_trends(report) == expected_trends(lines)
     # Nothing new arrived, so nothing changes.
     assert found_trends(rating_trends(spark, arriving, work)) == expected_trends(lines)
+
+
+class KeptState:
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_long_files_take_little_memory_per_line():
+    # Made-up records of five lines, in blocks that arrive out of turn.
+    records, block = 100_000, 10_000
+    field = np.tile([PRODUCT, RATING, SECONDS, OTHER, SEPARATOR], records)
+    number = np.arange(1, len(field) + 1)
+    value = np.select([field == PRODUCT, field == RATING, field == SECONDS], [1.0, number % 5 + 1.0, number * 1.0], np.nan)
+    lines = pd.DataFrame({"line_no": number, "field": field, "value": value})
+    starts = random.Random(2).sample(range(0, len(lines), block), len(lines) // block)
+    state, n, seconds = KeptState(), 0, 0
+    tracemalloc.start()
+    for changes in assemble(("a.txt.gz",), (lines[start : start + block] for start in starts), state):
+        n += changes["n"].sum()
+        seconds += (changes["seconds"] * changes["n"]).sum()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n, seconds) == (records, number[field == SECONDS].sum())
+    assert state.get == (len(lines) + 1, b"", b"")
+    assert peak < 80 * len(lines)
