@@ -65,3 +65,19 @@ def test_text_work_gets_more_tasks_with_more_text(spark, monkeypatch):
     monkeypatch.setattr(text, "TASK_CHARS", 100)
     assert text.by_review(reviews).rdd.getNumPartitions() == 60
     assert text.by_review(reviews.where("summary IS NULL")).rdd.getNumPartitions() == least
+
+
+def test_chunks_of_whole_texts_equal_those_of_tagged_words(spark, monkeypatch):
+    # Made-up texts with odd spaces, capitals and signs.
+    texts = ["Great\u00a0sound, big  RED Fox\x0bden!", "ΟΔΟΣ big big.", None, " ", "big", "the big-bad fox 42 runs İn dens", "big 7 fox"]
+    reviews = spark.createDataFrame([(i, f"p{i}", text) for i, text in enumerate(texts)], "review_id bigint, product_id string, summary string")
+    lemmas = spark.createDataFrame([("dens", "den"), ("dens", "zen"), (None, "x")], "token string, lemma string")
+    lexicon = spark.createDataFrame([("big", "JJ"), ("red", "JJ"), ("the", "DT"), ("runs", "VB")], "token string, pos string")
+    carry = ("product_id",)
+    tagged = text.chunk_phrases(text.annotate(reviews, lemmas, lexicon, carry=carry), carry=carry)
+    expected = sorted(map(tuple, tagged.select("review_id", "product_id", "chunk").collect()))
+    whole = text.chunks(reviews, lemmas, lexicon, carry)
+    assert expected and sorted(map(tuple, whole.collect())) == expected
+    assert "Window" not in whole._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(text, "MAX_DICTIONARY", 2)
+    assert sorted(map(tuple, text.chunks(reviews, lemmas, lexicon, carry).collect())) == expected
