@@ -18,34 +18,85 @@ word; its score is ``prod(H) / (count * (1 + sum(H)))`` where ``count`` is how
 often the candidate occurs. **Lower scores are better.** Each candidate is
 reported once, at its first position.
 
-The whole computation is a plan over one token table hash-partitioned by
-``review_id``: windows run per sentence, aggregates per review or per
-(review, term), and every join is on ``review_id`` between tables that
-share that partitioning, so the reviews are shuffled once.
+No review needs another one, so sentences and tokens are split in the plan and each
+review's statistics are taken in one pass where its text lies, with no row per token.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import Counter, defaultdict
+from math import log, prod, sqrt
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import KEY_PHRASES, phrases_json
-from revlens.operators.text import CONTEXT_CHARS, by_review, sentences, stop_words, tokenize
+from revlens.operators.text import CONTEXT_CHARS, by_review, sentence_array, stop_words, token_pattern
 
 WINDOW = 3
 MAX_WORDS = 3
 DECIMALS = 6
 
 
-def _median_of_sorted(arr):
-    n = F.size(arr)
-    mid_hi = F.element_at(arr, (n / 2).cast("int") + 1)
-    mid_lo = F.element_at(arr, F.greatest((n / 2).cast("int"), F.lit(1)))
-    return F.when(n % 2 == 1, mid_hi.cast("double")).otherwise((mid_lo + mid_hi) / 2.0)
-
-
-def _safe_ratio(num, den):
-    return F.when(den > 0, num / den).otherwise(F.lit(0.0))
+CANDIDATES = "array<struct<phrase: string, score: double, sentence: int, position: int>>"
+
+
+def term_scores(sentences: list[list[str]], ok: list[list[bool]], window: int) -> dict[str, float]:
+    """``H`` of every term of one review; ``ok`` tells which tokens are terms."""
+    places, upper, capital = defaultdict(list), Counter(), Counter()
+    lefts, rights = defaultdict(list), defaultdict(list)
+    for number, tokens in enumerate(sentences):
+        words = [token.lower() if token.isalpha() else None for token in tokens]
+        for i, token in enumerate(tokens):
+            if not ok[number][i]:
+                continue
+            term = words[i]
+            places[term].append(number)
+            if len(token) > 1 and token == token.upper():
+                upper[term] += 1
+            elif i and token[0] == token[0].upper() != token[0].lower():
+                capital[term] += 1
+            lefts[term] += filter(None, words[max(i - window, 0) : i])
+            rights[term] += filter(None, words[i + 1 : i + 1 + window])
+    if not places:
+        return {}
+    counts = [len(held) for held in places.values()]
+    mean = sum(counts) / len(counts)
+    usual = mean + sqrt(sum((n - mean) ** 2 for n in counts) / len(counts))
+    scores = {}
+    for term, held in places.items():
+        tf, numbers = len(held), sorted(set(held))
+        median = (numbers[(len(numbers) - 1) // 2] + numbers[len(numbers) // 2]) / 2
+        diversity = sum(len(set(near)) / len(near) for near in (lefts[term], rights[term]) if near)
+        rel = 1 + diversity * tf / max(counts)
+        case = max(upper[term], capital[term]) / (1 + log(tf))
+        scores[term] = rel * log(log(3 + median)) / (case + tf / usual / rel + len(numbers) / len(sentences) / rel)
+    return scores
+
+
+def candidates(sentences: list[list[str]], stops: set[str], window: int, max_words: int) -> list[tuple[str, float, int, int]]:
+    """``phrase, score, sentence, position`` of every candidate of one review, from the tokens of its sentences."""
+    ok = [[token.isalpha() and token.lower() not in stops for token in tokens] for tokens in sentences]
+    scores = term_scores(sentences, ok, window)
+    uses, first, start = Counter(), {}, 0
+    for number, tokens in enumerate(sentences):
+        for i in range(len(tokens)):
+            phrase = ()
+            for j in range(i, min(i + max_words, len(tokens))):
+                if not ok[number][j]:
+                    break
+                phrase += (tokens[j].lower(),)
+                uses[phrase] += 1
+                first.setdefault(phrase, (number, start + i))
+        start += len(tokens)
+    found = []
+    for phrase, count in uses.items():
+        h = [scores[term] for term in phrase]
+        found.append((" ".join(phrase), prod(h) / (count * (1 + sum(h))), *first[phrase]))
+    return found
 
 
 def score_keywords(
@@ -63,110 +114,20 @@ def score_keywords(
     ``position`` its token ordinal in the review (from 0). Set
     ``partitioned`` when ``reviews`` is already hash-partitioned by ``review_id``.
     """
-    stops = [w.lower() for w in (stop_words() if words is None else words)]
-    src = reviews.select("review_id", F.col(text).alias("summary"))
+    # Executors get this module's functions by value and need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    stops = {w.lower() for w in (stop_words() if words is None else words)}
+    src = reviews.where("review_id IS NOT NULL").select("review_id", F.col(text).alias("summary"))
     src = src if partitioned else by_review(src)
-    toks = tokenize(sentences(src), context_chars)
-
-    sent_w = Window.partitionBy("review_id", "sentence_no").orderBy("token_no")
-    review_w = Window.partitionBy("review_id").orderBy("sentence_no", "token_no")
-    is_word = F.col("token").rlike(r"^\p{L}+$")
-    low = F.lower("token")
-    t = (
-        toks.withColumn("low", low)
-        .withColumn("is_word", is_word)
-        .withColumn("is_stop", F.col("low").isin(stops))
-        .withColumn("ok", F.col("is_word") & ~F.col("is_stop"))
-        .withColumn("ordinal", (F.row_number().over(review_w) - 1).cast("int"))
-        .withColumn("n_sentences", F.max("sentence_no").over(Window.partitionBy("review_id")) + 1)
-    )
-    item = F.struct(F.col("low").alias("w"), F.col("is_word").alias("is_word"), F.col("ok").alias("ok"))
-    lefts = F.array(*[F.lag(item, k).over(sent_w) for k in range(1, window + 1)])
-    rights = F.array(*[F.lead(item, k).over(sent_w) for k in range(1, window + 1)])
-    nexts = [F.lead(item, k).over(sent_w) for k in range(1, max_words)]
-
-    def words_of(arr):
-        return F.transform(F.filter(arr, lambda x: x.isNotNull() & x.getField("is_word")), lambda x: x.getField("w"))
-
-    t = (
-        t.withColumn("left", words_of(lefts))
-        .withColumn("right", words_of(rights))
-        .withColumn("nexts", F.array(*nexts) if nexts else F.array().cast("array<struct<w:string,is_word:boolean,ok:boolean>>"))
-    )
 
-    # -- term statistics per (review, term) over non-stop words --------------
-    upper = F.col("is_word") & (F.length("token") >= 2) & (F.col("token") == F.upper("token"))
-    capital = (
-        F.col("is_word") & ~upper & (F.col("token_no") > 0) & (F.substring("token", 1, 1) == F.upper(F.substring("token", 1, 1)))
-        & (F.substring("token", 1, 1) != F.lower(F.substring("token", 1, 1)))
-    )
-    term_stats = (
-        t.filter("ok")
-        .groupBy("review_id", F.col("low").alias("term"))
-        .agg(
-            F.count(F.lit(1)).alias("tf"),
-            F.count_if(upper).alias("n_upper"),
-            F.count_if(capital).alias("n_cap"),
-            F.array_sort(F.collect_set("sentence_no")).alias("sents"),
-            F.flatten(F.collect_list("left")).alias("lefts"),
-            F.flatten(F.collect_list("right")).alias("rights"),
-            F.first("n_sentences").alias("n_sentences"),
-        )
-    )
-    # Review-level statistics as windows over the (review, term) rows: no join back.
-    per_review = Window.partitionBy("review_id")
-    term_stats = (
-        term_stats.withColumn("mean_tf", F.avg("tf").over(per_review))
-        .withColumn("std_tf", F.stddev_pop("tf").over(per_review))
-        .withColumn("max_tf", F.max("tf").over(per_review))
-    )
-
-    tf = F.col("tf").cast("double")
-    case = F.greatest("n_upper", "n_cap") / (1.0 + F.log(tf))
-    pos = F.log(F.log(3.0 + _median_of_sorted(F.col("sents"))))
-    freq = tf / (F.col("mean_tf") + F.col("std_tf"))
-    dl = _safe_ratio(F.size(F.array_distinct("lefts")).cast("double"), F.size("lefts").cast("double"))
-    dr = _safe_ratio(F.size(F.array_distinct("rights")).cast("double"), F.size("rights").cast("double"))
-    rel = 1.0 + (dl + dr) * tf / F.col("max_tf")
-    spread = F.size("sents") / F.col("n_sentences")
-    h = (F.col("rel") * F.col("pos")) / (F.col("case") + F.col("freq") / F.col("rel") + F.col("spread") / F.col("rel"))
-    scored_terms = (
-        term_stats.select("review_id", "term", case.alias("case"), pos.alias("pos"), freq.alias("freq"), rel.alias("rel"), spread.alias("spread"))
-        .select("review_id", "term", h.alias("h"))
-    )
-    term_map = scored_terms.groupBy("review_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "h"))).alias("hs")
-    )
+    @F.pandas_udf(CANDIDATES)
+    def found(reviews: pd.Series) -> pd.Series:
+        return pd.Series([candidates([list(tokens) for tokens in review], stops, window, max_words) for review in reviews], dtype=object)
 
-    # -- candidates: 1..max_words adjacent non-stop words of one sentence ----
-    grams = [F.when(F.col("ok"), F.array(F.col("low")))]
-    run_ok = F.col("ok")
-    run = [F.col("low")]
-    for k in range(1, max_words):
-        nxt = F.try_element_at(F.col("nexts"), F.lit(k))
-        run_ok = run_ok & nxt.isNotNull() & F.coalesce(nxt.getField("ok"), F.lit(False))
-        run = run + [nxt.getField("w")]
-        grams.append(F.when(run_ok, F.array(*run)))
-    cands = t.filter("ok").select(
-        "review_id", "sentence_no", "ordinal", F.explode(F.filter(F.array(*grams), lambda g: g.isNotNull())).alias("terms")
-    )
-    # Plain numeric aggregates keep this in the hash aggregate; the candidate's
-    # words are recovered from the phrase, since words hold no spaces.
-    per_phrase = cands.groupBy("review_id", F.array_join("terms", " ").alias("phrase")).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.min("ordinal").alias("position"),
-        F.min_by("sentence_no", "ordinal").alias("sentence_no"),
-    )
-    hs = F.transform(F.split("phrase", " "), lambda w: F.element_at(F.col("hs"), w))
-    prod = F.aggregate(hs, F.lit(1.0), lambda a, b: a * b)
-    total = F.aggregate(hs, F.lit(0.0), lambda a, b: a + b)
-    score = prod / (F.col("count") * (1.0 + total))
-    return per_phrase.join(term_map, "review_id").select(
-        "review_id",
-        "phrase",
-        F.round(score, DECIMALS).alias("score"),
-        F.col("sentence_no").cast("string").alias("sentence"),
-        F.col("position"),
+    tokens = F.transform(sentence_array(F.col("summary")), lambda s: F.regexp_extract_all(s, F.lit(token_pattern(context_chars)), 0))
+    scored = src.where("summary IS NOT NULL").select("review_id", F.explode(found(tokens)).alias("c"))
+    return scored.select(
+        "review_id", "c.phrase", F.round("c.score", DECIMALS).alias("score"), F.col("c.sentence").cast("string").alias("sentence"), "c.position"
     )
 
 

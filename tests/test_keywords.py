@@ -1,4 +1,5 @@
 import tempfile
+from math import log
 
 from pyspark.sql import functions as F
 
@@ -48,3 +49,18 @@ def test_job_stores_payloads_once(spark):
     assert extract_key_phrases_job(store).count() == 0
     payload = phrases.key_phrase_entries(store.appended("review_metrics")).collect()
     assert all(0.2 < r.score <= 0.7 for r in payload)
+
+
+def test_scores_follow_the_formula_with_no_row_per_token(spark):
+    text = "Big lid broke. The LID of Rex fell, big lid!"
+    one = spark.createDataFrame([(1, text)], "review_id bigint, summary string")
+    scored = keywords.score_keywords(one, words=["the", "of"])
+    assert "Window" not in scored._jdf.queryExecution().executedPlan().toString()
+    got = {row.phrase: row for row in scored.collect()}
+    # "lid" is used three times, once in capitals; the terms' counts are 2, 3, 1, 1, 1.
+    usual = 1.6 + 0.64**0.5
+    # Neighbours within three tokens: big, the, fell and big before it, broke, of, rex and fell after it.
+    rel = 1 + (3 / 4 + 1) * 3 / 3
+    h = rel * log(log(3.5)) / (1 / (1 + log(3)) + 3 / usual / rel + 1 / rel)
+    assert got["lid"].score == round(h / (3 * (1 + h)), 6)
+    assert (got["big lid"].sentence, got["big lid"].position, got["rex fell"].position) == ("0", 0, 7)
