@@ -18,17 +18,19 @@ word; its score is ``prod(H) / (count * (1 + sum(H)))`` where ``count`` is how
 often the candidate occurs. **Lower scores are better.** Each candidate is
 reported once, at its first position.
 
-No review needs another one, so sentences and tokens are split in the plan and each
-review's statistics are taken in one pass where its text lies, with no row per token.
+No review needs another one, so sentences and tokens are split in the plan and the
+statistics are taken where the texts lie, with no row per token: those of some thousand
+reviews at once, as arrays.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter, defaultdict
-from math import log, prod, sqrt
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,62 +43,103 @@ MAX_WORDS = 3
 DECIMALS = 6
 
 
-CANDIDATES = "array<struct<phrase: string, score: double, sentence: int, position: int>>"
-
-
-def term_scores(sentences: list[list[str]], ok: list[list[bool]], window: int) -> dict[str, float]:
-    """``H`` of every term of one review; ``ok`` tells which tokens are terms."""
-    places, upper, capital = defaultdict(list), Counter(), Counter()
-    lefts, rights = defaultdict(list), defaultdict(list)
-    for number, tokens in enumerate(sentences):
-        words = [token.lower() if token.isalpha() else None for token in tokens]
-        for i, token in enumerate(tokens):
-            if not ok[number][i]:
-                continue
-            term = words[i]
-            places[term].append(number)
-            if len(token) > 1 and token == token.upper():
-                upper[term] += 1
-            elif i and token[0] == token[0].upper() != token[0].lower():
-                capital[term] += 1
-            lefts[term] += filter(None, words[max(i - window, 0) : i])
-            rights[term] += filter(None, words[i + 1 : i + 1 + window])
-    if not places:
-        return {}
-    counts = [len(held) for held in places.values()]
-    mean = sum(counts) / len(counts)
-    usual = mean + sqrt(sum((n - mean) ** 2 for n in counts) / len(counts))
-    scores = {}
-    for term, held in places.items():
-        tf, numbers = len(held), sorted(set(held))
-        median = (numbers[(len(numbers) - 1) // 2] + numbers[len(numbers) // 2]) / 2
-        diversity = sum(len(set(near)) / len(near) for near in (lefts[term], rights[term]) if near)
-        rel = 1 + diversity * tf / max(counts)
-        case = max(upper[term], capital[term]) / (1 + log(tf))
-        scores[term] = rel * log(log(3 + median)) / (case + tf / usual / rel + len(numbers) / len(sentences) / rel)
-    return scores
-
-
-def candidates(sentences: list[list[str]], stops: set[str], window: int, max_words: int) -> list[tuple[str, float, int, int]]:
-    """``phrase, score, sentence, position`` of every candidate of one review, from the tokens of its sentences."""
-    ok = [[token.isalpha() and token.lower() not in stops for token in tokens] for tokens in sentences]
-    scores = term_scores(sentences, ok, window)
-    uses, first, start = Counter(), {}, 0
-    for number, tokens in enumerate(sentences):
-        for i in range(len(tokens)):
-            phrase = ()
-            for j in range(i, min(i + max_words, len(tokens))):
-                if not ok[number][j]:
-                    break
-                phrase += (tokens[j].lower(),)
-                uses[phrase] += 1
-                first.setdefault(phrase, (number, start + i))
-        start += len(tokens)
-    found = []
-    for phrase, count in uses.items():
-        h = [scores[term] for term in phrase]
-        found.append((" ".join(phrase), prod(h) / (count * (1 + sum(h))), *first[phrase]))
-    return found
+def word_table(tokens: list[str], stops: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Lower-cased terms of distinct tokens: their names, each token's term and what is known of the token.
+
+    Rows of the last array: only letters, a term of its own (no stop word), all capitals, capitalized.
+    """
+    names: dict[str, int] = {}
+    terms = np.array([names.setdefault(token.lower(), len(names)) for token in tokens], np.int64)
+    facts = [
+        (
+            token.isalpha(),
+            token.isalpha() and token.lower() not in stops,
+            len(token) > 1 and token == token.upper(),
+            token[0] == token[0].upper() != token[0].lower(),
+        )
+        for token in tokens
+    ]
+    return list(names), terms, np.array(facts, bool).reshape(-1, 4).T
+
+
+def different(values: np.ndarray) -> np.ndarray:
+    """The distinct numbers in ascending order, by sorting, which is several times faster here than hashing."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
+def diversity(held: np.ndarray, near: list[tuple[np.ndarray, np.ndarray]], terms: int, groups: int) -> np.ndarray:
+    """Distinct over total neighbours of every term of a review; ``near`` has which uses have one, and its term."""
+    pairs = np.concatenate([held[has] * terms + term for has, term in near])
+    total, distinct = (np.bincount(found // terms, minlength=groups) for found in (pairs, different(pairs)))
+    return distinct / np.maximum(total, 1)
+
+
+def candidates(reviews: pa.Array, stops: set[str], window: int, max_words: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """``review, phrase, score, sentence, position`` of the candidates of many reviews, for each number of words.
+
+    ``reviews`` has an array of sentences per review, each an array of tokens. All
+    reviews are counted together: a term of a review is a number, its uses are that number's.
+    """
+    sentences = reviews.flatten()
+    owner, sentence = (pc.list_parent_indices(lists).to_numpy() for lists in (reviews, sentences))
+    encoded = sentences.flatten().dictionary_encode()
+    token = encoded.indices.to_numpy()
+    names, term, facts = word_table(encoded.dictionary.to_pylist(), stops)
+    letters, useful, capitals, capitalized = facts[:, token]
+    term, terms, review, count = term[token], len(names), owner[sentence], len(token)
+    at = np.flatnonzero(useful)
+    if not len(at):
+        return
+    first_sentence, first_token = (np.searchsorted(places, np.arange(len(reviews))) for places in (owner, review))
+    inside = np.r_[False, sentence[1:] == sentence[:-1]]
+
+    # One number per term of a review, in the order of the reviews.
+    keys, held = np.unique(review[at] * terms + term[at], return_inverse=True)
+    groups, home = len(keys), keys // terms
+    tf = np.bincount(held)
+    capital = capitalized[at] & inside[at] & ~capitals[at]
+    case = np.maximum(np.bincount(held, capitals[at]), np.bincount(held, capital)) / (1 + np.log(tf))
+
+    group, number = np.divmod(different(held * len(sentences) + sentence[at]), len(sentences))
+    number -= first_sentence[home[group]]
+    spread = np.bincount(group)
+    start = np.cumsum(spread) - spread
+    median = (number[start + (spread - 1) // 2] + number[start + spread // 2]) / 2
+
+    sides = 0
+    for side in (-1, 1):
+        near = []
+        for step in range(side, side * (window + 1), side):
+            other = np.clip(at + step, 0, count - 1)
+            has = (other == at + step) & (sentence[other] == sentence[at]) & letters[other]
+            near.append((has, term[other[has]]))
+        sides = sides + diversity(held, near, terms, groups)
+
+    several = np.maximum(np.bincount(home, minlength=len(reviews)), 1)
+    mean = np.bincount(home, tf, len(reviews)) / several
+    usual = mean + np.sqrt(np.bincount(home, (tf - mean[home]) ** 2, len(reviews)) / several)
+    most = np.zeros(len(reviews))
+    np.maximum.at(most, home, tf)
+    rel = 1 + sides * tf / most[home]
+    all_sentences = np.bincount(owner, minlength=len(reviews))
+    scores = rel * np.log(np.log(3 + median)) / (case + tf / usual[home] / rel + spread / all_sentences[home] / rel)
+
+    h = np.zeros(count)
+    h[at] = scores[held]
+    start, phrase, words = at, held, pa.array(names, pa.string())
+    for size in range(1, max_words + 1):
+        if size > 1:
+            last = np.minimum(start + size - 1, count - 1)
+            goes_on = (last == start + size - 1) & inside[last] & useful[last]
+            start, phrase = start[goes_on], phrase[goes_on] * terms + term[last[goes_on]]
+        _, first, phrase, uses = np.unique(phrase, return_index=True, return_inverse=True, return_counts=True)
+        first = start[first]
+        parts = [first + i for i in range(size)]
+        score = np.prod([h[part] for part in parts], axis=0) / (uses * (1 + np.sum([h[part] for part in parts], axis=0)))
+        text = pc.binary_join_element_wise(*(words.take(pa.array(term[part])) for part in parts), " ")
+        of = review[first]
+        yield of, text, np.round(score, DECIMALS), sentence[first] - first_sentence[of], first - first_token[of]
 
 
 def score_keywords(
@@ -120,15 +163,18 @@ def score_keywords(
     src = reviews.where("review_id IS NOT NULL").select("review_id", F.col(text).alias("summary"))
     src = src if partitioned else by_review(src)
 
-    @F.pandas_udf(CANDIDATES)
-    def found(reviews: pd.Series) -> pd.Series:
-        return pd.Series([candidates([list(tokens) for tokens in review], stops, window, max_words) for review in reviews], dtype=object)
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for review, *columns in candidates(batch.column("sentences"), stops, window, max_words):
+                phrase, score, sentence, position = map(pa.array, columns)
+                rows = [batch.column("review_id").take(pa.array(review)), phrase, score, sentence.cast("int32"), position.cast("int32")]
+                yield pa.RecordBatch.from_arrays(rows, ["review_id", "phrase", "score", "sentence", "position"])
 
     tokens = F.transform(sentence_array(F.col("summary")), lambda s: F.regexp_extract_all(s, F.lit(token_pattern(context_chars)), 0))
-    scored = src.where("summary IS NOT NULL").select("review_id", F.explode(found(tokens)).alias("c"))
-    return scored.select(
-        "review_id", "c.phrase", F.round("c.score", DECIMALS).alias("score"), F.col("c.sentence").cast("string").alias("sentence"), "c.position"
-    )
+    split = src.where("summary IS NOT NULL").select("review_id", tokens.alias("sentences"))
+    id_type = src.schema["review_id"].dataType.simpleString()
+    scored = split.mapInArrow(found, f"review_id {id_type}, phrase string, score double, sentence int, position int")
+    return scored.select("review_id", "phrase", "score", F.col("sentence").cast("string").alias("sentence"), "position")
 
 
 def choose_key_phrases(

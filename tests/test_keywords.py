@@ -1,6 +1,12 @@
+import random
+import sys
 import tempfile
-from math import log
+from collections import Counter
+from math import log, prod
+from statistics import mean, median, pstdev
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import folder
@@ -64,3 +70,62 @@ def test_scores_follow_the_formula_with_no_row_per_token(spark):
     h = rel * log(log(3.5)) / (1 / (1 + log(3)) + 3 / usual / rel + 1 / rel)
     assert got["lid"].score == round(h / (3 * (1 + h)), 6)
     assert (got["big lid"].sentence, got["big lid"].position, got["rex fell"].position) == ("0", 0, 7)
+
+
+def plain_scores(sentences, stops):
+    """The formula followed term by term, for the tokens of one review's sentences."""
+    words = [[token.lower() if token.isalpha() else None for token in tokens] for tokens in sentences]
+    uses = {}
+    for number, tokens in enumerate(words):
+        for i, term in enumerate(tokens):
+            if term and term not in stops:
+                uses.setdefault(term, []).append((number, i))
+    counts = [len(held) for held in uses.values()]
+    h = {}
+    for term, held in uses.items():
+        tf, numbers = len(held), [number for number, _ in held]
+        tokens = [(i, sentences[number][i]) for number, i in held]
+        capitals = sum(len(token) > 1 and token.isupper() for _, token in tokens)
+        capitalized = sum(i > 0 and token[0].isupper() and not (len(token) > 1 and token.isupper()) for i, token in tokens)
+        sides = [[w for n, i in held for w in words[n][max(i - 3, 0) : i] if w], [w for n, i in held for w in words[n][i + 1 : i + 4] if w]]
+        rel = 1 + sum(len(set(side)) / len(side) for side in sides if side) * tf / max(counts)
+        freq, spread = tf / (mean(counts) + pstdev(counts)), len(set(numbers)) / len(sentences)
+        h[term] = rel * log(log(3 + median(set(numbers)))) / (max(capitals, capitalized) / (1 + log(tf)) + freq / rel + spread / rel)
+    found = {}
+    for number, tokens in enumerate(words):
+        for i in range(len(tokens)):
+            for phrase in (tuple(tokens[i:j]) for j in range(i + 1, min(i + 3, len(tokens)) + 1)):
+                if all(term in h for term in phrase):
+                    found.setdefault(phrase, []).append((number, sum(map(len, words[:number])) + i))
+    scores = {phrase: prod(h[t] for t in phrase) / (len(at) * (1 + sum(h[t] for t in phrase))) for phrase, at in found.items()}
+    return {" ".join(phrase): (pytest.approx(scores[phrase], abs=1e-6), *at[0]) for phrase, at in found.items()}
+
+
+def made_up_reviews(count):
+    rng = random.Random(4)
+    tokens = ["lid", "Lid", "LID", "big", "Big", "rex", "Rex", "the", "of", "The", "x", "X", "k2", ",", "Éclair", "éclair"]
+    return [[rng.choices(tokens, k=rng.randint(1, 9)) for _ in range(rng.randint(0, 5))] for _ in range(count)]
+
+
+def test_reviews_scored_together_follow_the_formula_one_by_one():
+    reviews = made_up_reviews(200)
+    found = [{} for _ in reviews]
+    for part in keywords.candidates(pa.array(reviews, pa.list_(pa.list_(pa.string()))), {"the", "of"}, 3, 3):
+        for review, phrase, *rest in zip(*(column.tolist() for column in part), strict=True):
+            assert phrase not in found[review]
+            found[review][phrase] = tuple(rest)
+    assert found == [plain_scores(review, {"the", "of"}) for review in reviews]
+
+
+def test_more_reviews_take_no_more_python_calls():
+    def calls(count):
+        reviews, made = pa.array(made_up_reviews(count), pa.list_(pa.list_(pa.string()))), Counter()
+        sys.setprofile(lambda frame, event, arg: made.update([event]))
+        try:
+            list(keywords.candidates(reviews, {"the", "of"}, 3, 3))
+        finally:
+            sys.setprofile(None)
+        return made["call"]
+
+    calls(10)
+    assert calls(2000) <= calls(200) + 20
