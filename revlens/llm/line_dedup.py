@@ -35,6 +35,8 @@ BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 UNBASE = pow(BASE, -1, 2**64)
 # Characters of equally long lines that are hashed together.
 HASHED_CHARS = 1_000_000
+# Lines that have their keys worked out together, in bytes.
+HELD_BYTES = 16_000_000
 # Characters are counted in so many classes, in groups of at least so many lines.
 CLASSES, COUNTED_GROUP = 64, 4
 # Rows of the segment index that one task sorts in memory, 17 bytes each.
@@ -206,12 +208,27 @@ def document_lines(docs: DataFrame, id_col: str) -> DataFrame:
     return lines.withColumns({"line_key": F.xxhash64("line"), "long": F.char_length("line") >= SHORTEST_LINE})
 
 
+def distinct_lines(batches: Iterable[pa.RecordBatch], held: int = HELD_BYTES) -> Iterator[dict[int, str]]:
+    """Lines by their key, those of several batches together: more are equal or of one length, so each takes less time."""
+    once, size = {}, 0
+    for batch in batches:
+        once.update(zip(batch.column("line_key").to_pylist(), batch.column("line").to_pylist(), strict=True))
+        size += batch.nbytes
+        if size > held:
+            yield once
+            once, size = {}, 0
+    yield once
+
+
 def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
-    """``value, line_key`` of all lines that share a key with another line, one of them by its index."""
+    """``value, line_key`` of all lines that share a key with another line, one of them by its index.
+
+    Near copies share most of their keys, so the same lines meet under many of them. ``value``
+    therefore stands for the lines that meet, not for the key, and they are compared once.
+    """
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            once = dict(zip(batch.column("line_key").to_pylist(), batch.column("line").to_pylist(), strict=True))
+        for once in distinct_lines(batches):
             by_length: dict[int, list[int]] = {}
             for key, line in once.items():
                 by_length.setdefault(len(line), []).append(key)
@@ -239,12 +256,14 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
         several = np.maximum.reduceat(key, starts) != np.minimum.reduceat(key, starts)
         shared = np.repeat(several & np.logical_or.reduceat(indexed, starts), sizes)
         new = np.r_[True, (value[1:] != value[:-1]) | (key[1:] != key[:-1])][: len(value)]
+        group = np.add.reduceat(np.where(new, mixed(key.view(np.uint64)), np.uint64(0)), starts)
+        value = np.repeat(group, sizes).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(value[shared & new]), pa.array(key[shared & new])], ["value", "line_key"])
 
     # Most lines have up to 20 keys.
     tasks = max(1 + count * 20 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
     sent = lines.select("line_key", "line").mapInArrow(emit, "value bigint, line_key bigint, indexed boolean")
-    return sent.repartition(tasks, "value").mapInArrow(meet, "value bigint, line_key bigint")
+    return sent.repartition(tasks, "value").mapInArrow(meet, "value bigint, line_key bigint").distinct()
 
 
 def near_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:

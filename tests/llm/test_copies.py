@@ -165,3 +165,11 @@ def test_unlike_lines_with_a_common_part_are_told_apart_by_their_characters(monk
     monkeypatch.setattr(line_dedup, "within_edits", lambda *pair: compared.append(pair) or within(*pair))
     assert {tuple(sorted(pair)) for pair in line_dedup.near_pairs(lines)} == {(i - 1, i) for i in range(9, 200, 10)}
     assert len(compared) < 100
+
+
+def test_lines_that_share_many_keys_meet_once(spark):
+    # Made-up lines: two that differ in one letter and have most keys in common, and one of its own.
+    line = "The quick brown fox jumps over the lazy dog while seven wizards mix a potion of quartz and honey. " * 3
+    lines = spark.createDataFrame([(1, line), (2, line.replace("wizards", "lizards", 1)), (3, line[::-1])], "line_key bigint, line string")
+    met = line_dedup.lines_that_meet(lines, 3).collect()
+    assert sorted(row.line_key for row in met) == [1, 2] and len({row.value for row in met}) == 1
