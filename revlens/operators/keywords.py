@@ -18,13 +18,14 @@ word; its score is ``prod(H) / (count * (1 + sum(H)))`` where ``count`` is how
 often the candidate occurs. **Lower scores are better.** Each candidate is
 reported once, at its first position.
 
-No review needs another one, so sentences and tokens are split in the plan and the
-statistics are taken where the texts lie, with no row per token: those of some thousand
-reviews at once, as arrays.
+No review needs another one, so the statistics are taken where the texts lie, with no
+row per token: those of some thousand reviews at once, as arrays. Each text is split into
+sentences and tokens in one search, by the same patterns as ``operators.text``.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -36,13 +37,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import KEY_PHRASES, phrases_json
-from revlens.operators.text import CONTEXT_CHARS, by_review, sentence_array, stop_words, token_pattern
+from revlens.operators.text import CONTEXT_CHARS, SENTENCE_BREAK, by_review, stop_words, token_pattern
 
 WINDOW = 3
 MAX_WORDS = 3
 DECIMALS = 6
 
 
+def sentence_tokens(texts: list[str | None], context_chars: str = CONTEXT_CHARS) -> pa.Array:
+    """For each text an array of sentences, each an array of tokens: those of ``text.tokenize``."""
+    # White space in these patterns is ASCII, as in Spark's. A sentence break is found as an empty token.
+    search = re.compile(f"({token_pattern(context_chars)})|{SENTENCE_BREAK}", re.ASCII).findall
+    found, ends = [], [0]
+    for text in texts:
+        text = text or ""
+        if text.endswith(("\x85", "\u2028", "\u2029")):
+            # Spark's "$" also stands before a last line separator, so white space there is trimmed.
+            text = re.sub(r"(?<![.!?\s])\s+(?=.\Z)", "", text, flags=re.ASCII)
+        found += search(text)
+        ends.append(len(found))
+    pieces = pa.array(found, pa.string())
+    token = pc.binary_length(pieces).to_numpy() > 0
+    text = np.repeat(np.arange(len(texts)), np.diff(ends))[token]
+    part = np.cumsum(~token)[token] + text
+    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    sentences = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(part)], pa.int32()), pieces.filter(pa.array(token)))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[starts], np.arange(len(texts) + 1)), pa.int32()), sentences)
+
+
 def word_table(tokens: list[str], stops: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Lower-cased terms of distinct tokens: their names, each token's term and what is known of the token.
 
@@ -142,6 +164,23 @@ def candidates(reviews: pa.Array, stops: set[str], window: int, max_words: int)
         yield of, text, np.round(score, DECIMALS), sentence[first] - first_sentence[of], first - first_token[of]
 
 
+def first_choices(
+    parts: Iterable[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]], low: float, high: float, n: int, descending: bool
+) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of the ``candidates`` of whole reviews, those that ``choose_key_phrases`` keeps."""
+    inside = [[column[at] if isinstance(column, np.ndarray) else column.take(pa.array(at)) for column in part]
+              for part in parts for at in [np.flatnonzero((part[2] > low) & (part[2] <= high))]]
+    if not inside:
+        return
+    review, phrase, score, sentence, position = zip(*inside, strict=True)
+    review, score, sentence, position = map(np.concatenate, (review, score, sentence, position))
+    # Candidates come by their number of words, so of two at one place the first is the beginning of the other.
+    order = np.lexsort((position, -score if descending else score, review))
+    before = np.searchsorted(review[order], review[order])
+    at = order[np.arange(len(order)) - before < n]
+    yield review[at], pa.concat_arrays(phrase).take(pa.array(at)), score[at], sentence[at], position[at]
+
+
 def score_keywords(
     reviews: DataFrame,
     text: str = "summary",
@@ -150,12 +189,15 @@ def score_keywords(
     max_words: int = MAX_WORDS,
     context_chars: str = CONTEXT_CHARS,
     partitioned: bool = False,
+    choice: tuple[float, float, int, bool] | None = None,
 ) -> DataFrame:
     """``(review_id, phrase, score, sentence, position)`` for every candidate of every review.
 
     ``sentence`` is the sentence number of the first occurrence as a string,
     ``position`` its token ordinal in the review (from 0). Set
     ``partitioned`` when ``reviews`` is already hash-partitioned by ``review_id``.
+    With a ``choice`` (``low, high, n, descending``), candidates that
+    ``choose_key_phrases`` would leave out are left out here, before they are sorted.
     """
     # Executors get this module's functions by value and need no installed copy of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -165,15 +207,15 @@ def score_keywords(
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for review, *columns in candidates(batch.column("sentences"), stops, window, max_words):
+            parts = candidates(sentence_tokens(batch.column("summary").to_pylist(), context_chars), stops, window, max_words)
+            for review, *columns in first_choices(parts, *choice) if choice else parts:
                 phrase, score, sentence, position = map(pa.array, columns)
                 rows = [batch.column("review_id").take(pa.array(review)), phrase, score, sentence.cast("int32"), position.cast("int32")]
                 yield pa.RecordBatch.from_arrays(rows, ["review_id", "phrase", "score", "sentence", "position"])
 
-    tokens = F.transform(sentence_array(F.col("summary")), lambda s: F.regexp_extract_all(s, F.lit(token_pattern(context_chars)), 0))
-    split = src.where("summary IS NOT NULL").select("review_id", tokens.alias("sentences"))
+    texts = src.where("summary IS NOT NULL").select("review_id", F.make_valid_utf8("summary").alias("summary"))
     id_type = src.schema["review_id"].dataType.simpleString()
-    scored = split.mapInArrow(found, f"review_id {id_type}, phrase string, score double, sentence int, position int")
+    scored = texts.mapInArrow(found, f"review_id {id_type}, phrase string, score double, sentence int, position int")
     return scored.select("review_id", "phrase", "score", F.col("sentence").cast("string").alias("sentence"), "position")
 
 

@@ -24,8 +24,9 @@ def extract_key_phrases_job(
     """Append key-phrase payloads for the store's pending reviews; returns the appended rows."""
     reviews = store.reviews()
     pending = by_review(reviews.filter(~F.col("processed")).select("review_id", "summary"))
-    scored = keywords.score_keywords(pending, partitioned=True)
-    payloads = keywords.key_phrase_payloads(keywords.choose_key_phrases(scored, low, high, n, descending))
+    choice = (low, high, n, descending)
+    scored = keywords.score_keywords(pending, partitioned=True, choice=choice)
+    payloads = keywords.key_phrase_payloads(keywords.choose_key_phrases(scored, *choice))
     done = store.review_metrics().filter(F.col("metric_type") == "key_phrases").select("review_id").distinct()
     return store.append("review_metrics", payloads.join(done, "review_id", "left_anti"))
 

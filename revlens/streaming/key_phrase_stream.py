@@ -42,8 +42,9 @@ class KeyPhraseStream:
             .select("review_id", "summary")
             .join(done, "review_id", "left_anti")
         )
-        scored = keywords.score_keywords(pending, partitioned=True)
-        payloads = keywords.key_phrase_payloads(keywords.choose_key_phrases(scored, self.low, self.high, self.n))
+        choice = (self.low, self.high, self.n, True)
+        scored = keywords.score_keywords(pending, partitioned=True, choice=choice)
+        payloads = keywords.key_phrase_payloads(keywords.choose_key_phrases(scored, *choice))
         fresh = payloads.join(done, "review_id", "left_anti")
         self.store.append("review_metrics", fresh)
 

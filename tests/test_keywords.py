@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from revlens.operators import keywords, phrases
-from revlens.operators.text import stop_words
+from revlens.operators.text import sentences, stop_words, tokenize
 from revlens.plans.key_phrases import extract_key_phrases_job
 from revlens.plans.store import ReviewStore
 
@@ -129,3 +129,30 @@ def test_more_reviews_take_no_more_python_calls():
 
     calls(10)
     assert calls(2000) <= calls(200) + 20
+
+
+def made_up_texts():
+    # Made up for the test, with white space that is not ASCII.
+    rng = random.Random(7)
+    parts = ["Big", "lid", "(old", "x)", ".", "!", "?!", "end.", "a.b", "Éclair,", "\xa0", "\u2003x", "😀", " ", "  ", "\n", "\v", "\x1c", "\x85"]
+    return ["", " ", ". ", " !  a", "a.  \n b. ", *("".join(rng.choices(parts + [" "] * 12, k=rng.randint(1, 40))) for _ in range(500))]
+
+
+def test_texts_are_split_like_the_token_table(spark):
+    texts = made_up_texts()
+    df = spark.createDataFrame(list(enumerate(texts)), "review_id bigint, summary string")
+    rows = tokenize(sentences(df)).orderBy("review_id", "sentence_no", "token_no").collect()
+    expected = [{} for _ in texts]
+    for row in rows:
+        expected[row.review_id].setdefault(row.sentence_no, []).append(row.token)
+    assert keywords.sentence_tokens([*texts, None]).to_pylist() == [*(list(found.values()) for found in expected), []]
+
+
+@pytest.mark.parametrize("choice", [(0.2, 0.7, 5, True), (0.0, 0.4, 2, False)])
+def test_only_candidates_that_can_be_chosen_leave_the_scoring(spark, choice):
+    df = spark.read.parquet(f"{folder('sf0.001')}/reviews.parquet")
+    df = df.unionByName(df.where("review_id % 9 = 0"))
+    few, scored = keywords.score_keywords(df, choice=choice), keywords.score_keywords(df)
+    chosen = [sorted(map(tuple, keywords.choose_key_phrases(rows, *choice).collect())) for rows in (few, scored)]
+    assert chosen[0] == chosen[1] != []
+    assert few.count() <= choice[2] * df.count() < scored.count()
