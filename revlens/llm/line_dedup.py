@@ -41,6 +41,9 @@ HELD_BYTES = 16_000_000
 CLASSES, COUNTED_GROUP = 64, 4
 # Rows of the segment index that one task sorts in memory, 17 bytes each.
 TASK_ENTRIES = 4_000_000
+ENTRY = np.dtype([("value", np.int64), ("line_key", np.int64), ("indexed", bool)])
+# Entries travel in packs, each with those of one of so many parts of the keys, or of so many for each task if that is more.
+LEAST_PARTS, TASK_PARTS, MOST_PARTS = 1024, 8, 1 << 16
 
 
 def allowed_edits(length: int) -> int:
@@ -220,12 +223,26 @@ def distinct_lines(batches: Iterable[pa.RecordBatch], held: int = HELD_BYTES) ->
     yield once
 
 
+def packed_entries(entries: np.ndarray, parts: int) -> pa.RecordBatch:
+    """``part, entries``: a row for each part of the keys, with its entries as bytes."""
+    part = (entries["value"].view(np.uint64) % np.uint64(parts)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    ends = pa.array(np.r_[starts, len(part)] * ENTRY.itemsize, pa.int32())
+    packs = pa.Array.from_buffers(pa.binary(), len(starts), [None, ends.buffers()[1], pa.py_buffer(entries[order])])
+    return pa.RecordBatch.from_arrays([pa.array(part[starts], pa.int32()), packs], ["part", "entries"])
+
+
 def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
     """``value, line_key`` of all lines that share a key with another line, one of them by its index.
 
     Near copies share most of their keys, so the same lines meet under many of them. ``value``
     therefore stands for the lines that meet, not for the key, and they are compared once.
     """
+    # Most lines have up to 20 keys.
+    tasks = max(1 + count * 20 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
+    parts = min(max(LEAST_PARTS, TASK_PARTS * tasks), MOST_PARTS)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for once in distinct_lines(batches):
@@ -237,16 +254,17 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
                 many = max(1, HASHED_CHARS // length)
                 for part in (keys[at : at + many] for at in range(0, len(keys), many)):
                     line, value, indexed = line_keys([once[key] for key in part])
-                    found.append((value.view(np.int64), np.array(part, np.int64)[line], indexed))
+                    entries = np.empty(len(value), ENTRY)
+                    entries["value"], entries["line_key"], entries["indexed"] = value.view(np.int64), np.array(part, np.int64)[line], indexed
+                    found.append(entries)
             if found:
-                columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["value", "line_key", "indexed"])
+                yield packed_entries(np.concatenate(found), parts)
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (kept := list(batches)):
+        packs = [np.frombuffer(pack.as_buffer(), ENTRY) for batch in batches for pack in batch.column("entries")]
+        if not packs:
             return
-        table = pa.Table.from_batches(kept)
-        value, key, indexed = (table.column(c).to_numpy() for c in ("value", "line_key", "indexed"))
+        value, key, indexed = (np.concatenate([pack[name] for pack in packs]) for name in ENTRY.names)
         order = np.lexsort((key, value))
         value, key, indexed = value[order], key[order], indexed[order]
         starts = np.flatnonzero(np.r_[True, value[1:] != value[:-1]][: len(value)])
@@ -260,10 +278,8 @@ def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
         value = np.repeat(group, sizes).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(value[shared & new]), pa.array(key[shared & new])], ["value", "line_key"])
 
-    # Most lines have up to 20 keys.
-    tasks = max(1 + count * 20 // TASK_ENTRIES, lines.sparkSession.sparkContext.defaultParallelism)
-    sent = lines.select("line_key", "line").mapInArrow(emit, "value bigint, line_key bigint, indexed boolean")
-    return sent.repartition(tasks, "value").mapInArrow(meet, "value bigint, line_key bigint").distinct()
+    sent = lines.select("line_key", "line").mapInArrow(emit, "part int, entries binary")
+    return sent.repartition(tasks, "part").mapInArrow(meet, "value bigint, line_key bigint").distinct()
 
 
 def near_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:

@@ -173,3 +173,15 @@ def test_lines_that_share_many_keys_meet_once(spark):
     lines = spark.createDataFrame([(1, line), (2, line.replace("wizards", "lizards", 1)), (3, line[::-1])], "line_key bigint, line string")
     met = line_dedup.lines_that_meet(lines, 3).collect()
     assert sorted(row.line_key for row in met) == [1, 2] and len({row.value for row in met}) == 1
+
+
+def test_index_entries_travel_in_few_packs():
+    rng = np.random.default_rng(5)
+    entries = np.empty(50_000, line_dedup.ENTRY)
+    entries["value"], entries["line_key"] = rng.integers(-(2**63), 2**63, (2, len(entries)))
+    entries["indexed"] = entries["line_key"] % 3 == 0
+    packs = line_dedup.packed_entries(entries, 100)
+    found = [np.frombuffer(pack, line_dedup.ENTRY) for pack in packs.column("entries").to_pylist()]
+    assert packs.column("part").to_pylist() == list(range(100))
+    assert all((pack["value"].view(np.uint64) % np.uint64(100) == part).all() for part, pack in enumerate(found))
+    assert sorted(np.concatenate(found).tolist()) == sorted(entries.tolist())
