stream_ingest_dumps: read arrived lines once to find complete records

Symptom: The streaming load read the same dump lines again and again: seven times to find how far each file is complete, and twice to fold them into records.
Evidence: With 1.7 million dump lines in one batch, the lines were compared with themselves to find gaps, and this ran twice because the result was counted before it was joined. Parsing shuffled the lines twice, since only one of the two uses had a filter on null keys.
Fix: Gaps are found in one pass over blocks of line numbers, with one row per block left to follow a file. Lines sent again after they were loaded no longer count as new ones. Parsing has a block number that is never null, so both uses share one shuffle; this holds for every job that parses dumps.
Effect: at 1 GB of input CPU 1078 -> 854 s, shuffle 4.29 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3446 -> 2648 s, shuffle 26.18 -> 20.32 GB, spill 0.00 -> 0.60 GB, read 21.31 -> 17.50 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 838 -> 799 s, shuffle 3.30 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -32,6 +32,9 @@ BODY = "review/text"
 # Fields a record needs to load, in the order their absence is reported.
 REQUIRED_FIELDS = (TITLE, HELPFULNESS, HEADLINE, BODY)
 
+# The block of lines without a number, which sorts before all others.
+NO_BLOCK = -(1 << 62)
+
 
 def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Fold ``(file_name, line_no, line)`` rows into one row per record.
@@ -49,7 +52,9 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
     and a small table of per-block totals, one row per block, supplies the
     offsets, so no file has to fit in one task.
     """
-    blk = F.floor(F.col("line_no") / F.lit(block_size))
+    # Never null: a filter on null keys, added for the join alone, would keep it from
+    # sharing the shuffled lines with the totals.
+    blk = F.coalesce(F.floor(F.col("line_no") / F.lit(block_size)), F.lit(NO_BLOCK))
     in_block = Window.partitionBy("file_name", "_blk").orderBy("line_no")
     upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
     sep = F.col("_sep")
@@ -91,7 +96,7 @@ def fold_records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame
     # huge number of repeated lines still reaches its group as one row per
     # distinct key.
     last_values = (
-        lines_in_blocks.filter(~sep)
+        lines_in_blocks.filter(~sep & F.col("line_no").isNotNull())
         .join(offsets, ["file_name", "_blk"])
         .select(
             "file_name",

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,19 +39,30 @@ def exact_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def complete_until(lines: DataFrame, done: DataFrame) -> DataFrame:
+def complete_until(lines: DataFrame, done: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """``file_name, until``: the last separator line of each file before its first missing line.
 
     ``done`` has the number of ``done_lines`` of each file begun; ``lines`` are those after them.
+    The lines are read once. Of each block of ``block_size`` line numbers only the lines before its
+    first gap can count, so a file is followed from block to block by one row each.
     """
-    present = lines.select("file_name", "line_no")
-    begun = present.select("file_name").distinct().join(done, "file_name", "left")
-    expected = begun.select("file_name", (F.coalesce("done_lines", F.lit(0)) + 1).alias("line_no"))
-    expected = expected.unionByName(present.withColumn("line_no", F.col("line_no") + 1))
-    missing = expected.join(present, ["file_name", "line_no"], "left_anti").groupBy("file_name").agg(F.min("line_no").alias("missing"))
-    separators = lines.where(~F.contains("line", F.lit(":"))).select("file_name", "line_no")
-    reached = separators.join(broadcast_if_small(missing), "file_name").where("line_no < missing")
-    return reached.groupBy("file_name").agg(F.max("line_no").alias("until"))
+    in_block = Window.partitionBy("file_name", "_blk").orderBy("line_no")
+    separator = ~F.contains("line", F.lit(":"))
+    unbroken = (
+        lines.where("line_no IS NOT NULL")
+        .select("file_name", "line_no", separator.alias("_sep"), F.floor(F.col("line_no") / F.lit(block_size)).alias("_blk"))
+        .withColumn("_nth", F.dense_rank().over(in_block))
+        .withColumn("_first", F.min("line_no").over(in_block))
+        .where("line_no = _first + _nth - 1")
+    )
+    blocks = unbroken.groupBy("file_name", "_blk").agg(
+        F.min("line_no").alias("_first"), F.max("line_no").alias("_last"), F.max(F.when(F.col("_sep"), F.col("line_no"))).alias("_end")
+    )
+    by_file = Window.partitionBy("file_name").orderBy("_blk")
+    expected = F.coalesce(F.lag("_last").over(by_file), "done_lines", F.lit(0)) + 1
+    followed = blocks.join(done, "file_name", "left").withColumn("_gap", F.col("_first") != expected)
+    reached = followed.withColumn("_gap", F.max("_gap").over(by_file)).where(~F.col("_gap"))
+    return reached.groupBy("file_name").agg(F.max("_end").alias("until")).where("until IS NOT NULL")
 
 
 class IngestStream:
@@ -102,7 +113,7 @@ class IngestStream:
         arrived = batch.select("file_name", "line_no", "line").join(broadcast_if_small(self._loaded_before()), "file_name", "left_anti")
         lines = self.store.stage(waiting.unionByName(arrived), "stream-lines")
         listed = broadcast_if_small(loading.manifest_files(self.manifest()))
-        until = self.store.stage(complete_until(lines.join(listed, "file_name", "left_semi"), done), "stream-until")
+        until = self.store.stage(complete_until(lines.join(listed, "file_name", "left_semi"), done, self.block_size), "stream-until")
         done = self.store.stage(self._load(lines, done, until), "stream-done")
         waits = lines.join(broadcast_if_small(done), "file_name", "left").where("done_lines IS NULL OR line_no > done_lines")
         rows = waits.select("file_name", "line_no", "line", F.lit(None).cast("bigint").alias("done_lines"), F.lit(None).cast("bigint").alias("done_records"))

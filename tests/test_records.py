@@ -28,6 +28,20 @@ def test_hand_written_cases(spark):
     assert got == {1: {"k": "second", "x": "bc", "e": ""}, 2: {"p": "1"}, 3: {"q": "2"}}
 
 
+def test_lines_without_a_number_are_left_out_but_counted(spark):
+    # Made-up dump lines for the test.
+    rows = [("a.txt.gz", None, "x: 1"), ("a.txt.gz", 1, "k: 1"), ("a.txt.gz", 2, ""), ("a.txt.gz", 5, "k: 2"), (None, 1, "k: 3")]
+    got = {(r.file_name, r.record_no): dict(r.fields) for r in fold_records(lines_df(spark, rows), block_size=4).collect()}
+    assert got == {("a.txt.gz", 2): {"k": "1"}, ("a.txt.gz", 3): {"k": "2"}}
+
+
+def test_lines_are_shuffled_once_for_numbers_and_totals(spark):
+    records = fold_records(spark.read.parquet(f"{folder('sf0.001')}/dump_lines.parquet"))
+    records.collect()
+    plan = records._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_render_then_parse_round_trip(spark):
     records = fold_records(spark.read.parquet(f"{folder('odd')}/dump_lines.parquet"))
     again = fold_records(render_records(records))

@@ -4,7 +4,7 @@ from conftest import folder
 from revlens.plans.ingest import REVIEW_COLUMNS, ingest
 from revlens.plans.store import ReviewStore
 from revlens.sources.tables import Tables, table_path
-from revlens.streaming.ingest_stream import LINE_SCHEMA, IngestStream, read_line_stream, stream_ingest
+from revlens.streaming.ingest_stream import LINE_SCHEMA, IngestStream, complete_until, read_line_stream, stream_ingest
 from revlens.streaming.key_phrase_stream import stream_key_phrases
 
 
@@ -73,6 +73,34 @@ def test_records_cut_between_arrivals_and_files_listed_late(spark):
     assert store.rejects().count() == 0
 
 
+def test_lines_complete_a_file_up_to_its_first_gap(spark):
+    # Made-up files: numbers of the lines that are there, those of separators, and how many lines were loaded before.
+    files = {
+        "whole": (range(1, 11), (4, 9), None, 9),
+        "gap in a block": ((1, 2, 4, 5), (2, 5), None, 2),
+        "gap between blocks": ((1, 2, 3, 5, 6), (2, 6), None, 2),
+        "starts late": ((2, 3, 4), (3,), None, None),
+        "goes on": (range(8, 14), (8, 12), 7, 12),
+        "goes on late": ((9, 10), (10,), 7, None),
+        "sent again": (range(1, 8), (4, 7), 7, None),
+        "copies": ((1, 1, 2, 2, 3, 3, 4, 4, 6), (3, 6), None, 3),
+        "no separator": ((1, 2, 3), (), None, None),
+        "without numbers": ((None, None, 1, 2), (2,), None, 2),
+    }
+    rows = [(name, n, "" if n in ends else "k: v") for name, (present, ends, _, _) in files.items() for n in present]
+    done = [(name, before, 1) for name, (_, _, before, _) in files.items() if before]
+    lines = spark.createDataFrame([*rows, ("whole", 11, None)], LINE_SCHEMA)
+    until = complete_until(lines, spark.createDataFrame(done, "file_name string, done_lines bigint, done_records bigint"), block_size=4)
+    assert {r.file_name: r.until for r in until.collect()} == {name: end for name, (_, _, _, end) in files.items() if end}
+
+
+def test_arrived_lines_are_read_once_to_find_complete_records(spark):
+    lines = spark.read.parquet(table_path(folder("sf0.001"), "dump_lines"))
+    done = spark.createDataFrame([], "file_name string, done_lines bigint, done_records bigint")
+    plan = complete_until(lines, done)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_key_phrase_stream(spark):
     d = folder("sf0.001")
     store = ReviewStore(spark, tempfile.mkdtemp(prefix="run-"), base=d)
