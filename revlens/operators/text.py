chunk_noun_phrases: find phrases with one window and fewer grouped words

Symptom: Most CPU time went into putting words together to phrases, not into reading and tagging the texts.
Evidence: Every tagged word passed two windows, one after the other, and every adjective and noun was then grouped, also those without a neighbour to form a phrase with. The words of each group were sorted by an interpreted comparison.
Fix: One window tells which words can be part of a phrase and which run they belong to. Only these are grouped, and their order comes from the built-in array sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1097 -> 837 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5297 -> 3692 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1095 -> 864 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -182,38 +182,46 @@ def chunk_phrases(tagged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     leftmost-longest and without overlap within a pattern: ``jn`` is one or
     more JJ then one NN, ``nn`` two or more NN. Such matches are exactly the
     maximal runs of equal tags: an NN run of length two or more, or a JJ run
-    whose next token is NN (plus that noun). Runs are numbered with windows
-    over the review's positions (a gaps-and-islands count), so the plan stays
-    in generated code and reuses the partitioning by ``review_id``. Columns
+    whose next token is NN (plus that noun). A run is told from others of its
+    tag by the number of other tokens before it, so one window over the
+    review's positions is enough, which reuses the partitioning by
+    ``review_id``. Tokens that no match can hold are left out before the
+    lemmas of a run are put together. Columns
     named in ``carry`` (constant per review) are kept on the output.
     """
     w = Window.partitionBy("review_id").orderBy("position")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     cls = F.when(F.col("pos") == "JJ", "J").when(F.col("pos") == "NN", "N").otherwise("O")
+    is_nn = (F.col("cls") == "N") & ((F.col("_last_cls") == "N") | (F.col("_next_cls") == "N"))
+    may_be_jn = (F.col("cls") == "J") & (F.col("_next_cls") != "O")
     runs = (
         tagged.select("review_id", *carry, "position", "lemma", cls.alias("cls"))
-        .withColumn("_next_cls", F.lead("cls").over(w))
-        .withColumn("_next_lemma", F.lead("lemma").over(w))
-        .withColumn("_new_run", F.coalesce(F.lag("cls").over(w) != F.col("cls"), F.lit(True)).cast("int"))
-        .withColumn("_run", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .filter(F.col("cls") != "O")
+        .select(
+            "*",
+            F.lag("cls").over(w).alias("_last_cls"),
+            F.lead("cls").over(w).alias("_next_cls"),
+            F.lead("lemma").over(w).alias("_next_lemma"),
+            F.count_if(F.col("cls") != "J").over(so_far).alias("_not_j"),
+            F.count_if(F.col("cls") != "N").over(so_far).alias("_not_n"),
+        )
+        .filter(is_nn | may_be_jn)
+        .withColumn("_run", F.when(F.col("cls") == "J", F.col("_not_j")).otherwise(F.col("_not_n")))
         .groupBy("review_id", *carry, "_run", "cls")
         .agg(
             F.min("position").alias("start"),
-            F.count(F.lit(1)).alias("n"),
-            F.array_sort(F.collect_list(F.struct("position", "lemma"))).alias("_lemmas"),
+            F.sort_array(F.collect_list(F.struct("position", "lemma"))).alias("_lemmas"),
             F.max_by("_next_cls", "position").alias("_next_cls"),
             F.max_by("_next_lemma", "position").alias("_next_lemma"),
         )
     )
-    words = F.array_join(F.transform("_lemmas", lambda x: x.getField("lemma")), " ")
-    is_nn = (F.col("cls") == "N") & (F.col("n") >= 2)
-    is_jn = (F.col("cls") == "J") & (F.col("_next_cls") == "N")
-    return runs.filter(is_nn | is_jn).select(
+    words = F.array_join("_lemmas.lemma", " ")
+    nouns = F.col("cls") == "N"
+    return runs.filter(nouns | (F.col("_next_cls") == "N")).select(
         "review_id",
         *carry,
-        F.when(is_nn, F.lit("nn")).otherwise(F.lit("jn")).alias("pattern"),
+        F.when(nouns, F.lit("nn")).otherwise(F.lit("jn")).alias("pattern"),
         F.col("start").cast("int").alias("start"),
-        F.when(is_nn, words).otherwise(F.concat(words, F.lit(" "), F.col("_next_lemma"))).alias("chunk"),
+        F.when(nouns, words).otherwise(F.concat(words, F.lit(" "), F.col("_next_lemma"))).alias("chunk"),
     )
 
 

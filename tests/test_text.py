@@ -38,6 +38,21 @@ def test_chunks(spark):
         ("jn", 4, "e f"), ("nn", 0, "a b c"), ("nn", 5, "f g")]
 
 
+def test_chunks_of_tags_without_a_match(spark):
+    assert chunks(spark, [("a", "NN"), ("b", None), ("c", "JJ"), ("d", "JJ"), ("e", "VB"), ("f", "NN"), ("g", "JJ")]) == []
+
+
+def test_chunks_of_a_repeated_review_hold_its_words_twice(spark):
+    twice = tagged(spark, [("the", "DT"), ("fox", "NN"), ("den", "NN")])
+    got = [(r.pattern, r.start, r.chunk) for r in text.chunk_phrases(twice.union(twice)).collect()]
+    assert got == [("nn", 1, "fox fox den den")]
+
+
+def test_chunks_take_one_window_over_the_tokens(spark):
+    plan = text.chunk_phrases(tagged(spark, [("big", "JJ"), ("fox", "NN")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
 def test_lookups_default_and_repeated_keys(spark):
     df = reviews(spark, "Batteries are great")
     # A made-up lemma table with a repeated key: the smallest lemma wins.
