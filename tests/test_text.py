@@ -96,3 +96,16 @@ def test_chunks_of_whole_texts_equal_those_of_tagged_words(spark, monkeypatch):
     assert "Window" not in whole._jdf.queryExecution().executedPlan().toString()
     monkeypatch.setattr(text, "MAX_DICTIONARY", 2)
     assert sorted(map(tuple, text.chunks(reviews, lemmas, lexicon, carry).collect())) == expected
+
+
+def test_reviews_are_shuffled_once_as_phrases(spark):
+    columns = "review_id bigint, product_id string, summary string"
+    # Made-up reviews; one of them is stored twice, some have no phrase.
+    reviews = spark.createDataFrame([(1, "p", "big fox, big fox den"), (2, "p", None), (3, "p", "big"), (4, "q", "fox den"), (4, "q", "fox den")], columns)
+    lemmas = spark.createDataFrame([], "token string, lemma string")
+    lexicon = spark.createDataFrame([("big", "JJ")], "token string, pos string")
+    counts = text.chunks(reviews, lemmas, lexicon, ("product_id",)).groupBy("product_id", "review_id", "chunk").count()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("ArrowEvalPython ") == 1
+    assert plan.index("Exchange ") < plan.index("ArrowEvalPython ")
+    assert sorted(map(tuple, counts.collect())) == [("p", 1, "big fox", 2), ("p", 1, "fox den", 1), ("q", 4, "fox den", 2)]
